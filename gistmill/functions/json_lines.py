@@ -16,17 +16,19 @@ def object_fields(line: Column | str) -> Column:
     """The ``(key, value variant)`` entries of a line that is exactly one JSON object, else null.
 
     Spark's parser stops after the first value and ignores what follows. The line is therefore read
-    as the first element of an array that must end with a mark derived from the line itself.
-    A nested object that repeats a name is rejected.
+    as the middle element of an array, between two marks that are derived from the line itself and
+    so can't be imitated by it. A nested object that repeats a name is rejected.
     """
-    mark = F.xxhash64(line).cast("string")
-    wrapped = F.concat(F.lit('{"items":['), line, F.lit(',{"'), mark, F.lit('":0}]}'))
+    name = F.xxhash64(line).cast("string")
+    mark = F.concat(F.lit('{"'), name, F.lit('":0}'))
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", mark, line, mark), F.lit("]}"))
     parsed = F.from_json(wrapped, "items array<map<string, variant>>, error string", _STRICT)
 
     def entries(result: Column) -> Column:
         items = result["items"]
-        is_whole = (F.size(items) == 2) & F.map_contains_key(F.get(items, 1), mark)
-        return F.when(result["error"].isNull() & is_whole, F.map_entries(items[0]))
+        opened, closed = (F.map_contains_key(F.get(items, end), name) for end in (0, 2))
+        is_whole = result["error"].isNull() & (F.size(items) == 3) & opened & closed
+        return F.when(is_whole, F.map_entries(items[1]))
 
     return bind(parsed, entries)
 

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from gistmill.jobs.summarize import SummarySettings, summaries_of
 from gistmill.operators.articles import has_content, latest_versions, unidentified, version
-from gistmill.operators.joins import Lookup
+from gistmill.operators.joins import Lookup, total_bytes
 from gistmill.operators.vocabulary import MIN_DF, term_statistics, vocabulary_from_statistics
 from gistmill.sources import schemas
-from gistmill.sources.scratch import materialize
+from gistmill.sources.scratch import materialize_with
 from gistmill.sources.store import Store, Table, updating
 
 
@@ -38,16 +38,18 @@ COUNTED = Table("counted", f"{_VERSION}, counts boolean, words array<string>", m
 TERMS = Table("terms", "term string, total bigint, df bigint", merge=_add_up)
 
 
-def _newer_than_stored(delivery: DataFrame, stored: DataFrame) -> DataFrame:
-    """The delivery's rows that become current, each with the stored row it replaces as ``old``."""
-    incoming = materialize(latest_versions(delivery))
-    ids = Lookup.measure(incoming.select("id"), "id")
+def _newer_than_stored(delivery: DataFrame, stored: DataFrame) -> DataFrame | None:
+    """The delivery's rows that become current, if any, each with the row it replaces as ``old``."""
+    latest = latest_versions(delivery)
+    incoming, size = materialize_with(latest, F.count("*"), total_bytes(latest.select("id")))
+    ids = Lookup(incoming.select("id"), ("id",), *size)
     current = latest_versions(ids.attach(stored, "left_semi")).select(
         "id", version().alias("old_version"), F.struct(*stored.columns).alias("old")
     )
     is_newer = F.col("old_version").isNull() | (version() > F.col("old_version"))
-    newer = incoming.join(current.hint("merge"), "id", "left").where(is_newer)
-    return materialize(newer.drop("old_version"))
+    newer = incoming.join(current.hint("merge"), "id", "left").where(is_newer).drop("old_version")
+    newer, (n_newer,) = materialize_with(newer, F.count("*"))
+    return newer if n_newer else None
 
 
 def upsert_summaries(
@@ -55,8 +57,9 @@ def upsert_summaries(
 ) -> None:
     """Bring the stored summaries up to date with a delivery of sentence articles."""
     with updating(delivery.sparkSession, state_dir) as store:
-        stored = store.read_unmerged(SUMMARIES).select("id", "line_id", "fetched_at")
-        store.add(SUMMARIES, summaries_of(_newer_than_stored(delivery, stored).drop("old"), settings))
+        versions = store.read_unmerged(SUMMARIES).select("id", "line_id", "fetched_at")
+        if (newer := _newer_than_stored(delivery, versions)) is not None:
+            store.add(SUMMARIES, summaries_of(newer.drop("old"), settings))
         store.add(SET_ASIDE, unidentified(delivery))
 
 
@@ -72,11 +75,11 @@ def update_term_counts(delivery: DataFrame, state_dir: str) -> None:
     """
     rows = delivery.select("id", "line_id", "fetched_at", has_content().alias("counts"), "words")
     with updating(delivery.sparkSession, state_dir) as store:
-        newer = _newer_than_stored(rows, store.read_unmerged(COUNTED))
-        added = term_statistics(newer.where("counts"))
-        replaced = term_statistics(newer.select("old.*").where("counts"))
-        store.add(TERMS, added.union(replaced.select("term", -F.col("total"), -F.col("df"))))
-        store.add(COUNTED, newer)
+        if (newer := _newer_than_stored(rows, store.read_unmerged(COUNTED))) is not None:
+            added = term_statistics(newer.where("counts"))
+            replaced = term_statistics(newer.select("old.*").where("counts"))
+            store.add(TERMS, added.union(replaced.select("term", -F.col("total"), -F.col("df"))))
+            store.add(COUNTED, newer)
 
 
 def read_current_vocabulary(spark: SparkSession, state_dir: str, min_df: int = MIN_DF) -> Lookup:

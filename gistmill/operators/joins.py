@@ -8,21 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from gistmill.session import shuffle_width
-from gistmill.sources.scratch import materialize
+from gistmill.sources.scratch import materialize_with
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _FIELD_BYTES = 16
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """A generous estimate of each row's size in memory."""
+def total_bytes(rows: DataFrame) -> Column:
+    """Aggregate the rows into a generous estimate of their size in memory."""
     size = F.lit(_FIELD_BYTES * len(rows.columns)).cast("long")
     for field in rows.schema:
         if isinstance(field.dataType, (StringType, BinaryType)):
             size += F.coalesce(F.octet_length(field.name), F.lit(0))
         elif not isinstance(field.dataType, AtomicType):
             size += 4 * F.coalesce(F.octet_length(F.to_json(field.name)), F.lit(0))
-    return size
+    return F.coalesce(F.sum(size), F.lit(0))
 
 
 def _join_on(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -62,13 +62,13 @@ class Lookup:
     @classmethod
     def compute(cls, rows: DataFrame, *keys: str) -> "Lookup":
         """Store and measure ``rows``."""
-        return cls.measure(materialize(rows), *keys)
+        stored, size = materialize_with(rows, F.count("*"), total_bytes(rows))
+        return cls(stored, keys, *size)
 
     @classmethod
     def measure(cls, stored: DataFrame, *keys: str) -> "Lookup":
         """Measure rows that are stored already."""
-        n_rows, n_bytes = stored.agg(F.count("*"), F.sum(row_bytes(stored))).first()
-        return cls(stored, keys, n_rows, n_bytes or 0)
+        return cls(stored, keys, *stored.agg(F.count("*"), total_bytes(stored)).first())
 
     def only(self, *columns: str) -> "Lookup":
         """The same lookup, giving just ``columns``."""

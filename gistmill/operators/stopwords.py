@@ -12,7 +12,7 @@ from gistmill.functions.arrays import compact
 from gistmill.functions.text import strip_padding
 from gistmill.operators.joins import Lookup
 from gistmill.operators.vocabulary import article_count, term_statistics
-from gistmill.sources.scratch import materialize
+from gistmill.sources.scratch import materialize_with
 
 # A list within both limits is built into the query plan; any other is joined as a table.
 MAX_INLINE_WORDS = 5_000
@@ -138,8 +138,7 @@ def stopword_candidates(
 ) -> DataFrame:
     """Unlisted lower-cased words that occur in at least ``min_share`` of the articles."""
     lowered = articles.select(F.transform("words", F.lower).alias("words"))
-    statistics = materialize(term_statistics(lowered))
-    (n_articles,) = statistics.agg(article_count()).first()
+    statistics, (n_articles,) = materialize_with(term_statistics(lowered), article_count())
     common = statistics.where(F.col("term").isNotNull() & (F.col("df") >= min_share * n_articles))
     share = F.try_divide("df", F.lit(n_articles))
     words = common.select(F.col("term").alias("word"), "df", "total", share.alias("article_share"))

@@ -1,10 +1,12 @@
 """Reading a fitted topic model: its fit, its articles, its labels and its course over time."""
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark import inheritable_thread_target
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import ordered_pairs
@@ -24,6 +26,11 @@ from gistmill.operators.stopwords import StopList
 from gistmill.sources.scratch import materialize
 from gistmill.validation import require_at_least
 
+# Models fitted side by side, so that one's pass fills the cores while another's ends.
+PARALLEL_FITS = 3
+# Surplus topics stay nearly empty and cost no perplexity, so more topics must gain this much.
+MIN_GAIN = 0.01
+
 
 def fit_report(model: TopicModel, bags: DataFrame, articles: DataFrame) -> DataFrame:
     """One row with the corpus size and the log-likelihood per article, termless ones included."""
@@ -137,7 +144,7 @@ def topic_phrases(model: TopicModel, bags: DataFrame, phrases: DataFrame, k: int
 def _hide_half(bags: DataFrame) -> DataFrame:
     """Move half of each bag's tokens from ``counts`` to ``judged``; a hash settles odd counts."""
 
-    def half(term_id, count):
+    def half(term_id: Column, count: Column) -> Column:
         return F.shiftright(count + F.pmod(F.hash(F.col("line_id"), term_id), F.lit(2)), 1)
 
     hidden = bags.withColumn("judged", F.zip_with("term_ids", "counts", half))
@@ -156,7 +163,7 @@ def compare_topic_counts(
     settings: TopicSettings,
     n_folds: int = 5,
 ) -> DataFrame:
-    """Fit a model per candidate size and mark the one with the lowest held-out perplexity.
+    """Fit a model per candidate size, and mark the smallest with about the lowest perplexity.
 
     One in ``n_folds`` pages is held out with all its versions, also from the vocabulary. Mixtures
     are fitted to half of a held-out article and judged on its other half; judging them on the
@@ -178,6 +185,12 @@ def compare_topic_counts(
             F.exp(-F.try_divide(F.sum("log_likelihood"), F.sum("n_tokens"))).alias("perplexity"),
         )
 
-    results = reduce(DataFrame.union, map(judge, sorted(set(candidates))))
-    place = F.row_number().over(Window.orderBy(F.asc_nulls_last("perplexity"), "n_topics"))
-    return results.withColumn("is_best", place == 1)
+    with ThreadPoolExecutor(PARALLEL_FITS) as pool:
+        inherit = inheritable_thread_target(articles.sparkSession)
+        fits = [pool.submit(inherit(judge), n_topics) for n_topics in sorted(set(candidates))]
+    results = reduce(DataFrame.union, [fit.result() for fit in fits])
+    all_candidates = Window.partitionBy()
+    is_good = F.col("perplexity") <= (1 + MIN_GAIN) * F.min("perplexity").over(all_candidates)
+    best = F.min(F.when(F.col("is_good"), F.col("n_topics"))).over(all_candidates)
+    marked = results.withColumn("is_good", is_good)
+    return marked.withColumn("is_best", F.col("n_topics").eqNullSafe(best)).drop("is_good")

@@ -7,9 +7,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import compact, tally
-from gistmill.operators.joins import Lookup, row_bytes
+from gistmill.operators.joins import Lookup, total_bytes
 from gistmill.operators.ranking import first_per_group
-from gistmill.sources.scratch import materialize
+from gistmill.sources.scratch import materialize_with
 from gistmill.validation import require_at_least
 
 MIN_DF = 4
@@ -84,10 +84,10 @@ def vocabulary_from_statistics(
     """The vocabulary of ``term_statistics``; see ``fit_vocabulary``."""
     require_at_least(1, min_df=min_df, max_terms=1 if max_terms is None else max_terms)
     is_term = F.col("term").isNotNull()
-    stored = materialize(statistics.where(~is_term | (F.col("df") >= min_df)))
-    n_terms, n_bytes, n_articles = stored.agg(
-        F.count("term"), F.sum(row_bytes(stored)), article_count()
-    ).first()
+    frequent = statistics.where(~is_term | (F.col("df") >= min_df))
+    stored, (n_terms, n_bytes, n_articles) = materialize_with(
+        frequent, F.count("term"), total_bytes(frequent), article_count()
+    )
 
     terms = stored.where(is_term)
     if by:
@@ -100,7 +100,7 @@ def vocabulary_from_statistics(
 
     if max_terms is not None and n_terms > max_terms:
         return Lookup.compute(_most_frequent(terms, max_terms, by), *by, "term")
-    return Lookup(terms, (*by, "term"), n_terms, n_bytes or 0)
+    return Lookup(terms, (*by, "term"), n_terms, n_bytes)
 
 
 def fit_vocabulary(

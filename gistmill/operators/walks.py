@@ -1,30 +1,54 @@
 """Walks over graphs of any size, as one join and one aggregation per iteration."""
 
-from dataclasses import replace
+import itertools
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.graphs import SMALLEST_SCORE, Walk
-from gistmill.operators.joins import Lookup
-from gistmill.sources.scratch import materialize
+from gistmill.operators.joins import Lookup, total_bytes
+from gistmill.session import shuffle_width
+from gistmill.sources.scratch import materialize, materialize_with
 
 # Iterations between checkpoints. Each node keeps its score after every one of them, so that a
 # graph that settled in between can still be given the scores of exactly that iteration.
-STRIDE = 6
+STRIDE = 8
 _SCORES = [f"score_{step}" for step in range(STRIDE + 1)]
+_NODE = ["graph", "node"]
 
 
-def _advance(state: Lookup, edges: DataFrame, walk: Walk) -> DataFrame:
+def _adjacency(nodes: DataFrame, transitions: DataFrame, walk: Walk) -> DataFrame:
+    """Each node's ``targets`` with the share of its score that they get, itself included.
+
+    A hub is a single row, no longer than its graph has nodes, so the joins have no hot keys.
+    """
+    loops = nodes.select(*_NODE, F.col("node").alias("dst"), F.lit(walk.keep).alias("share"))
+    edges = loops.union(transitions.select("graph", "src", "dst", walk.damping * F.col("p")))
+    by_node = edges.repartition(shuffle_width(nodes.sparkSession), *_NODE).groupBy(*_NODE)
+    return materialize(by_node.agg(F.collect_list(F.struct("dst", "share")).alias("targets")))
+
+
+def _advance(state: DataFrame, adjacency: DataFrame, walk: Walk) -> DataFrame:
     """The scores before and after each of the next ``STRIDE`` iterations."""
-    state = replace(state, n_bytes=state.n_bytes + 8 * STRIDE * state.n_rows)
-    on_loop = F.col("src") == F.col("dst")
+    on_loop = F.col("node") == F.col("dst")
     for step in range(1, STRIDE + 1):
         earlier = [F.max(F.when(on_loop, F.col(name))).alias(name) for name in _SCORES[:step]]
         latest = walk.restart + F.sum(F.col("share") * F.col(_SCORES[step - 1]))
-        received = state.attach(edges, spread_by="dst").groupBy("graph", F.col("dst").alias("src"))
-        state = replace(state, rows=received.agg(*earlier, latest.alias(_SCORES[step])))
-    return materialize(state.rows)
+        state = (
+            adjacency.join(state.hint("shuffle_hash"), _NODE)
+            .select(*state.columns, F.inline_outer("targets"))
+            .groupBy("graph", "dst")
+            .agg(*earlier, latest.alias(_SCORES[step]))
+            .withColumnRenamed("dst", "node")
+        )
+    return materialize(state)
+
+
+def _first_calm_step(tolerance: float) -> Column:
+    """Aggregate a graph's scores into the first step that moved none by more than ``tolerance``."""
+    moves = (F.max(F.abs(F.col(new) - F.col(old))) for old, new in itertools.pairwise(_SCORES))
+    return F.coalesce(*[F.when(move <= tolerance, step) for step, move in enumerate(moves, 1)])
 
 
 def walk_by_joins(nodes: DataFrame, transitions: DataFrame, walk: Walk) -> DataFrame:
@@ -32,34 +56,22 @@ def walk_by_joins(nodes: DataFrame, transitions: DataFrame, walk: Walk) -> DataF
 
     Returns ``(graph, node, score, rounds)``. No graph is ever gathered in one place.
     """
-    node = F.col("node")
-    loops = nodes.select("graph", node.alias("src"), node.alias("dst"), F.lit(walk.keep))
-    links = transitions.select("graph", "src", "dst", (walk.damping * F.col("p")).alias("share"))
-    edges = materialize(links.union(loops))
-
-    start = nodes.select("graph", node.alias("src"), F.lit(1.0).alias(_SCORES[0]))
-    state = Lookup.compute(start, "graph", "src")
-    settled = nodes.select("graph", node, F.lit(1.0).alias("score"), F.lit(0).alias("rounds"))
-    settled = settled.limit(0)
-    first_calm_step = F.coalesce(
-        *[
-            F.when(F.max(F.abs(F.col(after) - F.col(before))) <= walk.tolerance, step)
-            for step, (before, after) in enumerate(zip(_SCORES, _SCORES[1:]), start=1)
-        ]
-    )
+    adjacency = _adjacency(nodes, transitions, walk)
+    state, settled = adjacency.select(*_NODE, F.lit(1.0).alias(_SCORES[0])), []
+    stop = F.col("stop")
     for done in range(0, walk.max_rounds, STRIDE):
-        history = _advance(state, edges, walk)
-        stops = history.groupBy("graph").agg(first_calm_step.alias("stop"))
-        n_graphs, n_stopped = stops.agg(F.count("*"), F.count("stop")).first()
-        if n_stopped:
-            history = Lookup.compute(stops, "graph").attach(history, spread_by="src")
-            score = F.array(*_SCORES)[F.col("stop")]
+        history = _advance(state, adjacency, walk)
+        stops = history.groupBy("graph").agg(_first_calm_step(walk.tolerance).alias("stop"))
+        stops, (n_stopped, n_graphs, n_bytes) = materialize_with(
+            stops, F.count(stop), F.count("*"), total_bytes(stops)
+        )
+        if n_stopped or not n_graphs:
+            history = Lookup(stops, ("graph",), n_graphs, n_bytes).attach(history, spread_by="node")
+            score = F.array(*_SCORES)[stop]
             score = F.when(score < SMALLEST_SCORE, 0.0).otherwise(score)
-            stopped = history.where(F.col("stop").isNotNull())
-            settled = settled.union(stopped.select("graph", "src", score, done + F.col("stop")))
-            history = history.where(F.col("stop").isNull())
+            settled.append(history.where(stop.isNotNull()).select(*_NODE, score, done + stop))
+            history = history.where(stop.isNull())
         if n_stopped == n_graphs:
-            return settled
-        moving = history.select("graph", "src", F.col(_SCORES[-1]).alias(_SCORES[0]))
-        state = replace(state, rows=moving)
+            return reduce(DataFrame.union, settled).toDF(*_NODE, "score", "rounds")
+        state = history.select(*_NODE, F.col(_SCORES[-1]).alias(_SCORES[0]))
     raise RuntimeError(f"scores did not settle within {walk.max_rounds} iterations")

@@ -12,6 +12,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Text costs much CPU per byte, so even small shuffles are worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # Recording the call site of every column expression makes building plans several times slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Let Spark drop a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

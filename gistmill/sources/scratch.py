@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,6 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """``materialize``, also returning the values of ``aggregates``, which cost no further pass."""
+    names, observation = [f"value_{i}" for i in range(len(aggregates))], Observation()
+    named = [aggregate.alias(name) for aggregate, name in zip(aggregates, names)]
+    stored = materialize(rows.observe(observation, *named))
+    values = observation.get
+    return stored, [values[name] for name in names]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows that several writes share. Lost blocks are recomputed from their lineage."""

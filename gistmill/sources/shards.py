@@ -61,6 +61,15 @@ def _load(
     return rows.withColumn("shard", F.regexp_extract(without_escapes, SHARD_NUMBER, 1).cast("int"))
 
 
+def with_line_ids(scan: DataFrame) -> DataFrame:
+    """Give rows without a ``line_id`` a negative one, from their place in the file scan.
+
+    A task that is run again reads the same split in the same order, and so gives the same ids.
+    """
+    given = F.col("line_id") if "line_id" in scan.columns else F.lit(None)
+    return scan.withColumn("line_id", F.coalesce(given, F.monotonically_increasing_id() - 2**62))
+
+
 def read_json_shards(
     spark: SparkSession,
     folder: str,
@@ -70,13 +79,10 @@ def read_json_shards(
     """Read JSON Lines records and their ``shard``. Without a schema, Spark infers one.
 
     A line that doesn't fit the schema stops the read; the ingest job is there for dirty input.
-    Records without a ``line_id`` get a negative one from their place in the scan.
     """
     reader = spark.read.format("json").option("mode", "FAILFAST")
     records = _load(spark, reader.schema(schema) if schema else reader, folder, shards)
-    given = F.col("line_id") if "line_id" in records.columns else F.lit(None)
-    place = F.monotonically_increasing_id() - F.lit(2**62)
-    return records.withColumn("line_id", F.coalesce(given, place))
+    return with_line_ids(records)
 
 
 def read_text_shards(

@@ -1,5 +1,7 @@
 """Comparing Spark results with expected rows and with DuckDB."""
 
+import contextlib
+import io
 import math
 from collections.abc import Iterable, Sequence
 from pathlib import Path
@@ -59,3 +61,11 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     columns = [[(f.name, _type_name(f.type)) for f in table.schema] for table in (actual, expected)]
     assert columns[0] == columns[1], columns
     assert_rows(as_tuples(actual), as_tuples(expected))
+
+
+def executed_plan(result: DataFrame) -> str:
+    """Run a query and return the physical plan that adaptive execution settled on."""
+    result.collect()
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
