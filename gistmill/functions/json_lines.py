@@ -12,12 +12,19 @@ _STRICT = {
 }
 
 
+def _last_of_each_name(entries: Column) -> Column:
+    names, n = entries["key"], F.size(entries)
+    last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, n), entry.key))
+    return F.when(F.size(F.array_distinct(names)) == n, entries).otherwise(last)
+
+
 def object_fields(line: Column | str) -> Column:
     """The ``(key, value variant)`` entries of a line that is exactly one JSON object, else null.
 
     Spark's parser stops after the first value and ignores what follows. The line is therefore read
     as the middle element of an array, between two marks that are derived from the line itself and
-    so can't be imitated by it. A nested object that repeats a name is rejected.
+    so can't be imitated by it. Of top-level fields with one name the last counts; a nested object
+    that repeats a name is rejected.
     """
     name = F.xxhash64(line).cast("string")
     mark = F.concat(F.lit('{"'), name, F.lit('":0}'))
@@ -28,14 +35,14 @@ def object_fields(line: Column | str) -> Column:
         items = result["items"]
         opened, closed = (F.map_contains_key(F.get(items, end), name) for end in (0, 2))
         is_whole = result["error"].isNull() & (F.size(items) == 3) & opened & closed
-        return F.when(is_whole, F.map_entries(items[1]))
+        return F.when(is_whole, bind(F.map_entries(items[1]), _last_of_each_name))
 
     return bind(parsed, entries)
 
 
-def field(fields: Column | str, name: Column | str) -> Column:
-    """The value of a field in ``object_fields``; the last one if the name repeats."""
-    return F.try_element_at(F.filter(fields, lambda entry: entry.key == name), F.lit(-1)).value
+def field(fields: Column | str, name: str) -> Column:
+    """The value of a field in ``object_fields``; null if it is missing."""
+    return F.get(F.filter(fields, lambda entry: entry.key == name), 0).value
 
 
 def variant_type(value: Column | str) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import token_count
-from gistmill.operators.articles import identified, unidentified, with_sentence_list
+from gistmill.operators.articles import by_article, identified, unidentified, with_sentence_list
 from gistmill.operators.sentence_graph import LINK_THRESHOLD
 from gistmill.operators.summaries import SUMMARY_SIZE, summarize
 from gistmill.operators.textrank import TOLERANCE, score_sentences
@@ -62,7 +62,8 @@ def complete_output(
 
     run = output.begin_run(asdict(settings))
     for wave in itertools.batched(pending, shards_per_wave):
-        with cached(read_json_shards(spark, input_dir, schemas.SENTENCE_ARTICLE, wave)) as articles:
+        delivered = read_json_shards(spark, input_dir, schemas.SENTENCE_ARTICLE, wave)
+        with cached(by_article(delivered)) as articles:
             output.write(unidentified(articles), run, set_aside=True)
             output.write(summaries_of(articles.drop("fetched_at"), settings), run)
         output.finish(wave, run)

@@ -77,17 +77,8 @@ def parse_articles(lines: DataFrame) -> DataFrame:
 
 def field_types(lines: DataFrame) -> DataFrame:
     """The top-level fields of each shard's objects: ``(shard, field, json_type, n_lines)``."""
-
-    def describe(fields: Column) -> Column:
-        return F.transform(
-            F.array_distinct(fields["key"]),
-            lambda name: F.struct(
-                name.alias("field"), bind(field(fields, name), json_type).alias("json_type")
-            ),
-        )
-
     return (
-        lines.select("shard", F.inline(bind(object_fields("line"), describe)))
-        .groupBy("shard", "field", "json_type")
+        lines.select("shard", F.inline(object_fields("line")).alias("field", "value"))
+        .groupBy("shard", "field", json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("n_lines"))
     )

@@ -8,7 +8,7 @@ in common are never compared. Equal one-token sentences weigh infinity.
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.operators.articles import by_article
@@ -20,59 +20,63 @@ RELATION_THRESHOLD = 0.2
 STRIP_SIZE = 256
 
 
-def _strips(articles: DataFrame, strip_size: int | None) -> DataFrame:
-    """Units of work: the sentences from ``first`` on, of which those before ``end`` are sources."""
-    sentences = F.col("sentence_list")
-    if strip_size is None:
-        return by_article(articles).select(
-            "line_id", F.lit(0).alias("first"), F.size(sentences).alias("end"), sentences
-        )
-    require_at_least(1, strip_size=strip_size)
-    last = F.greatest(F.size(sentences) - 1, F.lit(0))
-    firsts = F.explode(F.sequence(F.lit(0), last, F.lit(strip_size)))
-    strips = articles.select("line_id", sentences, firsts.alias("first")).select(
-        "line_id",
-        "first",
-        (F.col("first") + strip_size).alias("end"),
-        F.slice(sentences, F.col("first") + 1, F.size(sentences)).alias("sentence_list"),
-    )
-    return strips.repartition(shuffle_width(articles.sparkSession), "line_id", "first")
+def _shared_tokens(articles: DataFrame) -> DataFrame:
+    """A row per token that several sentences of an article hold, listing those as ``holders``.
 
-
-def sentence_pairs(articles: DataFrame, strip_size: int | None = STRIP_SIZE) -> DataFrame:
-    """The overlapping sentences ``src < dst``: ``(line_id, src, dst, overlap, weight)``.
-
-    An article is cut into strips of ``strip_size`` source sentences that go to different tasks, so
-    the pairs of a very long one are spread over the cluster. With ``None`` articles stay whole and
-    the result is partitioned by article. Either way the sentences are shuffled once and the far
-    more numerous token matches never are.
+    An article's lists are together no longer than the article itself.
     """
-    strip = ["line_id", "first", "end"]
     sentences = (
-        _strips(articles, strip_size)
-        .select(*strip, F.posexplode_outer("sentence_list").alias("offset", "tokens"))
-        .withColumns({"pos": F.col("first") + F.col("offset"), "length": F.size("tokens")})
+        by_article(articles)
+        .select("line_id", F.posexplode_outer("sentence_list").alias("pos", "tokens"))
+        .withColumn("length", F.size("tokens"))
     )
-    postings = (
-        sentences.select(*strip, "pos", "length", F.explode("tokens").alias("token"))
-        .groupBy(*strip, "token", "pos", "length")
+    return (
+        sentences.select("line_id", "pos", "length", F.explode("tokens").alias("token"))
+        .groupBy("line_id", "token", "pos", "length")
         .agg(F.count("*").alias("n"))
-        .groupBy(*strip, "token")
+        .groupBy("line_id", "token")
         .agg(F.collect_list(F.struct("pos", "length", "n")).alias("holders"))
         .where(F.size("holders") > 1)
+        .drop("token")
     )
-    matches = (
-        postings.select(*strip, "holders", F.explode("holders").alias("a"))
-        .where(F.col("a.pos") < F.col("end"))
-        .select(*strip, "a", F.explode("holders").alias("b"))
-        .where(F.col("a.pos") < F.col("b.pos"))
+
+
+def _in_strips(tokens: DataFrame, strip_size: int) -> DataFrame:
+    """Send each token to the tasks of the strips in which it has ``sources``."""
+    require_at_least(1, strip_size=strip_size)
+
+    def strip_of(holder: Column) -> Column:
+        return F.floor(holder.pos / strip_size)
+
+    return (
+        tokens.withColumn("strip", F.explode(F.array_distinct(F.transform("holders", strip_of))))
+        .repartition(shuffle_width(tokens.sparkSession), "line_id", "strip")
+        .withColumn("sources", F.filter("holders", lambda holder: strip_of(holder) == F.col("strip")))
     )
-    pairs = matches.groupBy(
-        "line_id", "first", F.col("a.pos").alias("src"), F.col("b.pos").alias("dst")
-    ).agg(
-        F.sum(F.least("a.n", "b.n")).alias("overlap"),
-        F.max("a.length").alias("src_length"),
-        F.max("b.length").alias("dst_length"),
+
+
+def sentence_pairs(articles: DataFrame, strip_size: int | None = STRIP_SIZE) -> DataFrame:
+    """The overlapping sentences ``src < dst``: ``(line_id, src, dst, overlap, weight)``.
+
+    Each strip of ``strip_size`` source sentences is matched in a task of its own, so the pairs of a
+    very long article are spread over the cluster. With ``None`` articles stay whole, and the result
+    is partitioned by article. Either way the token matches are added up where they arise.
+    """
+    tokens = _shared_tokens(articles)
+    if strip_size is None:
+        tokens = tokens.withColumns({"strip": F.lit(0), "sources": F.col("holders")})
+    else:
+        tokens = _in_strips(tokens, strip_size)
+    pairs = (
+        tokens.select("line_id", "strip", "holders", F.explode_outer("sources").alias("a"))
+        .select("line_id", "strip", "a", F.explode_outer("holders").alias("b"))
+        .where(F.col("a.pos") < F.col("b.pos"))
+        .groupBy("line_id", "strip", F.col("a.pos").alias("src"), F.col("b.pos").alias("dst"))
+        .agg(
+            F.sum(F.least("a.n", "b.n")).alias("overlap"),
+            F.max("a.length").alias("src_length"),
+            F.max("b.length").alias("dst_length"),
+        )
     )
     weight = F.try_divide("overlap", F.log("src_length") + F.log("dst_length"))
     return pairs.select(
@@ -141,7 +145,7 @@ def threshold_sweep(articles: DataFrame, percents: Sequence[int]) -> DataFrame:
     )
     sizes = articles.select(F.size("sentence_list").alias("n_sentences"))
 
-    def total(column: str, level: int | None = None):
+    def total(column: str, level: int | None = None) -> Column:
         value = F.col(column) if level is None else F.when(F.col("level") == level, F.col(column))
         return F.coalesce(F.sum(value), F.lit(0))
 

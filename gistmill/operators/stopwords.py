@@ -89,7 +89,7 @@ class StopList:
         return cls.from_lines(spark.read.text(path).toDF("word"))
 
     def unlisted(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows, also of a stream, whose ``column`` isn't a stop word in any case."""
+        """The rows whose ``column`` isn't a stop word in any case."""
         lowered = F.lower(column)
         if self.words is not None:
             return rows.where(lowered.isNull() | ~lowered.isin(*self.words))

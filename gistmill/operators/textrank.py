@@ -44,11 +44,20 @@ def _split_off_long(articles: DataFrame) -> tuple[DataFrame, DataFrame | None]:
     return (articles.where(~is_long), long) if n_long else (articles, None)
 
 
+def _text(articles: DataFrame) -> DataFrame:
+    """Just the sentences, put so that Spark shuffles them once for all their uses in a plan."""
+    return articles.select("line_id", "sentence_list").where(F.col("line_id").isNotNull())
+
+
 def _with_edges(articles: DataFrame, edges: DataFrame) -> DataFrame:
     """Add each article's edge rows, which must be few enough, as the list ``edges``."""
     edge = F.struct(*edges.drop("line_id").columns)
     lists = edges.groupBy("line_id").agg(F.collect_list(edge).alias("edges"))
-    return by_article(articles).join(lists.hint("merge"), "line_id", "left")
+    joined = by_article(_text(articles)).join(lists.hint("merge"), "line_id", "left")
+    others = articles.drop("sentence_list")
+    if others.columns == ["line_id"]:
+        return joined
+    return joined.join(by_article(others).hint("merge"), "line_id")
 
 
 def _walk_in_task(articles: DataFrame, steps: DataFrame, walk: Walk) -> DataFrame:
@@ -88,13 +97,8 @@ def score_sentences(
     require_above(0, tolerance=tolerance)
     walk = Walk(keep=BASE_SHARE, tolerance=tolerance)
     ordinary, long = _split_off_long(articles)
-    # Both uses of the bare text read one shuffle; the other columns join in on the same partitions.
-    text = ordinary.select("line_id", "sentence_list").where(F.col("line_id").isNotNull())
-    steps = transitions(sentence_links(text, threshold, strip_size=None))
-    scored = _walk_in_task(text, steps, walk)
-    if len(articles.columns) > len(text.columns):
-        scored = scored.join(by_article(ordinary.drop("sentence_list")).hint("merge"), "line_id")
-    scored = scored.select(*articles.columns, "scores", "rounds")
+    steps = transitions(sentence_links(_text(ordinary), threshold, strip_size=None))
+    scored = _walk_in_task(ordinary, steps, walk)
     return scored if long is None else scored.unionByName(_walk_long(long, threshold, walk))
 
 

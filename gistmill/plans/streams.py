@@ -20,7 +20,7 @@ from gistmill.plans.topics import FIRST_LATE_SHARD, save_early_model
 from gistmill.sources.scratch import scratch_folder
 from gistmill.sources.store import Store
 from gistmill.sources.tables import scan_table
-from gistmill.streaming import articles, counts
+from gistmill.streaming import articles, counts, daily_terms
 from gistmill.streaming.replay import replay
 from gistmill.streaming.topics import update_topics
 
@@ -57,8 +57,8 @@ def stream_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's twenty most mentioned terms, corrected as late articles arrive."""
     table = scan_table(spark, data_dir, "keyword_articles")
-    folder = _run(table, counts.track_daily_terms, stop_list(spark, data_dir))
-    return counts.read_daily_terms(spark, folder)
+    folder = _run(table, daily_terms.track_daily_terms, stop_list(spark, data_dir))
+    return daily_terms.read_daily_terms(spark, folder)
 
 
 def stream_summaries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,36 +2,31 @@
 
 No watermark is set: a row counts however late it comes, and no count expires. Each batch writes
 only the counts that it changed. Counts never fall, so a key's greatest stored count is its current
-one. For large streams, configure Spark's RocksDB state store.
+one. The state grows with the vocabulary; for a large one, configure Spark's RocksDB state store.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gistmill.functions.arrays import compact
-from gistmill.functions.dates import utc_day
-from gistmill.operators.articles import identified, nonempty_articles
+from gistmill.operators.articles import nonempty_articles
 from gistmill.operators.joins import Lookup
-from gistmill.operators.ranking import first_per_group
-from gistmill.operators.stopwords import StopList
 from gistmill.operators.vocabulary import MIN_DF, term_statistics, vocabulary_from_statistics
 from gistmill.operators.word_counts import count_words
 from gistmill.sources.store import Store, Table
 from gistmill.streaming.sink import into_store
 
 
-def _rising_counts(name: str, schema: str, *keys: str) -> Table:
+def _rising_counts(name: str, schema: str, key: str) -> Table:
     def greatest(rows: DataFrame) -> DataFrame:
-        counts = [F.max(column).alias(column) for column in rows.columns if column not in keys]
-        return rows.groupBy(*keys).agg(*counts)
+        counts = [F.max(column).alias(column) for column in rows.columns if column != key]
+        return rows.groupBy(key).agg(*counts)
 
     return Table(name, schema, merge=greatest)
 
 
 WORDS = _rising_counts("words", "word string, n bigint", "word")
 TERMS = _rising_counts("terms", "term string, total bigint, df bigint", "term")
-DAILY_TERMS = _rising_counts("daily_terms", "day date, term string, n_ids bigint", "day", "term")
 
 
 def _keep_current(counts: DataFrame, table: Table, folder: str) -> DataStreamWriter:
@@ -56,24 +51,3 @@ def track_vocabulary(articles: DataFrame, folder: str) -> DataStreamWriter:
 def read_vocabulary(spark: SparkSession, folder: str, min_df: int = MIN_DF) -> Lookup:
     """The vocabulary of ``track_vocabulary`` so far, without a size cut."""
     return vocabulary_from_statistics(Store(spark, folder).read(TERMS), min_df, max_terms=None)
-
-
-def track_daily_terms(articles: DataFrame, stop_list: StopList, folder: str) -> DataStreamWriter:
-    """Count, per UTC day of ``fetched_at``, the distinct ids that mention each lower-cased term."""
-    dated = identified(nonempty_articles(articles)).where(F.col("fetched_at").isNotNull())
-    terms = F.explode(F.array_distinct(F.transform(compact("words"), F.lower)))
-    mentions = dated.select(utc_day("fetched_at").alias("day"), "id", terms.alias("term"))
-    counts = (
-        stop_list.unlisted(mentions, "term")
-        .dropDuplicates(["day", "term", "id"])
-        .groupBy("day", "term")
-        .agg(F.count("*").alias("n_ids"))
-    )
-    return _keep_current(counts, DAILY_TERMS, folder)
-
-
-def read_daily_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """Each day's ``k`` most mentioned terms so far: ``(day, rank, term, n_ids)``."""
-    counts = Store(spark, folder).read(DAILY_TERMS)
-    ranked = first_per_group(counts, ["day"], [F.desc("n_ids"), "term"], k)
-    return ranked.select("day", "rank", "term", "n_ids")

@@ -5,11 +5,11 @@ from datetime import UTC, date, datetime
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from gistmill.operators import stopwords
 from gistmill.operators.stopwords import StopList
 from gistmill.sources import schemas
 from gistmill.sources.store import Store, Update
 from gistmill.streaming import articles, counts
+from gistmill.streaming.daily_terms import read_daily_terms, track_daily_terms
 from gistmill.streaming.replay import catch_up
 from tests.comparing import assert_rows
 from tests.frames import frame
@@ -65,17 +65,16 @@ def test_appended_rows_survive_a_crash(spark, tmp_path, crash):
     assert_rows(Store(spark, out).read(articles.PHRASES), expected)
 
 
-def test_late_rows_correct_an_earlier_day(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stopwords, "MAX_INLINE_WORDS", 0)
+def test_late_rows_correct_an_earlier_day(spark, tmp_path):
     inbox, out = Inbox(spark, tmp_path / "in", schemas.TEXT_ARTICLE), str(tmp_path / "out")
-    writer = counts.track_daily_terms(inbox.stream, StopList.from_words(spark, ["the"]), out)
+    writer = track_daily_terms(inbox.stream, StopList.from_words(spark, ["the"]), out)
     old, new = datetime(2020, 1, 1, 23, tzinfo=UTC), datetime(2024, 1, 1, tzinfo=UTC)
 
     inbox.deliver((1, old, "a", None, "x", ["Fox", "hen", "The"]), (2, new, "a", None, "x", ["fox"]))
     catch_up(writer)
     today = (date(2024, 1, 1), 1, "fox", 1)
-    assert_rows(counts.read_daily_terms(spark, out, k=1), [(date(2020, 1, 1), 1, "fox", 1), today])
+    assert_rows(read_daily_terms(spark, out, k=1), [(date(2020, 1, 1), 1, "fox", 1), today])
 
     inbox.deliver((3, old, "a", None, "x", ["fox"]), (4, old, "b", None, "x", ["HEN", "the"]))
     catch_up(writer)
-    assert_rows(counts.read_daily_terms(spark, out, k=1), [(date(2020, 1, 1), 1, "hen", 2), today])
+    assert_rows(read_daily_terms(spark, out, k=1), [(date(2020, 1, 1), 1, "hen", 2), today])
