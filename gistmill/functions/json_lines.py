@@ -14,8 +14,13 @@ _STRICT = {
 
 def _last_of_each_name(entries: Column) -> Column:
     names, n = entries["key"], F.size(entries)
-    last = F.filter(entries, lambda entry, i: ~F.array_contains(F.slice(names, i + 2, n), entry.key))
-    return F.when(F.size(F.array_distinct(names)) == n, entries).otherwise(last)
+
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(names, index + 2, n), entry.key)
+
+    return F.when(F.size(F.array_distinct(names)) == n, entries).otherwise(
+        F.filter(entries, is_last)
+    )
 
 
 def object_fields(line: Column | str) -> Column:

@@ -6,5 +6,5 @@ from pyspark import cloudpickle
 
 
 def ship_with_tasks(module_name: str) -> None:
-    """Send a module's functions along with each task, so executors need not install this package."""
+    """Send a module's functions with each task, so executors need not install this package."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])

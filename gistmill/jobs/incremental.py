@@ -34,7 +34,9 @@ SUMMARIES = Table(
 )
 SET_ASIDE = Table("set_aside", schemas.SENTENCE_ARTICLE, merge=_once_per_line)
 # What each article added to the term counts, so that it can be taken back.
-COUNTED = Table("counted", f"{_VERSION}, counts boolean, words array<string>", merge=latest_versions)
+COUNTED = Table(
+    "counted", f"{_VERSION}, has_body boolean, words array<string>", merge=latest_versions
+)
 TERMS = Table("terms", "term string, total bigint, df bigint", merge=_add_up)
 
 
@@ -73,11 +75,11 @@ def update_term_counts(delivery: DataFrame, state_dir: str) -> None:
 
     A latest version without a body withdraws its article.
     """
-    rows = delivery.select("id", "line_id", "fetched_at", has_content().alias("counts"), "words")
+    rows = delivery.select("id", "line_id", "fetched_at", has_content().alias("has_body"), "words")
     with updating(delivery.sparkSession, state_dir) as store:
         if (newer := _newer_than_stored(rows, store.read_unmerged(COUNTED))) is not None:
-            added = term_statistics(newer.where("counts"))
-            replaced = term_statistics(newer.select("old.*").where("counts"))
+            added = term_statistics(newer.where("has_body"))
+            replaced = term_statistics(newer.select("old.*").where("has_body"))
             store.add(TERMS, added.union(replaced.select("term", -F.col("total"), -F.col("df"))))
             store.add(COUNTED, newer)
 

@@ -38,7 +38,8 @@ class SummarySettings:
 def summaries_of(articles: DataFrame, settings: SummarySettings = SummarySettings()) -> DataFrame:
     """The sentence articles that have an id, with their summary as ``sentence_list``."""
     prepared = with_sentence_list(identified(articles))
-    return summarize(score_sentences(prepared, settings.threshold, settings.tolerance), settings.size)
+    scored = score_sentences(prepared, settings.threshold, settings.tolerance)
+    return summarize(scored, settings.size)
 
 
 def complete_output(

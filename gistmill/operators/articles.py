@@ -33,7 +33,7 @@ def unidentified(articles: DataFrame) -> DataFrame:
 
 
 def with_sentence_list(articles: DataFrame) -> DataFrame:
-    """Turn the delivered ``content`` of sentence articles into a ``sentence_list`` without nulls."""
+    """Turn the ``content`` of sentence articles into a ``sentence_list`` without nulls."""
     return articles.withColumn("sentence_list", compact_sentences("content")).drop("content")
 
 
@@ -57,7 +57,8 @@ def attach_titles(results: DataFrame, articles: DataFrame) -> DataFrame:
     The join is on ``line_id``: joining on a repeated ``id`` would pair every version's result with
     every version's title.
     """
-    return results.join(identified(articles).select("line_id", "id", "title"), "line_id")
+    titles = identified(articles).select("line_id", "id", "title")
+    return results.join(titles.hint("merge"), "line_id")
 
 
 def page() -> Column:

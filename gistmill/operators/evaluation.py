@@ -93,7 +93,7 @@ def title_sentence_match(scored: DataFrame, k: int = SUMMARY_SIZE) -> DataFrame:
 
 
 def summary_run_report(scored: DataFrame, k: int = SUMMARY_SIZE) -> DataFrame:
-    """Per shard, how much summaries compress, how many ties lengthen, and how slowly they settle."""
+    """Per shard, how much summaries compress, how many ties lengthen, and how slow scoring is."""
     summaries = scored.withColumn("summary", pick("sentence_list", kept_positions(k)))
     kept_tokens, all_tokens = F.sum(token_count("summary")), F.sum(token_count("sentence_list"))
     return summaries.groupBy("shard").agg(

@@ -30,7 +30,7 @@ def _long_integer_id() -> Column:
 
 
 def _status(fields: Column) -> Column:
-    def judge(types: Column) -> Column:
+    def classify(types: Column) -> Column:
         fits = {name: types[name].isin(*allowed) for name, allowed in FIELD_TYPES.items()}
         id_fits = fits["id"] | _long_integer_id().isNotNull()
         return (
@@ -44,7 +44,7 @@ def _status(fields: Column) -> Column:
         )
 
     types = [variant_type(field(fields, name)).alias(name) for name in FIELD_TYPES]
-    return bind(F.struct(*types), judge)
+    return bind(F.struct(*types), classify)
 
 
 def _decode(fields: Column, status: Column) -> Column:

@@ -11,7 +11,7 @@ from gistmill.operators.articles import identified
 
 
 def validate_shards(articles: DataFrame) -> DataFrame:
-    """Per shard, count missing ids, titles and bodies, and repeated ids, in either article shape."""
+    """Per shard, count missing ids, titles and bodies, and repeated ids. Takes either shape."""
     is_list = isinstance(articles.schema["content"].dataType, ArrayType)
     content_size = F.array_size("content") if is_list else F.octet_length("content")
     per_id = articles.groupBy("shard", "id").agg(

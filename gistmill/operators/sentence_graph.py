@@ -48,10 +48,11 @@ def _in_strips(tokens: DataFrame, strip_size: int) -> DataFrame:
     def strip_of(holder: Column) -> Column:
         return F.floor(holder.pos / strip_size)
 
+    sources = F.filter("holders", lambda holder: strip_of(holder) == F.col("strip"))
     return (
         tokens.withColumn("strip", F.explode(F.array_distinct(F.transform("holders", strip_of))))
         .repartition(shuffle_width(tokens.sparkSession), "line_id", "strip")
-        .withColumn("sources", F.filter("holders", lambda holder: strip_of(holder) == F.col("strip")))
+        .withColumn("sources", sources)
     )
 
 

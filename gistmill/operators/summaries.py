@@ -102,7 +102,7 @@ def kth_distinct_score(scored: DataFrame, k: int = SUMMARY_SIZE) -> DataFrame:
 def sentences_above_kth(
     scored: DataFrame, k: int = SUMMARY_SIZE, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The sentences strictly above ``kth_distinct_score``: ``(line_id, pos, *keep, tokens, score)``."""
+    """The sentences above ``kth_distinct_score``: ``(line_id, pos, *keep, tokens, score)``."""
     sentence = F.posexplode(F.arrays_zip("sentence_list", "scores")).alias("pos", "sentence")
     return (
         _with_cutoff(scored, k)

@@ -192,7 +192,9 @@ def central_words(
         _word_links(articles, stop_list)
         .withColumn("edge", edge)
         .groupBy("line_id")
-        .agg(F.sort_array(F.collect_set("src")).alias("word"), F.collect_list("edge").alias("edges"))
+        .agg(
+            F.sort_array(F.collect_set("src")).alias("word"), F.collect_list("edge").alias("edges")
+        )
     )
     result = settled_scores(F.size("word"), "edges", Walk(restart=BASE_SHARE, tolerance=tolerance))
     scored = graphs.withColumn("score", result["scores"])

@@ -9,7 +9,7 @@ from gistmill.functions.arrays import compact
 from gistmill.functions.text import tokenize
 from gistmill.operators.articles import by_article, page
 from gistmill.operators.joins import Lookup
-from gistmill.sources.scratch import materialize
+from gistmill.sources.scratch import materialize_with
 
 N_FOLDS = 5
 # A term's title rate starts from this many imagined sightings at the overall rate.
@@ -70,24 +70,34 @@ def _with_title_rates(candidates: DataFrame, overall_rate: float) -> DataFrame:
     return joined.withColumn("features", F.array_append("features", feature))
 
 
+def _fit_probability(training: DataFrame) -> Column:
+    """Fit a logistic regression, and return it as an expression over ``features``."""
+    examples = training.select(
+        array_to_vector("features").alias("features"),
+        F.col("in_title").cast("double").alias("label"),
+    )
+    model = LogisticRegression(maxIter=30, regParam=1e-4, tol=1e-5).fit(examples)
+    weights = model.coefficients.toArray().tolist()
+    margin = model.intercept + sum(F.col("features")[i] * w for i, w in enumerate(weights))
+    return 1 / (1 + F.exp(-margin))
+
+
 def predict_title_terms(articles: DataFrame, vocabulary: Lookup, is_training: Column) -> DataFrame:
-    """Fit a logistic regression where ``is_training`` holds, and score the terms of the rest.
+    """Learn from the articles where ``is_training`` holds, and score the terms of the rest.
 
     Returns ``(line_id, term, in_title, probability)`` for the other articles that have title
     tokens. Their titles give ``in_title`` and have no influence on ``probability``.
     """
-    candidates = materialize(_candidates(articles, vocabulary, is_training))
-    n_rows, n_hits = candidates.where("is_training").agg(F.count("*"), F.count_if("in_title")).first()
+    training = F.col("is_training")
+    candidates, (n_rows, n_hits) = materialize_with(
+        _candidates(articles, vocabulary, is_training),
+        F.count_if(training),
+        F.count_if(training & F.col("in_title")),
+    )
     overall_rate = (n_hits + 1) / (n_rows + 2)
     probability = F.lit(overall_rate)
     if 0 < n_hits < n_rows:
         candidates = _with_title_rates(candidates, overall_rate)
-        examples = candidates.where("is_training").select(
-            array_to_vector("features").alias("features"),
-            F.col("in_title").cast("double").alias("label"),
-        )
-        model = LogisticRegression(maxIter=30, regParam=1e-4, tol=1e-5).fit(examples)
-        terms = (F.col("features")[i] * float(w) for i, w in enumerate(model.coefficients.toArray()))
-        probability = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
-    later = candidates.where(~F.col("is_training"))
+        probability = _fit_probability(candidates.where(training))
+    later = candidates.where(~training)
     return later.select("line_id", "term", "in_title", probability.alias("probability"))

@@ -105,7 +105,7 @@ def topic_coherence(model: TopicModel, bags: DataFrame, n_terms: int = 10) -> Da
 def topic_trends(model: TopicModel, bags: DataFrame) -> DataFrame:
     """Each topic's mean ``share`` per ``day`` of the bags, and its ``lift`` over all days.
 
-    The bags need ``day`` and ``page``. A page that is fetched all day long counts once for that day.
+    The bags need ``day`` and ``page``. A page counts once per day, however often it is fetched.
     """
     daily = (
         topic_shares(model, bags.where(F.col("day").isNotNull()))
@@ -142,16 +142,16 @@ def topic_phrases(model: TopicModel, bags: DataFrame, phrases: DataFrame, k: int
 
 
 def _hide_half(bags: DataFrame) -> DataFrame:
-    """Move half of each bag's tokens from ``counts`` to ``judged``; a hash settles odd counts."""
+    """Move half of each bag's tokens from ``counts`` to ``tested``; a hash settles odd counts."""
 
     def half(term_id: Column, count: Column) -> Column:
         return F.shiftright(count + F.pmod(F.hash(F.col("line_id"), term_id), F.lit(2)), 1)
 
-    hidden = bags.withColumn("judged", F.zip_with("term_ids", "counts", half))
+    hidden = bags.withColumn("tested", F.zip_with("term_ids", "counts", half))
     return hidden.withColumns(
         {
-            "counts": F.zip_with("counts", "judged", lambda count, judged: count - judged),
-            "n_tokens": F.aggregate("judged", F.lit(0), lambda total, count: total + count),
+            "counts": F.zip_with("counts", "tested", lambda count, tested: count - tested),
+            "n_tokens": F.aggregate("tested", F.lit(0), lambda total, count: total + count),
         }
     )
 
@@ -166,17 +166,18 @@ def compare_topic_counts(
     """Fit a model per candidate size, and mark the smallest with about the lowest perplexity.
 
     One in ``n_folds`` pages is held out with all its versions, also from the vocabulary. Mixtures
-    are fitted to half of a held-out article and judged on its other half; judging them on the
+    are fitted to half of a held-out article and tested on its other half; testing them on the
     tokens they were fitted to would always favour the largest model.
     """
     require_at_least(1, n_candidates=len(candidates))
     require_at_least(2, n_folds=n_folds)
     is_held_out = F.pmod(F.xxhash64(page(), F.lit(settings.seed)), F.lit(n_folds)) == 0
     vocabulary = topic_vocabulary(articles.where(~is_held_out), stop_list)
-    bags = materialize(to_bags(articles.withColumn("held_out", is_held_out), vocabulary, ["held_out"]))
+    split = articles.withColumn("held_out", is_held_out)
+    bags = materialize(to_bags(split, vocabulary, keep=["held_out"]))
     training, held_out = bags.where(~F.col("held_out")), _hide_half(bags.where("held_out"))
 
-    def judge(n_topics: int) -> DataFrame:
+    def evaluate(n_topics: int) -> DataFrame:
         model = fit_to_bags(training, vocabulary, replace(settings, n_topics=n_topics))
         return infer_mixtures(model, held_out).agg(
             F.lit(n_topics).alias("n_topics"),
@@ -187,7 +188,7 @@ def compare_topic_counts(
 
     with ThreadPoolExecutor(PARALLEL_FITS) as pool:
         inherit = inheritable_thread_target(articles.sparkSession)
-        fits = [pool.submit(inherit(judge), n_topics) for n_topics in sorted(set(candidates))]
+        fits = [pool.submit(inherit(evaluate), n_topics) for n_topics in sorted(set(candidates))]
     results = reduce(DataFrame.union, [fit.result() for fit in fits])
     all_candidates = Window.partitionBy()
     is_good = F.col("perplexity") <= (1 + MIN_GAIN) * F.min("perplexity").over(all_candidates)

@@ -32,7 +32,7 @@ steps AS (
 
 
 def walk(nodes: str, base: str) -> str:
-    """The steps to ``scores``: each of the ``nodes`` gets ``base`` plus its inflow over ``steps``."""
+    """Iterate to ``scores``: each node gets ``base`` plus its inflow over ``steps``."""
     return f"""
 nodes(line_id, node) AS ({nodes}),
 flows AS MATERIALIZED (FROM steps UNION ALL SELECT line_id, node, node, 0 FROM nodes),
@@ -49,7 +49,8 @@ walk(line_id, node, score, rounds, move) AS (
     )
 ),
 scores AS MATERIALIZED (
-    SELECT line_id, node, if(score < 1e-300, 0, score) AS score, rounds FROM walk WHERE move <= 0.001
+    SELECT line_id, node, if(score < 1e-300, 0, score) AS score, rounds
+    FROM walk WHERE move <= 0.001
 )"""
 
 
@@ -94,7 +95,8 @@ reached(line_id, origin, pos) AS (
 
 TEXTRANK_KEYWORDS = statement(
     """
-SELECT line_id, row_number() OVER (PARTITION BY line_id ORDER BY score::FLOAT DESC, node)::INT AS rank,
+SELECT line_id,
+       row_number() OVER (PARTITION BY line_id ORDER BY score::FLOAT DESC, node)::INT AS rank,
        node AS word, score
 FROM scores QUALIFY rank <= 10""",
     SENTENCE_LISTS,

@@ -31,7 +31,8 @@ def latest(table: str) -> str:
     """The newest row of each id."""
     return f"""(
     SELECT * FROM {table} WHERE id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST, line_id DESC) = 1
+    WINDOW newest_first AS (PARTITION BY id ORDER BY fetched_at DESC NULLS LAST, line_id DESC)
+    QUALIFY row_number() OVER newest_first = 1
 )"""
 
 

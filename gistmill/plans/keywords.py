@@ -46,7 +46,8 @@ def idf(spark: SparkSession, data_dir: str) -> DataFrame:
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse article-by-term count matrix."""
     articles = inputs.text_articles(spark, data_dir)
-    cells = terms.known_term_frequencies(articles, terms.number_terms(terms.fit_vocabulary(articles)))
+    numbered = terms.number_terms(terms.fit_vocabulary(articles))
+    cells = terms.known_term_frequencies(articles, numbered)
     return cells.select("line_id", "term_id", "term", "tf")
 
 
@@ -94,7 +95,7 @@ def document_keywords_by_language(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def score_new_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save the first shard's vocabulary, and give the other articles keywords from the saved copy."""
+    """Save the first shard's vocabulary, and tag the other articles from the saved copy."""
     path = scratch_folder(spark, "vocabulary")
     terms.save_vocabulary(first_shard_vocabulary(spark, data_dir), path)
     later = inputs.text_articles(spark, data_dir).where(F.col("shard") != FIRST_SHARD)
@@ -144,7 +145,7 @@ def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each article, up to five whose TF-IDF vectors have a cosine of at least 0.5 with its own."""
+    """For each article, up to five others with a TF-IDF cosine of at least 0.5."""
     articles = inputs.text_articles(spark, data_dir)
     return related.related_by_cosine(articles, terms.fit_vocabulary(articles))
 

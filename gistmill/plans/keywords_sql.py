@@ -156,7 +156,8 @@ walk(term, score, move) AS (
 RELATED_ARTICLES = statement(
     """
 SELECT line_id,
-       row_number() OVER (PARTITION BY line_id ORDER BY n_shared DESC, related_line_id)::INT AS rank,
+       row_number() OVER (PARTITION BY line_id ORDER BY n_shared DESC, related_line_id)::INT
+           AS rank,
        related_line_id, n_shared
 FROM (
     SELECT a.line_id, b.line_id AS related_line_id, count(*)::INT AS n_shared

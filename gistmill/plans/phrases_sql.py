@@ -20,7 +20,9 @@ texts AS (
 ),
 phrase_lists AS (
     SELECT line_id, list_filter(list_transform(
-        string_split(regexp_replace(regexp_replace(text, pattern, cut, 'g'), pattern, cut, 'g'), chr(9)),
+        string_split(
+            regexp_replace(regexp_replace(text, pattern, cut, 'g'), pattern, cut, 'g'), chr(9)
+        ),
         lambda piece: {stripped("piece")}
     ), lambda piece: piece <> '') AS phrases
     FROM texts
@@ -35,12 +37,14 @@ phrase_words AS (
            unnest(words) AS word, len(words)::INT AS phrase_len
     FROM (
         SELECT *, list_filter(
-            regexp_extract_all(phrase, '[a-z0-9_+/-]+'), lambda w: NOT regexp_full_match(w, '[0-9]+')
+            regexp_extract_all(phrase, '[a-z0-9_+/-]+'),
+            lambda w: NOT regexp_full_match(w, '[0-9]+')
         ) AS words FROM candidates
     )
 ),
 word_scores AS (
-    SELECT line_id, word, count(*) AS freq, sum(phrase_len)::BIGINT AS degree, degree / freq AS score
+    SELECT line_id, word, count(*) AS freq, sum(phrase_len)::BIGINT AS degree,
+           degree / freq AS score
     FROM phrase_words GROUP BY line_id, word
 ),
 phrase_scores AS (

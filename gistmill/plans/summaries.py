@@ -67,8 +67,8 @@ def summarize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     documents = read_table(spark, data_dir, "documents").select(
         F.col("doc_id").alias("line_id"), split_sentences("text").alias("wording")
     )
-    scored = score_sentences(documents.withColumn("sentence_list", F.transform("wording", tokenize)))
-    best = summaries.top_sentences(scored, source="wording", name="sentence")
+    tokenized = documents.withColumn("sentence_list", F.transform("wording", tokenize))
+    best = summaries.top_sentences(score_sentences(tokenized), source="wording", name="sentence")
     return best.select(F.col("line_id").alias("doc_id"), "pos", "sentence", "score")
 
 

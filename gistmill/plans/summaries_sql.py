@@ -34,8 +34,8 @@ WHERE rank = 1 AND id IS NOT NULL""",
 
 KTH_DISTINCT_SCORE = statement(
     """
-SELECT line_id, max(score)::FLOAT AS max_score, (max(score) FILTER (level = 10))::FLOAT AS kth_score,
-       max(level) AS n_distinct
+SELECT line_id, max(score)::FLOAT AS max_score,
+       (max(score) FILTER (level = 10))::FLOAT AS kth_score, max(level) AS n_distinct
 FROM ranked GROUP BY line_id HAVING n_distinct >= 10""",
     SUMMARIES,
 )
@@ -89,8 +89,9 @@ SELECT shard, method, count(*) AS n_articles,
 FROM (
     SELECT a.shard, list_distinct({tokens("a.title")}) AS wanted,
            unnest(['summary', 'lead', 'full']) AS method,
-           flatten(unnest([s.sentence_list, a.sentence_list[:len(s.sentence_list)], a.sentence_list]))
-               AS selection
+           flatten(unnest([
+               s.sentence_list, a.sentence_list[:len(s.sentence_list)], a.sentence_list
+           ])) AS selection
     FROM sentence_lists a JOIN summaries s USING (line_id) WHERE len(a.sentence_list) > 0
 ) WHERE len(wanted) > 0 GROUP BY shard, method""",
     SUMMARIES,

@@ -33,6 +33,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def list_numbers(spark: SparkSession, folder: str) -> list[int]:
+    """The names in a folder that are numbers, in rising order."""
+    return sorted(int(name) for name in list_names(spark, folder) if name.isdigit())
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of a path."""
     file_system, location = _locate(spark, path)

@@ -23,14 +23,14 @@ class ShardOutput:
     spark: SparkSession
     folder: str
 
-    def _markers(self, kind: str) -> list:
+    def _markers(self, kind: str) -> list[dict]:
         folder = posixpath.join(self.folder, kind)
-        numbers = sorted(int(name) for name in files.list_names(self.spark, folder) if name.isdigit())
+        numbers = files.list_numbers(self.spark, folder)
         return [files.read_marker(self.spark, posixpath.join(folder, str(n))) for n in numbers]
 
     def _add_marker(self, kind: str, content: dict) -> int:
         folder = posixpath.join(self.folder, kind)
-        number = 1 + sum(name.isdigit() for name in files.list_names(self.spark, folder))
+        number = 1 + max(files.list_numbers(self.spark, folder), default=0)
         files.write_marker(self.spark, posixpath.join(folder, str(number)), content)
         return number
 

@@ -54,21 +54,23 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._commits = posixpath.join(folder, "_commits")
-        versions = [int(name) for name in files.list_names(spark, self._commits) if name.isdigit()]
-        self._version = max(versions, default=0)
-        state = files.read_marker(spark, self._commit_path(self._version)) if versions else {}
+        self._version = max(files.list_numbers(spark, self._commits), default=0)
+        state = files.read_marker(spark, self._commit_path(self._version)) if self._version else {}
         self.notes: dict[str, Any] = state.get("notes", {})
         self._parts = {
-            table: [Part(*part) for part in parts] for table, parts in state.get("parts", {}).items()
+            name: [Part(*part) for part in parts] for name, parts in state.get("parts", {}).items()
         }
 
+    def _path(self, table: Table) -> str:
+        return posixpath.join(self.folder, table.name)
+
     def _commit_path(self, version: int) -> str:
         return posixpath.join(self._commits, f"{version:010d}")
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
         schema = StructType.fromDDL(table.schema)
         reader = self.spark.read.format(table.format).schema(f"{table.schema}, part string")
-        rows = reader.load([posixpath.join(self.folder, table.name)] if parts else [])
+        rows = reader.load([self._path(table)] if parts else [])
         return rows.where(F.col("part").isin([part.name for part in parts])).select(schema.names)
 
     def read_unmerged(self, table: Table) -> DataFrame:
@@ -92,7 +94,7 @@ class Update(Store):
         name = f"v{self._version + 1}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(*StructType.fromDDL(table.schema).names, F.lit(name).alias("part"))
         writer = rows.write.format(table.format).options(**JSON_WRITE_OPTIONS).mode("append")
-        writer.partitionBy(*table.partition_by, "part").save(posixpath.join(self.folder, table.name))
+        writer.partitionBy(*table.partition_by, "part").save(self._path(table))
         return name
 
     def add(self, table: Table, rows: DataFrame) -> None:

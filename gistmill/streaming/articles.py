@@ -52,7 +52,8 @@ def tag_with_phrases(
     def append(batch: DataFrame, store: Update) -> None:
         store.add(PHRASES, key_phrases(batch, stop_list, k, keep=["id"]))
 
-    return into_store(nonempty_articles(articles).select("line_id", "id", "content"), folder, append)
+    texts = nonempty_articles(articles).select("line_id", "id", "content")
+    return into_store(texts, folder, append)
 
 
 def tag_with_keywords(
@@ -65,4 +66,4 @@ def tag_with_keywords(
     def append(batch: DataFrame, store: Update) -> None:
         store.add(TAGGED, with_keywords(batch, vocabulary, k))
 
-    return into_store(nonempty_articles(articles).drop("content", "title"), folder, append)
+    return into_store(nonempty_articles(articles).select("line_id", "id", "words"), folder, append)

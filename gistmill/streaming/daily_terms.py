@@ -50,7 +50,8 @@ def track_daily_terms(articles: DataFrame, stop_list: StopList, folder: str) ->
             store.add(MENTIONS, new.hint("rebalance", "day"))
 
     dated = identified(nonempty_articles(articles)).where(F.col("fetched_at").isNotNull())
-    return into_store(dated.select(utc_day("fetched_at").alias("day"), "id", "words"), folder, count)
+    day = utc_day("fetched_at").alias("day")
+    return into_store(dated.select(day, "id", "words"), folder, count)
 
 
 def read_daily_terms(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:

@@ -29,7 +29,7 @@ def replay(table: DataFrame, arrival: Column, job: Callable[[DataFrame], DataStr
     pending, inbox = posixpath.join(folder, "pending"), posixpath.join(folder, "inbox")
     table.withColumn("arrival", arrival).write.partitionBy("arrival").parquet(pending)
     files.make_folder(spark, inbox)
-    stream = spark.readStream.schema(table.schema).option("recursiveFileLookup", "true").parquet(inbox)
+    stream = spark.readStream.schema(table.schema).parquet(inbox, recursiveFileLookup=True)
     deliveries = [name for name in files.list_names(spark, pending) if name.startswith("arrival=")]
     for name in sorted(deliveries, key=lambda name: int(name.removeprefix("arrival="))):
         files.publish(spark, posixpath.join(pending, name), posixpath.join(inbox, name))

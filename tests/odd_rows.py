@@ -1,4 +1,4 @@
-"""A small data folder full of awkward rows. All text, broken lines too, is made up for the tests."""
+"""A small data folder of awkward rows. All text, broken lines too, is made up for the tests."""
 
 import json
 import random
@@ -96,7 +96,8 @@ def random_sentences(generator: random.Random, n: int) -> list:
 
 def _as_text(generator: random.Random, sentences: list | None) -> str:
     ends = [". ", "! ", ", ", "\n", " - ", "?!\t", " – ", "\r\n", " ", "  "]
-    return "".join(" ".join(filter(None, s or [])) + generator.choice(ends) for s in sentences or [])
+    spoken = (" ".join(filter(None, tokens or [])) for tokens in sentences or [])
+    return "".join(sentence + generator.choice(ends) for sentence in spoken)
 
 
 def odd_tables() -> dict[str, list[tuple]]:
@@ -105,14 +106,16 @@ def odd_tables() -> dict[str, list[tuple]]:
     chain = [[f"w{i}", f"w{i + 1}"] for i in range(30)]
     copied = random_sentences(generator, 14)
     bodies = [None, [], [None], [[]], [[None]], [["x"]] * 12, chain, [["the"] * 150, ["the"] * 120]]
-    bodies += [copied] * 25 + [random_sentences(generator, generator.randint(1, 25)) for _ in range(70)]
+    bodies += [copied] * 25
+    bodies += [random_sentences(generator, generator.randint(1, 25)) for _ in range(70)]
 
     texts, sentences, start = [], [], datetime(2024, 3, 1, 22, 0, 0, 123456, tzinfo=UTC)
     for number, body in enumerate(bodies):
         fetched_at = generator.choice([None, start, start + timedelta(hours=number)])
         key = generator.choice(["77", "77", None, "", str(number), str(number), str(number // 9)])
         title = generator.choice([None, "", "?!", *[_as_text(generator, (body or [])[:2])] * 5])
-        head = (7 * number - 20, generator.choice([0, 0, 0, 1, 3, 4, 5, 7, 8]), fetched_at, key, title)
+        shard = generator.choice([0, 0, 0, 1, 3, 4, 5, 7, 8])
+        head = (7 * number - 20, shard, fetched_at, key, title)
         content = generator.choice([None, "", " ", *[_as_text(generator, body)] * 20])
         words = body and [token for sentence in body for token in sentence or []]
         if generator.random() < 0.95:
@@ -120,7 +123,8 @@ def odd_tables() -> dict[str, list[tuple]]:
         if generator.random() < 0.95 or number < 8:
             sentences.append((*head, body))
 
-    lines = RAW_LINES * 2 + [json.dumps({"id": row[3], "content": row[5]}) for row in sentences[::5]]
+    lines = RAW_LINES * 2
+    lines += [json.dumps({"id": row[3], "content": row[5]}) for row in sentences[::5]]
     raw = [(row[5] or "").replace("\r", " ").replace("\n", " ") for row in texts]
     raw += ["", "   ", " (a,1) b,2)  \tc\t ", "footer line\u0085end"] * 6
     languages = ["en", "en", "fr", None]

@@ -69,9 +69,6 @@ def test_days_are_in_utc(spark):
 
 
 def test_sparse_dot(spark):
-    vectors = frame(
-        spark,
-        "a array<int>, x array<double>, b array<int>, y array<double>",
-        [([1, 5], [2.0, 3.0], [5, 1, 9], [1.0, 4.0, 7.0]), ([], [], [1], [1.0]), ([2], [1], [3], [1])],
-    )
+    rows = [([1, 5], [2, 3], [5, 1, 9], [1, 4, 7]), ([], [], [1], [1]), ([2], [1], [3], [1])]
+    vectors = frame(spark, "a array<int>, x array<double>, b array<int>, y array<double>", rows)
     assert [dot for (dot,) in vectors.select(sparse_dot(*"axby")).collect()] == [11.0, 0.0, 0.0]

@@ -53,7 +53,7 @@ def test_a_hot_page_and_a_mass_of_copies_stay_linear(spark, search):
     # A third are versions of one page, a third are copies under their own ids, a third are empty.
     kind, number = F.col("line_id") % 3, F.col("line_id").cast("string")
     words = F.when(kind == 0, F.lit(list("abcdefgh"))).when(kind == 1, F.lit(list("stuvwxyz")))
-    articles = spark.range(60_000).toDF("line_id")
-    articles = articles.withColumns({"id": F.when(kind == 0, "hot").otherwise(number), "words": words})
+    key = F.when(kind == 0, "hot").otherwise(number)
+    articles = spark.range(60_000).toDF("line_id").withColumns({"id": key, "words": words})
     found = search(articles, fit_vocabulary(articles))
     assert found.groupBy(kind, F.col("related_line_id") % 3).count().collect() == [(1, 1, 100_000)]

@@ -70,7 +70,8 @@ def test_late_rows_correct_an_earlier_day(spark, tmp_path):
     writer = track_daily_terms(inbox.stream, StopList.from_words(spark, ["the"]), out)
     old, new = datetime(2020, 1, 1, 23, tzinfo=UTC), datetime(2024, 1, 1, tzinfo=UTC)
 
-    inbox.deliver((1, old, "a", None, "x", ["Fox", "hen", "The"]), (2, new, "a", None, "x", ["fox"]))
+    inbox.deliver((1, old, "a", None, "x", ["Fox", "hen", "The"]))
+    inbox.deliver((2, new, "a", None, "x", ["fox"]))
     catch_up(writer)
     today = (date(2024, 1, 1), 1, "fox", 1)
     assert_rows(read_daily_terms(spark, out, k=1), [(date(2020, 1, 1), 1, "fox", 1), today])

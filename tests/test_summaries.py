@@ -12,7 +12,12 @@ def scored(spark, text: str, scores: list[float]):
 
 @pytest.mark.parametrize(
     ("k", "kept", "cutoff", "above"),
-    [(1, "c", 2.0, []), (2, "b|c|d", 1.0, [2]), (3, "b|c|d", 0.5, [1, 2, 3]), (4, "a|b|c|d", None, [])],
+    [
+        (1, "c", 2.0, []),
+        (2, "b|c|d", 1.0, [2]),
+        (3, "b|c|d", 0.5, [1, 2, 3]),
+        (4, "a|b|c|d", None, []),
+    ],
 )
 def test_ties_are_kept_and_count_once_as_a_level(spark, k, kept, cutoff, above):
     article = scored(spark, "a|b|c|d", [0.5, 1.0, 2.0, 1.0])

@@ -96,8 +96,9 @@ def test_a_slow_article_runs_until_it_settles_and_unlinked_scores_reach_zero(spa
 
 def test_graphs_too_large_for_a_task_get_the_same_scores(spark, monkeypatch):
     monkeypatch.setattr(textrank, "MAX_TASK_EDGES", 6)
-    texts = ["a b|b c", "a|b|c d|d e|f", "a b|a c|a d|d e|z", "x|x|x y|y z|y w|y v", "a b|a b|a b|a b"]
-    bodies = [sentences(text) for text in texts]
+    short, long_but_sparse = "a b|b c", "a|b|c d|d e|f"
+    dense = ["a b|a c|a d|d e|z", "x|x|x y|y z|y w|y v", "a b|a b|a b|a b"]
+    bodies = [sentences(text) for text in (short, long_but_sparse, *dense)]
     articles = with_sentences(spark, bodies).withColumn("title", F.lit("kept"))
     scored = score_sentences(articles, tolerance=0.02)
     assert scored.columns == ["line_id", "sentence_list", "title", "scores", "rounds"]

@@ -164,8 +164,8 @@ def test_likelihood_lies_between_guessing_and_memorizing(spark, sample_dir, matr
 
 
 def test_articles_with_one_leading_topic_are_alike(spark, sample_dir, matrix):
-    shares = defaultdict(list)
-    for line_id, _, n_tokens, share in sorted(rows_of(queries.lda_article_topics(spark, sample_dir))):
+    found, shares = rows_of(queries.lda_article_topics(spark, sample_dir)), defaultdict(list)
+    for line_id, _, n_tokens, share in sorted(found):
         assert n_tokens == matrix.counts[matrix.row[line_id]].sum()
         shares[line_id].append(share)
     table = np.array(list(shares.values()))
@@ -190,7 +190,8 @@ def test_coherence_follows_from_the_listed_terms(spark, odd_dir):
     assert [(topic, len(set(terms))) for topic, terms, _ in found] == [(i, 10) for i in range(20)]
     for _, terms, coherence in found:
         pairs = itertools.combinations([matrix.counts[:, matrix.column[t]] > 0 for t in terms], 2)
-        assert coherence == pytest.approx(sum(np.log(((a & b).sum() + 1) / a.sum()) for a, b in pairs))
+        expected = sum(np.log(((a & b).sum() + 1) / a.sum()) for a, b in pairs)
+        assert coherence == pytest.approx(expected)
 
 
 def test_topic_sizes_add_up_to_the_corpus(spark, odd_dir):

@@ -35,7 +35,8 @@ def test_words_keep_case_punctuation_and_tabs(spark):
 
 
 def test_distinct_words_are_estimated_within_five_percent(spark, data_dir):
-    truth, found = words_by_scope(data_dir), rows_of(word_counts.approx_distinct_words(spark, data_dir))
+    truth = words_by_scope(data_dir)
+    found = rows_of(word_counts.approx_distinct_words(spark, data_dir))
     assert sorted(scope for scope, *_ in found) == sorted(truth)
     for scope, n_words, estimate in found:
         assert n_words == truth[scope].total()
