@@ -47,6 +47,13 @@ def _keyword_report(spark: SparkSession, args: Namespace) -> None:
     report.write.json(args.output)
 
 
+def _key_phrases(spark: SparkSession, args: Namespace) -> None:
+    """Write all phrases of each text article with their rank and score, as JSON Lines."""
+    files.require_absent(spark, args.output)
+    phrases = keywords.find_key_phrases(spark, args.input, args.stop_list, shards=args.shards)
+    phrases.write.json(args.output)
+
+
 def _topics(spark: SparkSession, args: Namespace) -> None:
     """Fit a topic model; write it, its leading terms and its fit to model/, terms/ and fit/."""
     files.require_absent(spark, args.output)
@@ -93,7 +100,7 @@ def build_parser() -> argparse.ArgumentParser:
             formatter_class=argparse.ArgumentDefaultsHelpFormatter,
         )
         options.set_defaults(run=run)
-        options.add_argument("input", help="folder of numbered shard files or folders")
+        options.add_argument("input", help="folder of numbered shards, or a pattern with *")
         options.add_argument("output", help="folder for the results")
         options.add_argument("--shards", type=int, nargs="+", help="read only these shards")
         return options.add_argument
@@ -118,6 +125,9 @@ def build_parser() -> argparse.ArgumentParser:
     option("--count", type=int, default=N_KEYWORDS, help="keywords per article")
     option("--min-df", type=int, default=MIN_DF, help=min_df_help)
 
+    option = command("key-phrases", _key_phrases)
+    option("--stop-list", help=stop_list_help)
+
     option = command("topics", _topics)
     option("--topics", type=int, default=TopicSettings.n_topics, help="number of topics")
     option("--iterations", type=int, default=TopicSettings.n_iterations, help="passes to make")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gistmill.jobs.summarize import SummarySettings, summaries_of
 from gistmill.operators.articles import has_content, latest_versions, unidentified, version
-from gistmill.operators.joins import Lookup, total_bytes
+from gistmill.operators.joins import Lookup
 from gistmill.operators.vocabulary import MIN_DF, term_statistics, vocabulary_from_statistics
 from gistmill.sources import schemas
 from gistmill.sources.scratch import materialize_with
@@ -42,9 +42,7 @@ TERMS = Table("terms", "term string, total bigint, df bigint", merge=_add_up)
 
 def _newer_than_stored(delivery: DataFrame, stored: DataFrame) -> DataFrame | None:
     """The delivery's rows that become current, if any, each with the row it replaces as ``old``."""
-    latest = latest_versions(delivery)
-    incoming, size = materialize_with(latest, F.count("*"), total_bytes(latest.select("id")))
-    ids = Lookup(incoming.select("id"), ("id",), *size)
+    incoming, ids = Lookup.of_keys(latest_versions(delivery), "id")
     current = latest_versions(ids.attach(stored, "left_semi")).select(
         "id", version().alias("old_version"), F.struct(*stored.columns).alias("old")
     )

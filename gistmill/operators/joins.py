@@ -70,6 +70,12 @@ class Lookup:
         """Measure rows that are stored already."""
         return cls(stored, keys, *stored.agg(F.count("*"), total_bytes(stored)).first())
 
+    @classmethod
+    def of_keys(cls, rows: DataFrame, *keys: str) -> tuple[DataFrame, "Lookup"]:
+        """Store wide ``rows``. Returns them, and a lookup of just their keys to filter by."""
+        stored, size = materialize_with(rows, F.count("*"), total_bytes(rows.select(*keys)))
+        return stored, cls(stored.select(*keys), keys, *size)
+
     def only(self, *columns: str) -> "Lookup":
         """The same lookup, giving just ``columns``."""
         return replace(self, rows=self.rows.select(*self.keys, *columns))

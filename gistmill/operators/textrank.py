@@ -21,7 +21,7 @@ from gistmill.operators.sentence_graph import (
 )
 from gistmill.operators.stopwords import StopList
 from gistmill.operators.walks import walk_by_joins
-from gistmill.sources.scratch import materialize, materialize_with
+from gistmill.sources.scratch import materialize
 from gistmill.validation import require_above
 
 TOLERANCE = 0.001
@@ -40,8 +40,8 @@ def _split_off_long(articles: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         return (n * (n - 1) > MAX_TASK_EDGES) | (n * token_count(sentences) > MAX_TASK_MATCHES)
 
     is_long = bind(F.col("sentence_list"), too_long)
-    long, (n_long,) = materialize_with(articles.where(is_long), F.count("*"))
-    return (articles.where(~is_long), long) if n_long else (articles, None)
+    long, ids = Lookup.of_keys(articles.where(is_long), "line_id")
+    return (ids.attach(articles, "left_anti"), long) if ids.n_rows else (articles, None)
 
 
 def _text(articles: DataFrame) -> DataFrame:

@@ -1,10 +1,12 @@
 """Numbered shards of JSON Lines or text.
 
 A shard is a file or a folder directly inside the input folder, and its number is the last one in
-its name: ``articles.3.txt``, ``articles-3.jsonl.gz`` and ``shard=3/`` are all shard 3. All chosen
+its name: ``articles.3.txt``, ``articles-3.jsonl.gz`` and ``shard=3/`` are all shard 3. Where a
+folder holds other files too, end its path with a pattern, as in ``data/articles.*.txt``. All chosen
 shards are read in one scan, which Spark splits by size, so one large shard holds nothing up.
 """
 
+import fnmatch
 import posixpath
 import re
 from collections.abc import Collection
@@ -23,13 +25,19 @@ JSON_WRITE_OPTIONS = {
 SHARD_NUMBER = r"((?<==)-[0-9]+|[0-9]+)[^0-9.]*(?:\.[A-Za-z][A-Za-z0-9]*)*$"
 
 
+def _folder_and_pattern(path: str) -> tuple[str, str]:
+    parent, last = posixpath.split(path)
+    return (parent or ".", last) if "*" in last else (path, "*")
+
+
 def list_shards(spark: SparkSession, folder: str) -> dict[int, list[str]]:
     """The paths of each shard in ``folder``, by rising shard number."""
+    folder, pattern = _folder_and_pattern(folder)
     if not files.exists(spark, folder):
         raise FileNotFoundError(f"no such folder: {folder}")
     found: dict[int, list[str]] = {}
     for name in files.list_names(spark, folder):
-        if name.startswith(("_", ".")):
+        if name.startswith(("_", ".")) or not fnmatch.fnmatchcase(name, pattern):
             continue
         number = re.search(SHARD_NUMBER, name)
         if number is None:
@@ -55,7 +63,9 @@ def _load(
 ) -> DataFrame:
     paths = [path for group in choose_shards(spark, folder, shards).values() for path in group]
     rows = reader.option("recursiveFileLookup", "true").load(paths)
-    name_in_folder = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{files.depth(spark, folder)}}}/([^/]+)"
+    # Skip the URI's scheme, its host and the names that lead to the folder.
+    depth = files.depth(spark, _folder_and_pattern(folder)[0])
+    name_in_folder = rf"^[^/]*(?://[^/]*)?(?:/[^/]+){{{depth}}}/([^/]+)"
     name = F.regexp_extract("_metadata.file_path", name_in_folder, 1)
     without_escapes = F.regexp_replace(name, "%[0-9A-F]{2}", "_")
     return rows.withColumn("shard", F.regexp_extract(without_escapes, SHARD_NUMBER, 1).cast("int"))

@@ -13,6 +13,8 @@ def spark(tmp_path_factory):
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Keeps the working folder off the workers' path: they must manage without this package.
+        "spark.executorEnv.PYTHONSAFEPATH": "1",
         # Far from UTC, so that code which depends on the session's time zone is caught.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }

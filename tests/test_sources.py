@@ -40,6 +40,13 @@ def test_missing_and_unnumbered_shards_are_errors(spark, tmp_path):
         read_text_shards(spark, str(tmp_path))
 
 
+def test_a_pattern_picks_one_series_of_shards(spark, tmp_path):
+    for name in ("raw.1.txt", "raw.2.txt", "clean.1.txt", "notes.txt"):
+        (tmp_path / name).write_text(name)
+    found = read_text_shards(spark, str(tmp_path / "raw.*.txt"))
+    assert_rows(found, [(1, "raw.1.txt"), (2, "raw.2.txt")])
+
+
 def test_text_shards_survive_a_round_trip(spark, tmp_path):
     rows = [(-1, ""), (0, " a\tb\x00 "), (7, "é🌿 \x85"), (7, "é🌿 \x85")]
     write_text_shards(frame(spark, "shard int, line string", rows), str(tmp_path / "out"))
