@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gistmill.jobs import incremental
 from gistmill.jobs import keywords as job
-from gistmill.operators import keyword_graph, related
+from gistmill.operators import keyword_graph, related, similar
 from gistmill.operators import tfidf as weighting
 from gistmill.operators import vocabulary as terms
 from gistmill.operators.articles import articles_from_documents, nonempty_articles
@@ -147,7 +147,7 @@ def related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_related_articles(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each article, up to five others with a TF-IDF cosine of at least 0.5."""
     articles = inputs.text_articles(spark, data_dir)
-    return related.related_by_cosine(articles, terms.fit_vocabulary(articles))
+    return similar.related_by_cosine(articles, terms.fit_vocabulary(articles))
 
 
 def learn_title_keywords(spark: SparkSession, data_dir: str) -> DataFrame:

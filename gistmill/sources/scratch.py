@@ -9,7 +9,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -49,13 +49,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
-    """``materialize``, also returning the values of ``aggregates``, which cost no further pass."""
-    names, observation = [f"value_{i}" for i in range(len(aggregates))], Observation()
-    named = [aggregate.alias(name) for aggregate, name in zip(aggregates, names)]
-    stored = materialize(rows.observe(observation, *named))
-    values = observation.get
-    return stored, [values[name] for name in names]
+def materialize_with(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list[int]]:
+    """``materialize``, also returning integer ``aggregates``, which cost no further pass."""
+    observed = rows.observe("totals", *aggregates)
+    stored = materialize(observed)
+    # An Observation would wait for a listener event, and for ever if a busy cluster dropped it.
+    totals = observed._jdf.queryExecution().observedMetrics().apply("totals")
+    return stored, [totals.get(i) for i in range(len(aggregates))]
 
 
 @contextmanager

@@ -75,6 +75,7 @@ def with_line_ids(scan: DataFrame) -> DataFrame:
     """Give rows without a ``line_id`` a negative one, from their place in the file scan.
 
     A task that is run again reads the same split in the same order, and so gives the same ids.
+    Two scans may be split differently, so store the rows before joining them with themselves.
     """
     given = F.col("line_id") if "line_id" in scan.columns else F.lit(None)
     return scan.withColumn("line_id", F.coalesce(given, F.monotonically_increasing_id() - 2**62))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gistmill.operators import related
+from gistmill.operators import related, similar
 from gistmill.operators.vocabulary import fit_vocabulary
 from gistmill.plans import keywords, keywords_sql
 from tests import brute_force
@@ -44,11 +44,11 @@ def test_close_neighbours_are_found_behind_dissimilar_leaders(spark):
         "line_id bigint, id string, words array<string>",
         [(i, None, words) for i, words in enumerate(bodies)],
     )
-    found = related.related_by_cosine(articles, fit_vocabulary(articles), k=1, min_cosine=0.9)
+    found = similar.related_by_cosine(articles, fit_vocabulary(articles), k=1, min_cosine=0.9)
     assert {(0, 1), (1, 0)} <= {row[:2] for row in rows_of(found)}
 
 
-@pytest.mark.parametrize("search", [related.related_by_keywords, related.related_by_cosine])
+@pytest.mark.parametrize("search", [related.related_by_keywords, similar.related_by_cosine])
 def test_a_hot_page_and_a_mass_of_copies_stay_linear(spark, search):
     # A third are versions of one page, a third are copies under their own ids, a third are empty.
     kind, number = F.col("line_id") % 3, F.col("line_id").cast("string")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gistmill.sources import schemas, store
-from gistmill.sources.scratch import materialize, scratch_folder, shared_folder
+from gistmill.sources.scratch import materialize, materialize_with, scratch_folder, shared_folder
 from gistmill.sources.shards import read_json_shards, read_text_shards, write_text_shards
 from gistmill.sources.store import Store, Table, Update, updating
 from tests.comparing import assert_rows
@@ -107,6 +107,15 @@ def test_scratch_data_goes_to_the_configured_folder(spark):
     assert configured in spark.sparkContext.getCheckpointDir()
 
 
+@pytest.mark.parametrize("n", [0, 5])
+def test_rows_are_counted_while_stored_even_if_listeners_hear_nothing(spark, n):
+    deaf = spark.newSession()
+    materialize_with(deaf.range(1), F.count("*"))
+    deaf._jsparkSession.listenerManager().clear()
+    stored, totals = materialize_with(deaf.range(n).distinct(), F.count("*"))
+    assert totals == [n] and stored.count() == n
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
