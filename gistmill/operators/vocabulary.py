@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import compact, tally
 from gistmill.operators.joins import Lookup, total_bytes
-from gistmill.operators.ranking import first_per_group
+from gistmill.operators.ranking import first_per_group, number_rows
 from gistmill.sources.scratch import materialize_with
 from gistmill.validation import require_at_least
 
@@ -117,10 +117,22 @@ def fit_vocabulary(
     return vocabulary_from_statistics(term_statistics(articles, by), min_df, max_terms, by)
 
 
+def corpus_columns(vocabulary: Lookup) -> list[str]:
+    """The ``by`` columns that a vocabulary was fitted with."""
+    return [key for key in vocabulary.keys if key != "term"]
+
+
 def number_terms(vocabulary: Lookup) -> Lookup:
-    """Add ``term_id`` to a size-capped vocabulary: its order by falling frequency, from 0."""
-    order = Window.partitionBy(*vocabulary.keys[:-1]).orderBy(*_by_frequency())
-    numbered = vocabulary.rows.withColumn("term_id", F.row_number().over(order) - 1)
+    """Add ``term_id``: the term's place by falling frequency, from 0.
+
+    A vocabulary within the usual cap is small enough to sort in one task.
+    """
+    order = [*_by_frequency(), *corpus_columns(vocabulary)]
+    if vocabulary.n_rows <= MAX_TERMS:
+        term_id = F.row_number().over(Window.orderBy(*order)) - 1
+        return replace(vocabulary, rows=vocabulary.rows.withColumn("term_id", term_id))
+    numbered = number_rows(vocabulary.rows, order, "_number")
+    numbered = numbered.withColumn("term_id", F.col("_number").cast("int")).drop("_number")
     return replace(vocabulary, rows=numbered)
 
 
@@ -128,7 +140,7 @@ def known_term_frequencies(
     articles: DataFrame, vocabulary: Lookup, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The sparse article-by-term matrix: ``term_frequencies`` with the vocabulary's columns."""
-    corpus = [key for key in vocabulary.keys[:-1] if key not in keep]
+    corpus = [key for key in corpus_columns(vocabulary) if key not in keep]
     return vocabulary.attach(term_frequencies(articles, [*corpus, *keep]))
 
 

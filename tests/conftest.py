@@ -18,7 +18,8 @@ def spark(tmp_path_factory):
         # Far from UTC, so that code which depends on the session's time zone is caught.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
-    return build_session("gistmill-tests", "local[*]", settings)
+    # A task gets two attempts, so that tests can make one fail.
+    return build_session("gistmill-tests", "local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

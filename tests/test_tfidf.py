@@ -34,7 +34,9 @@ def articles(spark):
     return with_words(spark, map(str.split, CORPUS))
 
 
-def test_vocabulary_is_ordered_by_total_then_term(articles):
+@pytest.mark.parametrize("one_task_limit", [100, 0])
+def test_vocabulary_is_ordered_by_total_then_term(articles, monkeypatch, one_task_limit):
+    monkeypatch.setattr("gistmill.operators.vocabulary.MAX_TERMS", one_task_limit)
     expected = [("data", 6, 4, RARITY, 0), ("job", 5, 5, 0.0, 1), ("spark", 5, 4, RARITY, 2)]
     assert_rows(number_terms(fit_vocabulary(articles)).rows, expected)
     assert_rows(matrix_size(term_statistics(articles)), [(5, 3, 13, 16)])
