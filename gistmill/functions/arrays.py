@@ -30,6 +30,11 @@ def positions(items: Column | str) -> Column:
     return F.transform(items, lambda _, index: index)
 
 
+def pick(items: str, chosen: Column | str) -> Column:
+    """The entries of the list column ``items`` at the ``chosen`` positions."""
+    return F.transform(chosen, lambda pos: F.col(items)[pos])
+
+
 def token_count(sentences: Column | str) -> Column:
     """The number of tokens in a list of compacted sentences."""
     return F.aggregate(sentences, F.lit(0), lambda total, tokens: total + F.size(tokens))

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions.arrays import bind, tally, token_count
+from gistmill.functions.arrays import bind, pick, tally, token_count
 from gistmill.functions.text import tokenize
-from gistmill.operators.summaries import SUMMARY_SIZE, kept_positions, pick, rank_of
+from gistmill.operators.summaries import SUMMARY_SIZE, kept_positions, rank_of
 from gistmill.validation import require_at_least
 
 

@@ -6,7 +6,6 @@ in common are never compared. Equal one-token sentences weigh infinity.
 """
 
 import math
-from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,6 +19,11 @@ RELATION_THRESHOLD = 0.2
 STRIP_SIZE = 256
 
 
+def pair_weight(overlap: Column, length: Column, other_length: Column) -> Column:
+    """The weight of two sentences that have tokens in common."""
+    return F.coalesce(F.try_divide(overlap, F.log(length) + F.log(other_length)), F.lit(math.inf))
+
+
 def _shared_tokens(articles: DataFrame) -> DataFrame:
     """A row per token that several sentences of an article hold, listing those as ``holders``.
 
@@ -79,10 +83,8 @@ def sentence_pairs(articles: DataFrame, strip_size: int | None = STRIP_SIZE) ->
             F.max("b.length").alias("dst_length"),
         )
     )
-    weight = F.try_divide("overlap", F.log("src_length") + F.log("dst_length"))
-    return pairs.select(
-        "line_id", "src", "dst", "overlap", F.coalesce(weight, F.lit(math.inf)).alias("weight")
-    )
+    weight = pair_weight(F.col("overlap"), F.col("src_length"), F.col("dst_length"))
+    return pairs.select("line_id", "src", "dst", "overlap", weight.alias("weight"))
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -93,13 +95,19 @@ def both_ways(links: DataFrame) -> DataFrame:
     return links.select(*others, F.inline(F.array(forward, backward))).select(*links.columns)
 
 
-def sentence_links(
+def linked_pairs(
     articles: DataFrame, threshold: float = LINK_THRESHOLD, strip_size: int | None = STRIP_SIZE
 ) -> DataFrame:
-    """The pairs that weigh more than ``threshold``, both ways: ``(line_id, src, dst, weight)``."""
+    """The pairs ``src < dst`` that weigh over ``threshold``: ``(line_id, src, dst, weight)``."""
     require_at_least(0, threshold=threshold)
-    pairs = sentence_pairs(articles, strip_size)
-    return both_ways(pairs.where(F.col("weight") > threshold).drop("overlap"))
+    return sentence_pairs(articles, strip_size).where(F.col("weight") > threshold).drop("overlap")
+
+
+def sentence_links(
+    articles: DataFrame, threshold: float = LINK_THRESHOLD, strip_size: int | None = STRIP_SIZE
+) -> DataFrame:
+    """The ``linked_pairs`` in both directions."""
+    return both_ways(linked_pairs(articles, threshold, strip_size))
 
 
 def flag_infinite(links: DataFrame) -> DataFrame:
@@ -110,54 +118,17 @@ def flag_infinite(links: DataFrame) -> DataFrame:
     )
 
 
-def transitions(links: DataFrame) -> DataFrame:
+def transitions(links: DataFrame, n_src: Column | int = 1, n_dst: Column | int = 1) -> DataFrame:
     """The share ``p`` of each sentence's link weight that goes to each neighbour.
 
     A sentence with an infinite link neither sends nor receives, but its finite links still count in
     its neighbours' totals. Links run both ways, so the total into a sentence equals that out of it.
+    The ends of a link may stand for ``n_src`` and ``n_dst`` equal sentences.
     """
-    out_of = Window.partitionBy("line_id", "src")
-    into = Window.partitionBy("line_id", "dst")
+    sent, received = F.col("weight") * n_dst, F.col("weight") * n_src
     return (
-        links.withColumn("src_total", F.sum("weight").over(out_of))
-        .withColumn("dst_total", F.sum("weight").over(into))
+        links.withColumn("src_total", F.sum(sent).over(Window.partitionBy("line_id", "src")))
+        .withColumn("dst_total", F.sum(received).over(Window.partitionBy("line_id", "dst")))
         .where(F.col("src_total") + F.col("dst_total") < math.inf)
-        .select("line_id", "src", "dst", (F.col("weight") / F.col("src_total")).alias("p"))
-    )
-
-
-def threshold_sweep(articles: DataFrame, percents: Sequence[int]) -> DataFrame:
-    """Links, unlinked sentences and linked articles for each threshold, given in hundredths.
-
-    The pairs are computed once. A sentence or an article is linked at a threshold exactly when its
-    heaviest pair exceeds it.
-    """
-    require_at_least(0, percents=min(percents))
-    percents = sorted(set(percents))
-    links = sentence_links(articles, percents[0] / 100)
-    degrees = links.groupBy("line_id", "src").agg(
-        F.array(*[F.count_if(F.col("weight") > pct / 100) for pct in percents]).alias("degrees")
+        .select("line_id", "src", "dst", (received / F.col("src_total")).alias("p"))
     )
-    linked = (
-        degrees.select("line_id", F.posexplode("degrees").alias("level", "degree"))
-        .where(F.col("degree") > 0)
-        .groupBy("line_id", "level")
-        .agg(F.sum("degree").alias("link_ends"), F.count("*").alias("n_linked"))
-    )
-    sizes = articles.select(F.size("sentence_list").alias("n_sentences"))
-
-    def total(column: str, level: int | None = None) -> Column:
-        value = F.col(column) if level is None else F.when(F.col("level") == level, F.col(column))
-        return F.coalesce(F.sum(value), F.lit(0))
-
-    rows = [
-        F.struct(
-            F.lit(pct).alias("threshold_pct"),
-            F.shiftright(total("link_ends", level), 1).alias("n_links"),
-            (total("n_sentences") - total("n_linked", level)).alias("n_isolated"),
-            F.count_if(F.col("level") == level).alias("n_linked_articles"),
-        )
-        for level, pct in enumerate(percents)
-    ]
-    report = linked.unionByName(sizes, allowMissingColumns=True).agg(F.array(*rows).alias("rows"))
-    return report.select(F.inline("rows"))

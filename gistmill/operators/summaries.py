@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gistmill.functions.arrays import bind, positions, token_count
+from gistmill.functions.arrays import bind, pick, positions, token_count
 from gistmill.operators.ranking import rounded
 from gistmill.validation import require_at_least
 
@@ -25,11 +25,6 @@ def _score_at(pos: Column) -> Column:
     return rounded(F.col("scores")[pos])
 
 
-def pick(items: str, chosen: Column) -> Column:
-    """The entries of the list column ``items`` at the ``chosen`` positions."""
-    return F.transform(chosen, lambda pos: F.col(items)[pos])
-
-
 def kept_positions(k: int = SUMMARY_SIZE) -> Column:
     """The positions of the sentences that fewer than ``k`` outscore; ties can make them more."""
     require_at_least(1, k=k)

@@ -1,90 +1,32 @@
 """Centrality of sentences and words within their article (Mihalcea and Tarau, 2004).
 
-Spark builds the graphs. A graph of at most ``MAX_TASK_EDGES`` edges is then gathered next to its
-article and iterated there. Larger ones stay spread over the cluster and get the same result from
-joins, so no article is cut short and no task holds a graph of unknown size.
+Spark builds the graphs by grouping. An ordinary article's graph is then gathered next to it and
+iterated there. Long articles get the same results another way; see ``long_articles``.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gistmill.functions.arrays import bind, token_count
-from gistmill.functions.graphs import Walk, component_labels, settled_scores
-from gistmill.operators.articles import article_sentences, by_article
-from gistmill.operators.joins import Lookup
+from gistmill.functions.arrays import bind
+from gistmill.functions.graphs import Walk, settled_scores
+from gistmill.operators import long_articles
+from gistmill.operators.articles import by_article
 from gistmill.operators.ranking import first_per_group, rounded
 from gistmill.operators.sentence_graph import (
     LINK_THRESHOLD,
     both_ways,
+    linked_pairs,
     sentence_links,
     transitions,
 )
+from gistmill.operators.small_graphs import bare_text, split_off_long, with_labels, with_scores
 from gistmill.operators.stopwords import StopList
-from gistmill.operators.walks import walk_by_joins
-from gistmill.sources.scratch import materialize
 from gistmill.validation import require_above
 
 TOLERANCE = 0.001
 # The part of a score that doesn't come from the neighbours.
 BASE_SHARE = 0.15
 
-MAX_TASK_EDGES = 2**21
-MAX_TASK_MATCHES = 2**26
-
-
-def _split_off_long(articles: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The articles whose graph is sure to suit one task, and the others if there are any."""
-
-    def too_long(sentences: Column) -> Column:
-        n = F.size(sentences).cast("long")
-        return (n * (n - 1) > MAX_TASK_EDGES) | (n * token_count(sentences) > MAX_TASK_MATCHES)
-
-    is_long = bind(F.col("sentence_list"), too_long)
-    long, ids = Lookup.of_keys(articles.where(is_long), "line_id")
-    return (ids.attach(articles, "left_anti"), long) if ids.n_rows else (articles, None)
-
-
-def _text(articles: DataFrame) -> DataFrame:
-    """Just the sentences, put so that Spark shuffles them once for all their uses in a plan."""
-    return articles.select("line_id", "sentence_list").where(F.col("line_id").isNotNull())
-
-
-def _with_edges(articles: DataFrame, edges: DataFrame) -> DataFrame:
-    """Add each article's edge rows, which must be few enough, as the list ``edges``."""
-    edge = F.struct(*edges.drop("line_id").columns)
-    lists = edges.groupBy("line_id").agg(F.collect_list(edge).alias("edges"))
-    joined = by_article(_text(articles)).join(lists.hint("merge"), "line_id", "left")
-    others = articles.drop("sentence_list")
-    if others.columns == ["line_id"]:
-        return joined
-    return joined.join(by_article(others).hint("merge"), "line_id")
-
-
-def _walk_in_task(articles: DataFrame, steps: DataFrame, walk: Walk) -> DataFrame:
-    result = settled_scores(F.size("sentence_list"), "edges", walk)
-    return _with_edges(articles, steps).select(*articles.columns, F.inline(F.array(result)))
-
-
-def _walk_long(articles: DataFrame, threshold: float, walk: Walk) -> DataFrame:
-    steps = materialize(transitions(sentence_links(articles, threshold)))
-    sizes = steps.groupBy("line_id").count()
-    dense = Lookup.compute(sizes.where(F.col("count") > MAX_TASK_EDGES), "line_id")
-    sparse_steps = dense.attach(steps, "left_anti", spread_by="src")
-    scored = _walk_in_task(dense.attach(articles, "left_anti"), sparse_steps, walk)
-    if dense.n_rows == 0:
-        return scored
-
-    articles = dense.attach(articles, "left_semi")
-    nodes = article_sentences(articles).withColumnsRenamed({"line_id": "graph", "pos": "node"})
-    steps = dense.attach(steps, "left_semi", spread_by="src").withColumnRenamed("line_id", "graph")
-    in_order = F.sort_array(F.collect_list(F.struct("node", "score")))["score"]
-    results = (
-        walk_by_joins(nodes, steps, walk)
-        .groupBy(F.col("graph").alias("line_id"))
-        .agg(in_order.alias("scores"), F.max("rounds").alias("rounds"))
-    )
-    return scored.unionByName(articles.join(results.hint("merge"), "line_id"))
-
 
 def score_sentences(
     articles: DataFrame, threshold: float = LINK_THRESHOLD, tolerance: float = TOLERANCE
@@ -96,36 +38,12 @@ def score_sentences(
     """
     require_above(0, tolerance=tolerance)
     walk = Walk(keep=BASE_SHARE, tolerance=tolerance)
-    ordinary, long = _split_off_long(articles)
-    steps = transitions(sentence_links(_text(ordinary), threshold, strip_size=None))
-    scored = _walk_in_task(ordinary, steps, walk)
-    return scored if long is None else scored.unionByName(_walk_long(long, threshold, walk))
-
-
-def _thin_out(articles: DataFrame, links: DataFrame) -> DataFrame:
-    """Few enough links for one task that still connect the same sentences.
-
-    An article's links are dealt into piles, and each pile is replaced by one link per sentence, to
-    the first sentence that the pile connects it with. That at least halves them in every pass.
-    """
-    lengths = articles.select("line_id", F.size("sentence_list").alias("n"))
-    n_piles = F.ceil(F.col("count") / F.greatest(F.lit(MAX_TASK_EDGES), 4 * F.col("n")))
-    while True:
-        links = materialize(links)
-        sizes = links.groupBy("line_id").count().join(lengths, "line_id")
-        sizes = sizes.select("line_id", "n", n_piles.alias("n_piles"))
-        dense = Lookup.compute(sizes.where(F.col("n_piles") > 1), "line_id")
-        if dense.n_rows == 0:
-            return links
-        stars = (
-            dense.attach(links, spread_by="src")
-            .groupBy("line_id", "n", F.pmod(F.xxhash64("src", "dst"), F.col("n_piles")))
-            .agg(F.collect_list(F.struct("src", "dst")).alias("edges"))
-            .select("line_id", component_labels(F.col("n"), "edges").alias("labels"))
-            .select("line_id", F.posexplode_outer("labels").alias("dst", "src"))
-            .where(F.col("src") < F.col("dst"))
-        )
-        links = dense.attach(links, "left_anti", spread_by="src").unionByName(stars.distinct())
+    ordinary, long = split_off_long(articles)
+    steps = transitions(sentence_links(bare_text(ordinary), threshold, strip_size=None))
+    scored = with_scores(ordinary, steps, walk)
+    if long is not None:
+        scored = scored.unionByName(long_articles.with_scores(long, threshold, walk))
+    return scored
 
 
 def sentence_components(articles: DataFrame, threshold: float = LINK_THRESHOLD) -> DataFrame:
@@ -133,25 +51,17 @@ def sentence_components(articles: DataFrame, threshold: float = LINK_THRESHOLD)
 
     A component is named after its first sentence.
     """
-
-    def one_way(links: DataFrame) -> DataFrame:
-        return links.where(F.col("src") < F.col("dst")).drop("weight")
-
-    def label(part: DataFrame, links: DataFrame) -> DataFrame:
-        labels = component_labels(F.size("sentence_list"), "edges")
-        members = F.count("*").over(Window.partitionBy("line_id", "component"))
-        return (
-            _with_edges(part, links)
-            .select("line_id", F.posexplode(labels).alias("pos", "component"))
-            .withColumn("n_sentences", members.cast("int"))
-        )
-
-    ordinary, long = _split_off_long(articles.select("line_id", "sentence_list"))
-    labelled = label(ordinary, one_way(sentence_links(ordinary, threshold, strip_size=None)))
-    if long is None:
-        return labelled
-    links = _thin_out(long, one_way(sentence_links(long, threshold)))
-    return labelled.unionByName(label(long, links))
+    ordinary, long = split_off_long(bare_text(articles))
+    links = linked_pairs(ordinary, threshold, strip_size=None).drop("weight")
+    labelled = with_labels(ordinary, links).drop("sentence_list")
+    if long is not None:
+        labelled = labelled.unionByName(long_articles.labels(long, threshold))
+    members = F.count("*").over(Window.partitionBy("line_id", "component"))
+    return (
+        labelled.select("line_id", F.posexplode_outer("labels").alias("pos", "component"))
+        .where(F.col("pos").isNotNull())
+        .withColumn("n_sentences", members.cast("int"))
+    )
 
 
 def _word_links(articles: DataFrame, stop_list: StopList) -> DataFrame:

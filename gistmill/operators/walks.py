@@ -52,7 +52,7 @@ def _first_calm_step(tolerance: float) -> Column:
 
 
 def walk_by_joins(nodes: DataFrame, transitions: DataFrame, walk: Walk) -> DataFrame:
-    """Run ``walk`` on ``(graph, node)`` and ``(graph, src, dst, p)`` rows without self-links.
+    """Run ``walk`` on ``(graph, node)`` and ``(graph, src, dst, p)`` rows.
 
     Returns ``(graph, node, score, rounds)``. No graph is ever gathered in one place.
     """

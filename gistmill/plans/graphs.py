@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gistmill.operators import articles, textrank
 from gistmill.operators import sentence_graph as graph
+from gistmill.operators.thresholds import threshold_sweep
 from gistmill.plans.inputs import sentence_articles, stop_list
 
 SWEEP_PERCENTS = (20, 35, 50, 75, 100)
@@ -37,7 +38,7 @@ def sentence_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def edge_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """How five link thresholds thin the sentence graphs."""
-    return graph.threshold_sweep(sentence_articles(spark, data_dir), SWEEP_PERCENTS)
+    return threshold_sweep(sentence_articles(spark, data_dir), SWEEP_PERCENTS)
 
 
 def sentence_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,12 +6,13 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from gistmill.functions.graphs import Walk, settled_scores
-from gistmill.operators import textrank
+from gistmill.operators import small_graphs
 from gistmill.operators.sentence_graph import sentence_links, sentence_pairs, transitions
 from gistmill.operators.summaries import sentence_scores
 from gistmill.operators.textrank import score_sentences, sentence_components
+from gistmill.plans import graphs, graphs_sql
 from tests import brute_force
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 from tests.frames import sentences, with_sentences
 from tests.odd_rows import random_sentences
 
@@ -95,9 +96,9 @@ def test_a_slow_article_runs_until_it_settles_and_unlinked_scores_reach_zero(spa
 
 
 def test_graphs_too_large_for_a_task_get_the_same_scores(spark, monkeypatch):
-    monkeypatch.setattr(textrank, "MAX_TASK_EDGES", 6)
+    monkeypatch.setattr(small_graphs, "MAX_TASK_EDGES", 6)
     short, long_but_sparse = "a b|b c", "a|b|c d|d e|f"
-    dense = ["a b|a c|a d|d e|z", "x|x|x y|y z|y w|y v", "a b|a b|a b|a b"]
+    dense = ["a b|a c|a d|d e|z", "x|x|x y|y z|y w|y v", "a b|b a|a c|a b|a d|c d"]
     bodies = [sentences(text) for text in (short, long_but_sparse, *dense)]
     articles = with_sentences(spark, bodies).withColumn("title", F.lit("kept"))
     scored = score_sentences(articles, tolerance=0.02)
@@ -105,9 +106,9 @@ def test_graphs_too_large_for_a_task_get_the_same_scores(spark, monkeypatch):
     assert_rows(sentence_scores(scored), expected_scores(bodies, tolerance=0.02))
 
 
-@pytest.mark.parametrize("max_task_edges", [textrank.MAX_TASK_EDGES, 6])
+@pytest.mark.parametrize("max_task_edges", [small_graphs.MAX_TASK_EDGES, 6])
 def test_components_equal_the_transitive_closure(spark, monkeypatch, max_task_edges):
-    monkeypatch.setattr(textrank, "MAX_TASK_EDGES", max_task_edges)
+    monkeypatch.setattr(small_graphs, "MAX_TASK_EDGES", max_task_edges)
     chain = [[f"w{i}", f"w{i + 1}"] for i in range(100)]
     random.Random(4).shuffle(chain)
     bodies = [*random_bodies(10, 40), chain, sentences("x|y|z 1 2 3 4 5 6 7 8 9") * 40]
@@ -119,6 +120,30 @@ def test_components_equal_the_transitive_closure(spark, monkeypatch, max_task_ed
     assert_rows(sentence_components(with_sentences(spark, bodies)), expected)
 
 
+@pytest.mark.parametrize("threshold", [0.5, 1.5])
+def test_merging_the_copies_in_long_articles_changes_no_score(spark, monkeypatch, threshold):
+    monkeypatch.setattr(small_graphs, "MAX_TASK_MATCHES", 0)
+    generator = random.Random(8)
+    bodies = [generator.choices(body, k=20) for body in random_bodies(60, 12) if body]
+    scored = score_sentences(with_sentences(spark, bodies), threshold)
+    assert_rows(sentence_scores(scored), expected_scores(bodies, threshold=threshold))
+
+
+def test_merging_the_copies_changes_no_count_of_links(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(small_graphs, "MAX_TASK_EDGES", 100)
+    found = graphs.edge_threshold_sweep(spark, odd_dir)
+    assert_matches_sql(found, graphs_sql.EDGE_THRESHOLD_SWEEP, odd_dir)
+
+
+def test_a_page_of_repeated_lines_takes_linear_work(spark):
+    articles = with_sentences(spark, [sentences("buy it now|x|") * 50_000])
+    scores = sentence_scores(score_sentences(articles))
+    found = scores.groupBy(F.col("pos") % 3, "score", "rounds").count()
+    assert_rows(found, [(0, 1.0, 5, 50_000), (1, FADED, 5, 50_000), (2, FADED, 5, 50_000)])
+    linked = sentence_components(articles).where("n_sentences > 1").groupBy("component").count()
+    assert_rows(linked, [(0, 50_000), (1, 50_000)])
+
+
 def test_a_walk_that_does_not_settle_is_an_error(spark):
     no_edges = F.lit(None).cast("array<struct<src: int, dst: int, p: double>>")
     scores = settled_scores(F.lit(1), no_edges, Walk(keep=0.15, max_rounds=4))
