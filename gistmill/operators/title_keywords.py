@@ -12,6 +12,8 @@ from gistmill.operators.joins import Lookup
 from gistmill.sources.scratch import materialize_with
 
 N_FOLDS = 5
+# With so few features, the held-out loss stops falling after about ten passes.
+N_PASSES = 12
 # A term's title rate starts from this many imagined sightings at the overall rate.
 PRIOR_SIGHTINGS = 5.0
 
@@ -76,7 +78,7 @@ def _fit_probability(training: DataFrame) -> Column:
         array_to_vector("features").alias("features"),
         F.col("in_title").cast("double").alias("label"),
     )
-    model = LogisticRegression(maxIter=30, regParam=1e-4, tol=1e-5).fit(examples)
+    model = LogisticRegression(maxIter=N_PASSES, regParam=1e-4).fit(examples)
     weights = model.coefficients.toArray().tolist()
     margin = model.intercept + sum(F.col("features")[i] * w for i, w in enumerate(weights))
     return 1 / (1 + F.exp(-margin))

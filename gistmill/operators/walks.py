@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 from gistmill.functions.graphs import SMALLEST_SCORE, Walk
 from gistmill.operators.joins import Lookup, total_bytes
 from gistmill.session import shuffle_width
-from gistmill.sources.scratch import materialize, materialize_with
+from gistmill.sources.scratch import cached, materialize, materialize_with
 
 # Iterations between checkpoints. Each node keeps its score after every one of them, so that a
 # graph that settled in between can still be given the scores of exactly that iteration.
-STRIDE = 8
+STRIDE = 4
 _SCORES = [f"score_{step}" for step in range(STRIDE + 1)]
 _NODE = ["graph", "node"]
 
@@ -25,8 +25,8 @@ def _adjacency(nodes: DataFrame, transitions: DataFrame, walk: Walk) -> DataFram
     """
     loops = nodes.select(*_NODE, F.col("node").alias("dst"), F.lit(walk.keep).alias("share"))
     edges = loops.union(transitions.select("graph", "src", "dst", walk.damping * F.col("p")))
-    by_node = edges.repartition(shuffle_width(nodes.sparkSession), *_NODE).groupBy(*_NODE)
-    return materialize(by_node.agg(F.collect_list(F.struct("dst", "share")).alias("targets")))
+    lists = edges.groupBy(*_NODE).agg(F.collect_list(F.struct("dst", "share")).alias("targets"))
+    return materialize(lists).repartition(shuffle_width(nodes.sparkSession), *_NODE)
 
 
 def _advance(state: DataFrame, adjacency: DataFrame, walk: Walk) -> DataFrame:
@@ -51,12 +51,8 @@ def _first_calm_step(tolerance: float) -> Column:
     return F.coalesce(*[F.when(move <= tolerance, step) for step, move in enumerate(moves, 1)])
 
 
-def walk_by_joins(nodes: DataFrame, transitions: DataFrame, walk: Walk) -> DataFrame:
-    """Run ``walk`` on ``(graph, node)`` and ``(graph, src, dst, p)`` rows.
-
-    Returns ``(graph, node, score, rounds)``. No graph is ever gathered in one place.
-    """
-    adjacency = _adjacency(nodes, transitions, walk)
+def _settle(adjacency: DataFrame, walk: Walk) -> DataFrame:
+    """Advance stride by stride, taking each graph out as soon as it has settled."""
     state, settled = adjacency.select(*_NODE, F.lit(1.0).alias(_SCORES[0])), []
     stop = F.col("stop")
     for done in range(0, walk.max_rounds, STRIDE):
@@ -75,3 +71,15 @@ def walk_by_joins(nodes: DataFrame, transitions: DataFrame, walk: Walk) -> DataF
             return reduce(DataFrame.union, settled).toDF(*_NODE, "score", "rounds")
         state = history.select(*_NODE, F.col(_SCORES[-1]).alias(_SCORES[0]))
     raise RuntimeError(f"scores did not settle within {walk.max_rounds} iterations")
+
+
+def walk_by_joins(nodes: DataFrame, transitions: DataFrame, walk: Walk) -> DataFrame:
+    """Run ``walk`` on ``(graph, node)`` and ``(graph, src, dst, p)`` rows.
+
+    Returns ``(graph, node, score, rounds)``. The edges stay cached where they are, and only scores
+    are shuffled. No graph is ever gathered in one place.
+    """
+    with cached(_adjacency(nodes, transitions, walk)) as adjacency:
+        # Spark plans with the partitioning of a cache only once that is filled.
+        adjacency.count()
+        return _settle(adjacency, walk)
