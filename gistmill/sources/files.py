@@ -1,5 +1,6 @@
 """Listing folders and keeping small marker files, on any file system that Spark can read."""
 
+import bisect
 import json
 import posixpath
 import uuid
@@ -33,9 +34,16 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
-def list_numbers(spark: SparkSession, folder: str) -> list[int]:
-    """The names in a folder that are numbers, in rising order."""
-    return sorted(int(name) for name in list_names(spark, folder) if name.isdigit())
+def count_numbered(spark: SparkSession, folder: str) -> int:
+    """How many files named 1, 2, 3 and so on a folder holds, found without listing them all."""
+
+    def is_missing(number: int) -> bool:
+        return not exists(spark, posixpath.join(folder, str(number)))
+
+    beyond = 1
+    while not is_missing(beyond):
+        beyond *= 2
+    return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
 
 def depth(spark: SparkSession, path: str) -> int:

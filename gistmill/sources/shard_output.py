@@ -25,12 +25,12 @@ class ShardOutput:
 
     def _markers(self, kind: str) -> list[dict]:
         folder = posixpath.join(self.folder, kind)
-        numbers = files.list_numbers(self.spark, folder)
+        numbers = range(1, files.count_numbered(self.spark, folder) + 1)
         return [files.read_marker(self.spark, posixpath.join(folder, str(n))) for n in numbers]
 
     def _add_marker(self, kind: str, content: dict) -> int:
         folder = posixpath.join(self.folder, kind)
-        number = 1 + max(files.list_numbers(self.spark, folder), default=0)
+        number = files.count_numbered(self.spark, folder) + 1
         files.write_marker(self.spark, posixpath.join(folder, str(number)), content)
         return number
 

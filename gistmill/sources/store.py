@@ -54,24 +54,27 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self._commits = posixpath.join(folder, "_commits")
-        self._version = max(files.list_numbers(spark, self._commits), default=0)
+        self._version = files.count_numbered(spark, self._commits)
         state = files.read_marker(spark, self._commit_path(self._version)) if self._version else {}
         self.notes: dict[str, Any] = state.get("notes", {})
         self._parts = {
             name: [Part(*part) for part in parts] for name, parts in state.get("parts", {}).items()
         }
 
-    def _path(self, table: Table) -> str:
-        return posixpath.join(self.folder, table.name)
+    def _path(self, table: Table, part_name: str) -> str:
+        """The deepest folder that holds all of a part."""
+        root = posixpath.join(self.folder, table.name)
+        return root if table.partition_by else posixpath.join(root, f"part={part_name}")
 
     def _commit_path(self, version: int) -> str:
-        return posixpath.join(self._commits, f"{version:010d}")
+        return posixpath.join(self._commits, str(version))
 
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        schema = StructType.fromDDL(table.schema)
         reader = self.spark.read.format(table.format).schema(f"{table.schema}, part string")
-        rows = reader.load([self._path(table)] if parts else [])
-        return rows.where(F.col("part").isin([part.name for part in parts])).select(schema.names)
+        rows = reader.load(sorted({self._path(table, part.name) for part in parts}))
+        if table.partition_by:
+            rows = rows.where(F.col("part").isin([part.name for part in parts]))
+        return rows.select(StructType.fromDDL(table.schema).names)
 
     def read_unmerged(self, table: Table) -> DataFrame:
         """The rows of all live parts, for callers that narrow them down before merging."""
@@ -92,9 +95,13 @@ class Update(Store):
 
     def _write(self, table: Table, rows: DataFrame) -> str:
         name = f"v{self._version + 1}-{uuid.uuid4().hex[:8]}"
-        rows = rows.select(*StructType.fromDDL(table.schema).names, F.lit(name).alias("part"))
-        writer = rows.write.format(table.format).options(**JSON_WRITE_OPTIONS).mode("append")
-        writer.partitionBy(*table.partition_by, "part").save(self._path(table))
+        rows = rows.select(StructType.fromDDL(table.schema).names)
+        if table.partition_by:
+            writer = rows.withColumn("part", F.lit(name)).write.mode("append")
+            writer = writer.partitionBy(*table.partition_by, "part")
+        else:
+            writer = rows.write
+        writer.format(table.format).options(**JSON_WRITE_OPTIONS).save(self._path(table, name))
         return name
 
     def add(self, table: Table, rows: DataFrame) -> None:

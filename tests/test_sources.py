@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from gistmill.sources import schemas, store
+from gistmill.sources import files, schemas, store
 from gistmill.sources.scratch import materialize, materialize_with, scratch_folder, shared_folder
 from gistmill.sources.shards import read_json_shards, read_text_shards, write_text_shards
 from gistmill.sources.store import Store, Table, Update, updating
@@ -68,6 +68,12 @@ def test_a_record_of_the_wrong_shape_stops_the_read(spark, tmp_path):
         read_json_shards(spark, str(tmp_path), schemas.SENTENCE_ARTICLE).collect()
 
 
+def test_numbered_files_are_counted(spark, tmp_path):
+    for n in range(18):
+        assert files.count_numbered(spark, str(tmp_path)) == n
+        (tmp_path / str(n + 1)).touch()
+
+
 def test_a_failed_update_leaves_the_store_as_it_was(spark, tmp_path):
     rows = frame(spark, SUMS.schema, [("a", 1)])
     with updating(spark, str(tmp_path)) as update:
