@@ -14,6 +14,9 @@ from gistmill.sources.scratch import cached, materialize, materialize_with
 # Iterations between checkpoints. Each node keeps its score after every one of them, so that a
 # graph that settled in between can still be given the scores of exactly that iteration.
 STRIDE = 4
+# Every iteration starts all tasks anew, so a small graph is not cut into more than the cores take.
+MIN_TASK_EDGES = 2**20
+
 _SCORES = [f"score_{step}" for step in range(STRIDE + 1)]
 _NODE = ["graph", "node"]
 
@@ -25,18 +28,17 @@ def _adjacency(nodes: DataFrame, transitions: DataFrame, walk: Walk) -> DataFram
     """
     loops = nodes.select(*_NODE, F.col("node").alias("dst"), F.lit(walk.keep).alias("share"))
     edges = loops.union(transitions.select("graph", "src", "dst", walk.damping * F.col("p")))
-    lists = edges.groupBy(*_NODE).agg(F.collect_list(F.struct("dst", "share")).alias("targets"))
-    return materialize(lists).repartition(shuffle_width(nodes.sparkSession), *_NODE)
+    return edges.groupBy(*_NODE).agg(F.collect_list(F.struct("dst", "share")).alias("targets"))
 
 
-def _advance(state: DataFrame, adjacency: DataFrame, walk: Walk) -> DataFrame:
+def _advance(state: DataFrame, adjacency: DataFrame, walk: Walk, width: int) -> DataFrame:
     """The scores before and after each of the next ``STRIDE`` iterations."""
     on_loop = F.col("node") == F.col("dst")
     for step in range(1, STRIDE + 1):
         earlier = [F.max(F.when(on_loop, F.col(name))).alias(name) for name in _SCORES[:step]]
         latest = walk.restart + F.sum(F.col("share") * F.col(_SCORES[step - 1]))
         state = (
-            adjacency.join(state.hint("shuffle_hash"), _NODE)
+            adjacency.join(state.repartition(width, *_NODE).hint("shuffle_hash"), _NODE)
             .select(*state.columns, F.inline_outer("targets"))
             .groupBy("graph", "dst")
             .agg(*earlier, latest.alias(_SCORES[step]))
@@ -51,22 +53,24 @@ def _first_calm_step(tolerance: float) -> Column:
     return F.coalesce(*[F.when(move <= tolerance, step) for step, move in enumerate(moves, 1)])
 
 
-def _settle(adjacency: DataFrame, walk: Walk) -> DataFrame:
+def _settle(adjacency: DataFrame, walk: Walk, width: int) -> DataFrame:
     """Advance stride by stride, taking each graph out as soon as it has settled."""
     state, settled = adjacency.select(*_NODE, F.lit(1.0).alias(_SCORES[0])), []
     stop = F.col("stop")
+    at_stop = F.array(*_SCORES)[stop]
+    final_score = F.when(at_stop < SMALLEST_SCORE, 0.0).otherwise(at_stop)
     for done in range(0, walk.max_rounds, STRIDE):
-        history = _advance(state, adjacency, walk)
+        history = _advance(state, adjacency, walk, width)
         stops = history.groupBy("graph").agg(_first_calm_step(walk.tolerance).alias("stop"))
         stops, (n_stopped, n_graphs, n_bytes) = materialize_with(
             stops, F.count(stop), F.count("*"), total_bytes(stops)
         )
         if n_stopped or not n_graphs:
-            history = Lookup(stops, ("graph",), n_graphs, n_bytes).attach(history, spread_by="node")
-            score = F.array(*_SCORES)[stop]
-            score = F.when(score < SMALLEST_SCORE, 0.0).otherwise(score)
-            settled.append(history.where(stop.isNotNull()).select(*_NODE, score, done + stop))
-            history = history.where(stop.isNull())
+            stopped = Lookup(stops.where(stop.isNotNull()), ("graph",), n_stopped, n_bytes)
+            final = stopped.attach(history, spread_by="node")
+            settled.append(final.select(*_NODE, final_score, done + stop))
+            # An inner join here would square Spark's size estimate each time, until it chokes.
+            history = stopped.attach(history, "left_anti", spread_by="node")
         if n_stopped == n_graphs:
             return reduce(DataFrame.union, settled).toDF(*_NODE, "score", "rounds")
         state = history.select(*_NODE, F.col(_SCORES[-1]).alias(_SCORES[0]))
@@ -79,7 +83,11 @@ def walk_by_joins(nodes: DataFrame, transitions: DataFrame, walk: Walk) -> DataF
     Returns ``(graph, node, score, rounds)``. The edges stay cached where they are, and only scores
     are shuffled. No graph is ever gathered in one place.
     """
-    with cached(_adjacency(nodes, transitions, walk)) as adjacency:
+    spark, lists = nodes.sparkSession, _adjacency(nodes, transitions, walk)
+    lists, (n_edges,) = materialize_with(lists, F.sum(F.size("targets")))
+    worthwhile = max(spark.sparkContext.defaultParallelism, (n_edges or 0) // MIN_TASK_EDGES)
+    width = min(shuffle_width(spark), worthwhile)
+    with cached(lists.repartition(width, *_NODE)) as adjacency:
         # Spark plans with the partitioning of a cache only once that is filled.
         adjacency.count()
-        return _settle(adjacency, walk)
+        return _settle(adjacency, walk, width)

@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from gistmill.sources import files
 
-# Spark's default would cut timestamps to milliseconds.
+# Spark's default would cut timestamps to milliseconds and show them in the session's time zone.
 JSON_WRITE_OPTIONS = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timeZone": "UTC",
     "ignoreNullFields": "true",
 }
 # The last number in a name, leaving out extensions such as ".bz2". Python and Java read it alike.
