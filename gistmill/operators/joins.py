@@ -85,8 +85,15 @@ class Lookup:
         keys = tuple(names.get(key, key) for key in self.keys)
         return replace(self, rows=self.rows.withColumnsRenamed(names), keys=keys)
 
-    def attach(self, facts: DataFrame, how: str = "inner", spread_by: str = "line_id") -> DataFrame:
-        """Join ``facts`` with this table on its keys. Null keys match each other."""
+    def attach(
+        self, facts: DataFrame, how: str = "inner", spread_by: str | None = "line_id"
+    ) -> DataFrame:
+        """Join ``facts`` with this table on its keys. Null keys match each other.
+
+        Facts whose keys are unique need no salt, and pass ``None`` as ``spread_by``.
+        """
         if self.n_bytes <= MAX_BROADCAST_BYTES:
             return _join_on(facts, F.broadcast(self.rows), self.keys, how)
+        if spread_by is None:
+            return _join_on(facts, self.rows.hint("merge"), self.keys, how)
         return salted_join(facts, self.rows, self.keys, spread_by, how)

@@ -10,8 +10,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from gistmill.sources.schemas import TABLES
-
 
 def as_tuples(table: pa.Table) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in table.columns)))
@@ -44,8 +42,8 @@ def assert_rows(result: DataFrame | list, expected: Iterable[Sequence], toleranc
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLES:
-            connection.read_parquet(str(Path(data_dir, f"{name}.parquet"))).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return pa.table(connection.sql(sql))
 
 
