@@ -15,7 +15,9 @@ from gistmill.validation import require_at_least
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-MIN_LOG_RATIO = -0.25
+MIN_LOG_RATIO = -0.2
+# A trusted count within so many standard deviations of the expected one is put down to chance.
+MIN_DEVIATIONS = 1.5
 
 
 @dataclass(frozen=True)
@@ -40,14 +42,17 @@ def fit_ratio_model(
     """Count the hashed n-grams of all ``trusted`` and all ``raw`` texts, and compare the two.
 
     N-grams are runs of up to ``max_words`` words, with their case and punctuation. A bucket's ratio
-    is its trusted count over the count that the raw corpus predicts, with one added to both. So an
-    n-gram that is too rare to tell counts for nothing, and without trusted text all ratios are 0.
+    is its trusted count over the count that the raw corpus predicts, with one added to both. Where
+    the two differ by chance alone, the trusted distribution backs off to the raw one. So a small
+    corpus doesn't hold a text's own rare n-grams against it. Without trusted text all ratios are 0.
     """
     require_at_least(1, max_words=max_words, n_buckets=n_buckets)
     observed = _bucket_counts(trusted, max_words, n_buckets)
     everywhere = _bucket_counts(raw, max_words, n_buckets)
     expected = everywhere * observed.sum() / max(everywhere.sum(), 1)
-    return RatioModel(np.log((observed + 1) / (expected + 1)).astype(np.float32), max_words)
+    is_telling = np.abs(observed - expected) > MIN_DEVIATIONS * np.sqrt(expected + 1)
+    log_ratios = np.where(is_telling, np.log((observed + 1) / (expected + 1)), 0)
+    return RatioModel(log_ratios.astype(np.float32), max_words)
 
 
 def apply_quality_rules(
