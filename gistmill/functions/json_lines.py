@@ -1,9 +1,10 @@
 """Strict reading of JSON lines whose fields may have any type."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import bind
+from gistmill.functions.json_outline import outline
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -23,13 +24,12 @@ def _last_of_each_name(entries: Column) -> Column:
     )
 
 
-def object_fields(line: Column | str) -> Column:
+def _decoded_fields(line: Column | str) -> Column:
     """The ``(key, value variant)`` entries of a line that is exactly one JSON object, else null.
 
     Spark's parser stops after the first value and ignores what follows. The line is therefore read
     as the middle element of an array, between two marks that are derived from the line itself and
-    so can't be imitated by it. Of top-level fields with one name the last counts; a nested object
-    that repeats a name is rejected.
+    so can't be imitated by it.
     """
     name = F.xxhash64(line).cast("string")
     mark = F.concat(F.lit('{"'), name, F.lit('":0}'))
@@ -45,8 +45,29 @@ def object_fields(line: Column | str) -> Column:
     return bind(parsed, entries)
 
 
+def with_fields(lines: DataFrame) -> DataFrame:
+    """Add ``_fields``: the ``(key, value variant)`` entries of a ``line`` that is one JSON object.
+
+    It is null for any other line. Of fields with one name the last counts. Spark's parser refuses
+    some valid JSON, so the few refused lines that look like an object get a second reading, which
+    is added as ``_outline``.
+    """
+
+    def typed(entry: Column) -> Column:
+        any_number = F.parse_json(F.lit("0.5"))
+        value = F.coalesce(F.try_parse_json(entry.value), any_number)
+        return F.struct(entry.key.alias("key"), value.alias("value"))
+
+    is_doubtful = F.col("_fields").isNull() & F.col("line").rlike(r"(?s)\A\s*+\{.*\}\s*+\z")
+    return (
+        lines.withColumn("_fields", _decoded_fields("line"))
+        .withColumn("_outline", outline(F.when(is_doubtful, F.col("line"))))
+        .withColumn("_fields", F.coalesce("_fields", F.transform("_outline", typed)))
+    )
+
+
 def field(fields: Column | str, name: str) -> Column:
-    """The value of a field in ``object_fields``; null if it is missing."""
+    """The value of a field in ``with_fields``; null if it is missing."""
     return F.get(F.filter(fields, lambda entry: entry.key == name), 0).value
 
 

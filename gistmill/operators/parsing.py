@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import bind
-from gistmill.functions.json_lines import field, json_type, object_fields, variant_type
+from gistmill.functions.json_lines import field, json_type, variant_type, with_fields
 
 ACCEPTED = ("text", "sentences")
 REJECTED = ("malformed", "bad_type", "no_id", "no_content")
@@ -25,7 +25,7 @@ def is_blank() -> Column:
 
 def _long_integer_id() -> Column:
     """The digits of an integer id beyond 64 bits, which a variant would round; else null."""
-    text = F.from_json("line", "id string")["id"]
+    text = F.coalesce(field("_outline", "id"), F.from_json("line", "id string")["id"])
     return F.nullif(F.regexp_extract(text, r"\A-?[0-9]+\z", 0), F.lit(""))
 
 
@@ -68,17 +68,17 @@ def parse_articles(lines: DataFrame) -> DataFrame:
     The status is ``blank``, the first of ``REJECTED`` that applies, or the article's shape. The
     other columns are null unless the line is accepted. No line raises an error.
     """
-    record = bind(
-        object_fields("line"),
-        lambda fields: bind(_status(fields), lambda status: _decode(fields, status)),
-    )
-    return lines.select("*", F.inline(F.array(record)))
+    fields = F.col("_fields")
+    record = bind(_status(fields), lambda status: _decode(fields, status))
+    return with_fields(lines).select(*lines.columns, F.inline(F.array(record)))
 
 
 def field_types(lines: DataFrame) -> DataFrame:
     """The top-level fields of each shard's objects: ``(shard, field, json_type, n_lines)``."""
     return (
-        lines.select("shard", F.inline(object_fields("line")).alias("field", "value"))
+        with_fields(lines)
+        .select("shard", F.inline_outer("_fields").alias("field", "value"))
+        .where(F.col("field").isNotNull())
         .groupBy("shard", "field", json_type(F.col("value")).alias("json_type"))
         .agg(F.count("*").alias("n_lines"))
     )

@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from gistmill.jobs.ingest import QUARANTINE, ingest_lines
-from gistmill.operators.parsing import REJECTED, parse_articles
+from gistmill.operators.parsing import REJECTED, field_types, parse_articles
 from gistmill.plans import corpus, streams
 from gistmill.sources.store import Store
 from gistmill.sources.tables import scan_table
@@ -29,6 +29,7 @@ def test_damaged_lines_are_judged_like_pythons_parser_judges_them(spark):
     good = [
         '{"id":12,"title":"t","content":[["a",null],[]],"x":{"y":[1.5e3,true]}}',
         '{"words":["a"],"content":"b\\n","id":"k"}',
+        '{"m":{"a":[1],"a":"}"},"id":-3,"content":[["\\"]"]],"words":[]}',
     ]
     generator, lines = random.Random(6), [None]
     for _ in range(5000):
@@ -40,9 +41,38 @@ def test_damaged_lines_are_judged_like_pythons_parser_judges_them(spark):
     assert_rows(found, [(line, *brute_force.parse_article(line)) for line in lines])
 
 
-def test_a_nested_object_with_a_repeated_name_is_malformed(spark):
-    lines = frame(spark, "line string", [('{"id":1,"content":"x","meta":{"a":1,"a":2}}',)])
-    assert parse_articles(lines).first().status == "malformed"
+AWKWARD_VALUES = {
+    '{"a":1,"a":2}': "object",
+    "9" * 5000: "number",
+    "[" * 50_000 + "]" * 50_000: "nested_array",
+    '{"a":' * 1100 + '"]}\\""' + "}" * 1100: "object",
+    f"[0.{'1' * 1200}]": "array",
+}
+
+
+def test_any_valid_json_may_stand_in_an_ignored_field(spark):
+    rows = [(i, f'{{"id":1,"x":{value},"content":"é"}}') for i, value in enumerate(AWKWARD_VALUES)]
+    lines = frame(spark, "shard int, line string", rows)
+    assert_rows(parse_articles(lines).select("status", "id", "content"), [("text", "1", "é")] * 5)
+    found = field_types(lines).where("field = 'x'").select("shard", "json_type")
+    assert_rows(found, enumerate(AWKWARD_VALUES.values()))
+
+
+def test_the_second_reading_is_as_strict_as_the_first(spark):
+    # Deliberately broken lines, made up for this test.
+    deep, digits = "[" * 1100 + "%s" + "]" * 1100, "7" * 1200
+    cases = {
+        f'{{"id":{digits},"content":[["a"]]}}': ("sentences", digits),
+        f'{{"id":{digits}.0,"content":"x"}}': ("bad_type", None),
+        f'{{"id":1,"content":{deep % ""}}}': ("bad_type", None),
+        f'{{"id":1,"content":"x","words":[{digits}]}}': ("bad_type", None),
+        f'{{"id":1,"content":"x","x":{deep % "1,"}}}': ("malformed", None),
+        f'{{"id":1,"content":"x","x":{deep % "NaN"}}}': ("malformed", None),
+        f'{{"id":1,"content":"x","x":{deep % "[}"}}}': ("malformed", None),
+        f'{{"id":1,"content":"x","x":{deep % "["}}}': ("malformed", None),
+    }
+    found = parse_articles(frame(spark, "n int, line string", enumerate(cases)))
+    assert_rows(found.select("n", "status", "id"), [(n, *x) for n, x in enumerate(cases.values())])
 
 
 def test_bad_lines_are_quarantined_unchanged(spark, odd_dir, tmp_path):
