@@ -9,7 +9,7 @@ from gistmill.operators.vocabulary import fit_vocabulary
 from gistmill.plans import keywords, keywords_sql
 from tests import brute_force
 from tests.comparing import assert_matches_sql, rows_of
-from tests.frames import frame
+from tests.frames import frame, with_words
 
 
 @pytest.mark.parametrize("small_bucket", [0, 6])
@@ -48,6 +48,40 @@ def test_close_neighbours_are_found_behind_dissimilar_leaders(spark):
     assert {(0, 1), (1, 0)} <= {row[:2] for row in rows_of(found)}
 
 
+def stories_of_four(spark, n_articles: int, tags):
+    """Four articles share 60 light terms; the heavy ones are the ``tags`` of each one's number."""
+    bodies = [[f"s{i // 4}-{n}" for n in range(60)] + tags(i) for i in range(n_articles)]
+    bodies += [[]] * 3 * n_articles
+    return with_words(spark, bodies).withColumn("id", F.lit(None).cast("string"))
+
+
+def test_partners_are_found_through_their_light_terms(spark):
+    articles = stories_of_four(spark, 400, lambda i: [f"t{i % 100}-{n}" for n in range(6)] * 2)
+    found = rows_of(similar.related_by_cosine(articles, fit_vocabulary(articles)))
+    assert all(a // 4 == b // 4 and cosine == pytest.approx(60 / 84) for a, b, cosine in found)
+    assert len(found) >= 0.95 * 1200
+
+
+def test_partners_right_at_the_limit_are_found_as_often_as_planned(spark):
+    articles = stories_of_four(spark, 400, lambda i: [f"t{i % 100}-{n}" for n in range(59)])
+    assert similar.related_by_cosine(articles, fit_vocabulary(articles)).count() >= 0.9 * 1200
+
+
+def test_candidates_grow_in_proportion_when_all_share_their_heavy_terms(spark, monkeypatch):
+    n_candidates, search = [], similar._candidates
+
+    def counting(*arguments):
+        candidates = search(*arguments)
+        n_candidates.append(candidates.count())
+        return candidates
+
+    monkeypatch.setattr(similar, "_candidates", counting)
+    for size in (400, 800):
+        articles = stories_of_four(spark, size, lambda _: list("abcd") * 12)
+        assert similar.related_by_cosine(articles, fit_vocabulary(articles)).count() >= 2.9 * size
+    assert n_candidates[1] < 2.2 * n_candidates[0]
+
+
 @pytest.mark.parametrize("search", [related.related_by_keywords, similar.related_by_cosine])
 def test_a_hot_page_and_a_mass_of_copies_stay_linear(spark, search):
     # A third are versions of one page, a third are copies under their own ids, a third are empty.
