@@ -4,6 +4,8 @@ import bisect
 import json
 import posixpath
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -46,6 +48,12 @@ def count_numbered(spark: SparkSession, folder: str) -> int:
     return bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in all files below a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def depth(spark: SparkSession, path: str) -> int:
     """The number of names in the absolute form of a path."""
     file_system, location = _locate(spark, path)
@@ -59,13 +67,32 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:
-    """Give a freshly written file or folder its final name, which must be free."""
+    """Give a file or folder another name, which must be free."""
     require_absent(spark, path)
+    make_folder(spark, posixpath.dirname(path) or ".")
     file_system, source = _locate(spark, draft)
     if not file_system.rename(source, _locate(spark, path)[1]):
         raise OSError(f"could not rename {draft} to {path}")
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a new folder below ``parent``, and remove just that one when the block ends."""
+    folder = posixpath.join(parent, f"temporary-{uuid.uuid4().hex}")
+    file_system, location = _locate(spark, folder)
+    file_system.mkdirs(location)
+    try:
+        yield folder
+    finally:
+        file_system.delete(location, True)
+
+
+def uri(spark: SparkSession, path: str) -> str:
+    """The absolute form of a path, with the scheme of its file system."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def write_marker(spark: SparkSession, path: str, content: Any) -> None:
     """Create a small JSON file that readers see either whole or not at all."""
     draft = posixpath.join(posixpath.dirname(path), f".draft-{uuid.uuid4().hex}")

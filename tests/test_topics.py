@@ -2,17 +2,20 @@ import itertools
 import math
 import random
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
 from gistmill.operators import lda, topics
+from gistmill.operators.joins import Lookup
 from gistmill.operators.lda import TopicSettings, fit_topics, topic_terms
 from gistmill.operators.stopwords import StopList, remove_stopwords
-from gistmill.plans import streams
+from gistmill.plans import phrases, streams
 from gistmill.plans import topics as queries
 from tests import brute_force
 from tests.comparing import assert_rows, rows_of
@@ -75,13 +78,30 @@ def test_likelihood_equals_that_of_mllib_at_convergence(planted, stop_list, fitt
     assert_rows(topics.fit_report(*fitted, planted), expected, tolerance=1e-3)
 
 
-def test_a_model_too_large_to_broadcast_comes_out_the_same(fitted, monkeypatch):
+def test_the_fit_ignores_partitioning_and_leaves_the_model_with_the_executors(fitted, monkeypatch):
     model, bags = fitted
     terms, shares = rows_of(topic_terms(model)), rows_of(topics.topic_shares(model, bags))
-    monkeypatch.setattr(lda, "MAX_BROADCAST_MODEL_BYTES", 0)
-    joined = lda.fit_to_bags(bags.repartition(3), model.vocabulary, TWO_TOPICS)
-    assert_rows(topic_terms(joined), terms, tolerance=1e-4)
-    assert_rows(topics.topic_shares(joined, bags), shares, tolerance=1e-4)
+    with monkeypatch.context() as patch:
+        patch.delattr(SparkContext, "broadcast")
+        patch.setattr(type(bags), "toArrow", None)
+        other = lda.fit_to_bags(bags.repartition(3), model.vocabulary, TWO_TOPICS)
+    assert_rows(topic_terms(other), terms, tolerance=1e-4)
+    assert_rows(topics.topic_shares(other, bags), shares, tolerance=1e-4)
+
+
+def test_reported_mixtures_have_converged(spark):
+    # Two topics so alike that a few updates get nowhere near the most probable mixture.
+    counts = frame(spark, lda.TOPIC_COUNTS.schema, [(0, [59.9, 39.9]), (1, [39.9, 59.9])])
+    terms = frame(spark, "term string, term_id int", [("a", 0), ("b", 1)])
+    vocabulary = Lookup.measure(terms, "term")
+    model = lda.TopicModel(replace(TWO_TOPICS, tolerance=1e-5), vocabulary, counts)
+    bags = lda.to_bags(with_words(spark, [["a"] * 57 + ["b"] * 43]), vocabulary)
+
+    share = np.linspace(0.001, 0.999, 999)
+    of_a = 0.4 + 0.2 * share
+    posterior = 57 * np.log(of_a) + 43 * np.log(1 - of_a) + 0.05 * np.log(share * (1 - share))
+    found = lda.infer_mixtures(model, bags).first().shares[0]
+    assert found == pytest.approx(share[posterior.argmax()], abs=0.002)
 
 
 def test_a_saved_model_assigns_new_articles(spark, fitted, tmp_path):
@@ -145,7 +165,7 @@ def test_terms_of_a_thousand_topics_occur_together(spark, sample_dir, matrix):
     assert weights.min() > 0 and weights.sum(axis=1).max() <= 1 and np.diff(weights).max() <= 0
 
     lists = terms_by_topic(rows).values()
-    assert len(set(map(frozenset, lists))) > 10 and {len(set(terms)) for terms in lists} == {20}
+    assert len(set(map(frozenset, lists))) > 150 and {len(set(terms)) for terms in lists} == {20}
     together = by_chance = 0
     for terms in lists:
         held = (matrix.counts[:, [matrix.column[term] for term in terms]] > 0).astype(float)
@@ -194,6 +214,46 @@ def test_coherence_follows_from_the_listed_terms(spark, odd_dir):
         assert coherence == pytest.approx(expected)
 
 
+def test_twenty_topics_lead_with_many_different_terms(spark, sample_dir):
+    lists = [terms for _, terms, _ in rows_of(queries.lda_topic_coherence(spark, sample_dir))]
+    assert len(set().union(*lists)) >= 100
+
+
+def page_of(article: dict):
+    return article["line_id"] if article["id"] is None else article["id"]
+
+
+def test_each_day_shares_its_pages_out_among_the_topics(spark, odd_dir):
+    matrix = brute_force.Matrix(odd_dir, without=brute_force.stop_words(odd_dir))
+    pages = defaultdict(set)
+    for article, counts in zip(matrix.articles, matrix.counts):
+        if article["fetched_at"] and counts.any():
+            pages[article["fetched_at"].date()].add(page_of(article))
+    days = queries.lda_topic_trends(spark, odd_dir).groupBy("day", "n_articles")
+    expected = [(day, len(keys), 20, 1.0) for day, keys in pages.items()]
+    assert_rows(days.agg(F.count_distinct("topic"), F.sum("share")), expected)
+
+
+def test_labels_are_key_phrases_counted_by_page(spark, odd_dir):
+    matrix = brute_force.Matrix(odd_dir, without=brute_force.stop_words(odd_dir))
+    pages = defaultdict(set)
+    for row in phrases.rake_keywords(spark, odd_dir).where("rank <= 10").collect():
+        pages[row.phrase].add(page_of(matrix.articles[matrix.row[row.line_id]]))
+    labels = queries.lda_topic_phrases(spark, odd_dir).orderBy("topic", "rank").collect()
+    assert labels and all(1 <= row.n_articles <= len(pages[row.phrase]) for row in labels)
+    for _, group in itertools.groupby(labels, lambda row: row.topic):
+        ranks, scores = zip(*((row.rank, row.n_articles * row.purity) for row in group))
+        assert ranks == tuple(range(1, 11))[: len(ranks)] and all(np.diff(scores) < 1e-6)
+
+
+def test_held_out_pages_prefer_many_topics_to_few(spark, sample_dir, matrix):
+    found = queries.lda_choose_topic_count(spark, sample_dir).orderBy("n_topics").collect()
+    (best,) = [row for row in found if row.is_best]
+    assert tuple(row.n_topics for row in found) == queries.CANDIDATE_TOPIC_COUNTS
+    assert best.perplexity <= 1.01 * min(row.perplexity for row in found) < found[0].perplexity
+    assert found[0].perplexity < len(matrix.column)
+
+
 def test_topic_sizes_add_up_to_the_corpus(spark, odd_dir):
     matrix = brute_force.Matrix(odd_dir, without=brute_force.stop_words(odd_dir))
     found = queries.lda_fit(spark, odd_dir).collect()
