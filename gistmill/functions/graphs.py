@@ -1,9 +1,10 @@
-"""Fixed-point iterations over graphs that fit in one row.
+"""Fixed-point iterations over graphs that fit in one task.
 
 An article can need over a thousand iterations, far too many for a shuffle each. These Arrow
 functions lay all graphs of a batch side by side and iterate them together in NumPy.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -18,6 +19,8 @@ ship_with_tasks(__name__)
 # Scores decay towards the denormal range, where their digits mean nothing.
 SMALLEST_SCORE = 1e-300
 
+_STEP = np.dtype([("src", "<i4"), ("dst", "<i4"), ("p", "<f8")])
+
 
 @dataclass(frozen=True)
 class Walk:
@@ -33,6 +36,10 @@ class Walk:
     tolerance: float = 0.001
     max_rounds: int = 10_000_000
 
+    def update(self, scores: np.ndarray, inflow: np.ndarray) -> np.ndarray:
+        """The next scores, given each node's sum of ``s(j) * p(j, i)``."""
+        return self.restart + self.keep * scores + self.damping * inflow
+
 
 def _side_by_side(n_nodes: pa.Array, edges: pa.Array) -> tuple[np.ndarray, ...]:
     """One graph from many: the node offsets, and each edge's source and target."""
@@ -57,7 +64,7 @@ def _settle(walk: Walk, n_nodes: pa.Array, edges: pa.Array) -> pa.Array:
             if step == walk.max_rounds:
                 raise RuntimeError(f"scores did not settle within {step} iterations")
             inflow = np.bincount(dst, scores[src] * p, len(nodes))
-            previous, scores = scores, walk.restart + walk.keep * scores + walk.damping * inflow
+            previous, scores = scores, walk.update(scores, inflow)
             step += 1
             still = np.maximum.reduceat(np.abs(scores - previous), starts) <= walk.tolerance
             if (settled := still & moving).any():
@@ -74,16 +81,66 @@ def _settle(walk: Walk, n_nodes: pa.Array, edges: pa.Array) -> pa.Array:
     return pa.StructArray.from_arrays([per_graph, pa.array(rounds)], ["scores", "rounds"])
 
 
-def _label(n_nodes: pa.Array, edges: pa.Array) -> pa.Array:
-    offsets, src, dst = _side_by_side(n_nodes, edges)
-    root = np.arange(offsets[-1])
+def pack_strips(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Turn the ``(line_id, src, dst, p)`` rows of each batch into a binary ``strip`` per graph."""
+    for batch in filter(len, batches):
+        batch = batch.sort_by("line_id")
+        steps = np.rec.fromarrays([batch[name].to_numpy() for name in _STEP.names], _STEP)
+        graphs, starts = np.unique(batch["line_id"].to_numpy(), return_index=True)
+        strips = [strip.tobytes() for strip in np.split(steps, starts[1:])]
+        yield pa.record_batch({"line_id": graphs, "strip": strips})
+
+
+def settle_strips(walk: Walk, size: pa.Table, packed: pa.Table) -> pa.Table:
+    """Run a walk on the strips of one graph where they lie, so that it needs no further memory."""
+    strips = [np.frombuffer(strip.as_buffer(), _STEP) for strip in packed["strip"]]
+    scores = np.ones(size["n_nodes"][0].as_py())
+    for step in range(1, walk.max_rounds + 1):
+        inflow = np.zeros(len(scores))
+        for strip in strips:
+            np.add.at(inflow, strip["dst"].astype(np.intp), scores.take(strip["src"]) * strip["p"])
+        previous, scores = scores, walk.update(scores, inflow)
+        if np.abs(scores - previous).max() <= walk.tolerance:
+            scores[scores < SMALLEST_SCORE] = 0.0
+            rounds = pa.array([step], pa.int32())
+            return pa.table({"line_id": size["line_id"], "scores": [scores], "rounds": rounds})
+    raise RuntimeError(f"scores did not settle within {walk.max_rounds} iterations")
+
+
+def _lowest_connected(n_nodes: int, src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    root = np.arange(n_nodes)
     while len(src):
         np.minimum.at(root, np.maximum(src, dst), np.minimum(src, dst))
         while not np.array_equal(root, above := root[root]):
             root = above
         apart = root[src] != root[dst]
         src, dst = root[src[apart]], root[dst[apart]]
-    local = root - np.repeat(offsets[:-1], np.diff(offsets))
+    return root
+
+
+def _stars(ends: np.ndarray) -> pa.RecordBatch:
+    """Replace edges, given as two rows of ends, by edges to their component's smallest node."""
+    nodes, numbered = np.unique(ends, return_inverse=True)
+    roots = nodes[_lowest_connected(len(nodes), *numbered.reshape(2, -1))]
+    return pa.record_batch({"node": nodes[nodes != roots], "root": roots[nodes != roots]})
+
+
+def contract(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
+    """Turn a task's ``(node, root)`` edges into stars, holding about ``max_edges`` at a time."""
+    held, n_held = [], 0
+    for batch in batches:
+        if n_held >= max_edges:
+            yield _stars(np.hstack(held))
+            held, n_held = [], 0
+        held.append(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]))
+        n_held += len(batch)
+    if held:
+        yield _stars(np.hstack(held))
+
+
+def _label(n_nodes: pa.Array, edges: pa.Array) -> pa.Array:
+    offsets, src, dst = _side_by_side(n_nodes, edges)
+    local = _lowest_connected(offsets[-1], src, dst) - np.repeat(offsets[:-1], np.diff(offsets))
     return pa.ListArray.from_arrays(offsets.astype(np.int32), local.astype(np.int32))
 
 

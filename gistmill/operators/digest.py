@@ -28,5 +28,5 @@ def article_digest(
     records = with_ranked_list(records, key_phrases(bodies, stop_list), "phrase", "phrases")
 
     latest = latest_versions(sentence_articles).select("line_id", "id", "content")
-    summaries = summarize(score_sentences(materialize(with_sentence_list(latest))))
+    summaries = summarize(score_sentences(with_sentence_list(latest)))
     return records.drop("line_id").join(summaries.drop("line_id").hint("merge"), "id", "left")

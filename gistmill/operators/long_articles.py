@@ -2,14 +2,15 @@
 
 Copies of a sentence are merged into one node, so a page that repeats a line a million times has no
 more links than one that has it twice. The remaining pairs are matched in strips across the cluster.
-A graph that is still too large stays spread out, and is worked on by joins.
+Their links are iterated as packed arrays. A graph that is too large even for that stays spread out,
+and is worked on by joins.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import pick
-from gistmill.functions.graphs import Walk, component_labels
+from gistmill.functions.graphs import Walk, component_labels, pack_strips, settle_strips
 from gistmill.operators import small_graphs
 from gistmill.operators.articles import article_sentences, by_article
 from gistmill.operators.joins import Lookup
@@ -18,6 +19,9 @@ from gistmill.operators.sentence_graph import linked_pairs, pair_weight, sentenc
 from gistmill.operators.walks import walk_by_joins
 from gistmill.sources.scratch import materialize
 
+# The most steps that one task iterates, at 16 bytes each. Beyond that, a join per round is as fast.
+MAX_PACKED_EDGES = 2**24
+
 
 def _weight_between_copies() -> Column:
     length = F.size("tokens")
@@ -50,40 +54,57 @@ def merge_copies(articles: DataFrame, threshold: float) -> tuple[DataFrame, Data
 
 
 def node_links(nodes: DataFrame, merged: DataFrame, threshold: float) -> DataFrame:
-    """The links of ``merge_copies``, both ways: ``(line_id, src, dst, weight, n_src, n_dst)``.
+    """The ``sentence_links`` between the nodes of ``merge_copies``, with ``n_src`` and ``n_dst``.
 
     Each sentence of ``src`` has ``n_dst`` neighbours in ``dst``, and the other way round. A node of
     several copies is linked to itself.
     """
-    repeated = nodes.where(F.col("copies") > 1).withColumn("weight", _weight_between_copies())
+    own_link = {"weight": _weight_between_copies(), "blocks": F.size("tokens") == 1}
+    repeated = nodes.where(F.col("copies") > 1).withColumns(own_link)
     repeated = Lookup.compute(repeated.drop("first", "tokens"), "line_id", "node")
     links = sentence_links(merged, threshold)
+    blocked = F.col("blocked") | F.coalesce("blocks", F.lit(False))
     for end, other in (("src", "dst"), ("dst", "src")):
-        counts = repeated.only("copies").renamed(node=end, copies=f"n_{end}")
+        counts = repeated.only("copies", "blocks").renamed(node=end, copies=f"n_{end}")
         links = counts.attach(links, "left", spread_by=other).fillna(1, [f"n_{end}"])
+        links = links.withColumn("blocked", blocked).drop("blocks")
     others = F.col("copies") - 1
-    loops = repeated.rows.select("line_id", "node", "node", "weight", others, others)
+    loops = repeated.rows.select("line_id", "node", "node", "weight", "blocks", others, others)
     return links.union(loops)
 
 
-def _walk(articles: DataFrame, steps: DataFrame, walk: Walk) -> DataFrame:
-    """Add ``scores`` and ``rounds``, in a task where the stored steps prove few enough."""
-    sizes = steps.groupBy("line_id").count()
-    dense = Lookup.compute(sizes.where(F.col("count") > small_graphs.MAX_TASK_EDGES), "line_id")
-    sparse_steps = dense.attach(steps, "left_anti", spread_by="src")
-    scored = small_graphs.with_scores(dense.attach(articles, "left_anti"), sparse_steps, walk)
-    if dense.n_rows == 0:
-        return scored
+def _walk_packed(articles: DataFrame, steps: DataFrame, walk: Walk) -> DataFrame:
+    """``(line_id, scores, rounds)``. Every task packs its steps into strips, which one iterates."""
+    strips = steps.mapInArrow(pack_strips, "line_id bigint, strip binary").groupBy("line_id")
+    sizes = articles.select("line_id", F.size("sentence_list").alias("n_nodes")).groupBy("line_id")
+    return sizes.cogroup(strips).applyInArrow(
+        lambda size, own: settle_strips(walk, size, own),
+        "line_id bigint, scores array<double>, rounds int",
+    )
+
 
-    articles = dense.attach(articles, "left_semi")
+def _walk_joined(articles: DataFrame, steps: DataFrame, walk: Walk) -> DataFrame:
+    """``(line_id, scores, rounds)``, leaving the steps spread over the cluster."""
     nodes = article_sentences(articles).withColumnsRenamed({"line_id": "graph", "pos": "node"})
-    steps = dense.attach(steps, "left_semi", spread_by="src").withColumnRenamed("line_id", "graph")
-    results = (
-        walk_by_joins(nodes, steps, walk)
+    return (
+        walk_by_joins(nodes, steps.withColumnRenamed("line_id", "graph"), walk)
         .groupBy(F.col("graph").alias("line_id"))
         .agg(collect_in_order("score", "node").alias("scores"), F.max("rounds").alias("rounds"))
     )
-    return scored.unionByName(articles.join(results.hint("merge"), "line_id"))
+
+
+def _walk(articles: DataFrame, steps: DataFrame, walk: Walk) -> DataFrame:
+    """Add ``scores`` and ``rounds``, in a task where the stored steps prove few enough."""
+    sizes = steps.groupBy("line_id").count()
+    huge = Lookup.compute(sizes.where(F.col("count") > MAX_PACKED_EDGES), "line_id")
+
+    def graphs(how: str) -> tuple[DataFrame, DataFrame]:
+        return huge.attach(articles, how), huge.attach(steps, how, spread_by="src")
+
+    results = _walk_packed(*graphs("left_anti"), walk)
+    if huge.n_rows:
+        results = results.union(_walk_joined(*graphs("left_semi"), walk))
+    return articles.join(results.hint("merge"), "line_id")
 
 
 def with_scores(articles: DataFrame, threshold: float, walk: Walk) -> DataFrame:
@@ -124,6 +145,6 @@ def _thin_out(articles: DataFrame, links: DataFrame) -> DataFrame:
 def labels(articles: DataFrame, threshold: float) -> DataFrame:
     """``(line_id, labels)``: for each sentence, the first one of its component."""
     _, merged = merge_copies(articles, threshold)
-    links = _thin_out(merged, linked_pairs(merged, threshold).drop("weight"))
+    links = _thin_out(merged, linked_pairs(merged, threshold).drop("weight", "blocked"))
     by_position = pick("firsts", pick("labels", "node_of")).alias("labels")
     return small_graphs.with_labels(merged, links).select("line_id", by_position)

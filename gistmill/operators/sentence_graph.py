@@ -27,7 +27,8 @@ def pair_weight(overlap: Column, length: Column, other_length: Column) -> Column
 def _shared_tokens(articles: DataFrame) -> DataFrame:
     """A row per token that several sentences of an article hold, listing those as ``holders``.
 
-    An article's lists are together no longer than the article itself.
+    An article's lists are together no longer than the article itself. ``blocks`` tells whether two
+    or more sentences consist of that token alone.
     """
     sentences = (
         by_article(articles)
@@ -39,7 +40,10 @@ def _shared_tokens(articles: DataFrame) -> DataFrame:
         .groupBy("line_id", "token", "pos", "length")
         .agg(F.count("*").alias("n"))
         .groupBy("line_id", "token")
-        .agg(F.collect_list(F.struct("pos", "length", "n")).alias("holders"))
+        .agg(
+            F.collect_list(F.struct("pos", "length", "n")).alias("holders"),
+            (F.count_if(F.col("length") == 1) > 1).alias("blocks"),
+        )
         .where(F.size("holders") > 1)
         .drop("token")
     )
@@ -61,7 +65,9 @@ def _in_strips(tokens: DataFrame, strip_size: int) -> DataFrame:
 
 
 def sentence_pairs(articles: DataFrame, strip_size: int | None = STRIP_SIZE) -> DataFrame:
-    """The overlapping sentences ``src < dst``: ``(line_id, src, dst, overlap, weight)``.
+    """The overlapping sentences ``src < dst``: ``(line_id, src, dst, overlap, weight, blocked)``.
+
+    A pair is ``blocked`` if either sentence has a partner of infinite weight.
 
     Each strip of ``strip_size`` source sentences is matched in a task of its own, so the pairs of a
     very long article are spread over the cluster. With ``None`` articles stay whole, and the result
@@ -73,18 +79,20 @@ def sentence_pairs(articles: DataFrame, strip_size: int | None = STRIP_SIZE) ->
     else:
         tokens = _in_strips(tokens, strip_size)
     pairs = (
-        tokens.select("line_id", "strip", "holders", F.explode_outer("sources").alias("a"))
-        .select("line_id", "strip", "a", F.explode_outer("holders").alias("b"))
+        tokens.withColumn("a", F.explode_outer("sources"))
+        .select("line_id", "strip", "blocks", "a", F.explode_outer("holders").alias("b"))
         .where(F.col("a.pos") < F.col("b.pos"))
         .groupBy("line_id", "strip", F.col("a.pos").alias("src"), F.col("b.pos").alias("dst"))
         .agg(
             F.sum(F.least("a.n", "b.n")).alias("overlap"),
             F.max("a.length").alias("src_length"),
             F.max("b.length").alias("dst_length"),
+            F.max("blocks").alias("blocks"),
         )
     )
     weight = pair_weight(F.col("overlap"), F.col("src_length"), F.col("dst_length"))
-    return pairs.select("line_id", "src", "dst", "overlap", weight.alias("weight"))
+    blocked = (F.col("blocks") & (F.least("src_length", "dst_length") == 1)).alias("blocked")
+    return pairs.select("line_id", "src", "dst", "overlap", weight.alias("weight"), blocked)
 
 
 def both_ways(links: DataFrame) -> DataFrame:
@@ -98,7 +106,7 @@ def both_ways(links: DataFrame) -> DataFrame:
 def linked_pairs(
     articles: DataFrame, threshold: float = LINK_THRESHOLD, strip_size: int | None = STRIP_SIZE
 ) -> DataFrame:
-    """The pairs ``src < dst`` that weigh over ``threshold``: ``(line_id, src, dst, weight)``."""
+    """The ``sentence_pairs`` that weigh over ``threshold``, without their overlap."""
     require_at_least(0, threshold=threshold)
     return sentence_pairs(articles, strip_size).where(F.col("weight") > threshold).drop("overlap")
 
@@ -113,7 +121,7 @@ def sentence_links(
 def flag_infinite(links: DataFrame) -> DataFrame:
     """Show an infinite ``weight`` as null plus ``is_infinite``, for formats without infinity."""
     infinite = F.col("weight") == math.inf
-    return links.withColumns(
+    return links.drop("blocked").withColumns(
         {"weight": F.when(~infinite, F.col("weight")), "is_infinite": infinite}
     )
 
@@ -121,14 +129,12 @@ def flag_infinite(links: DataFrame) -> DataFrame:
 def transitions(links: DataFrame, n_src: Column | int = 1, n_dst: Column | int = 1) -> DataFrame:
     """The share ``p`` of each sentence's link weight that goes to each neighbour.
 
-    A sentence with an infinite link neither sends nor receives, but its finite links still count in
-    its neighbours' totals. Links run both ways, so the total into a sentence equals that out of it.
-    The ends of a link may stand for ``n_src`` and ``n_dst`` equal sentences.
+    Nothing passes along a ``blocked`` link, but it still counts in the total of its source. The
+    ends of a link may stand for ``n_src`` and ``n_dst`` equal sentences.
     """
     sent, received = F.col("weight") * n_dst, F.col("weight") * n_src
     return (
-        links.withColumn("src_total", F.sum(sent).over(Window.partitionBy("line_id", "src")))
-        .withColumn("dst_total", F.sum(received).over(Window.partitionBy("line_id", "dst")))
-        .where(F.col("src_total") + F.col("dst_total") < math.inf)
-        .select("line_id", "src", "dst", (received / F.col("src_total")).alias("p"))
+        links.withColumn("total", F.sum(sent).over(Window.partitionBy("line_id", "src")))
+        .where(~F.col("blocked"))
+        .select("line_id", "src", "dst", (received / F.col("total")).alias("p"))
     )

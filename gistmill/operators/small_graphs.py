@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gistmill.functions.arrays import bind, token_count
 from gistmill.functions.graphs import Walk, component_labels, settled_scores
 from gistmill.operators.articles import by_article
-from gistmill.operators.joins import Lookup
+from gistmill.sources.scratch import materialize_with
 
 # The most links that a task gathers for one article, and the most token matches it adds up.
 MAX_TASK_EDGES = 2**21
@@ -14,14 +14,19 @@ MAX_TASK_MATCHES = 2**26
 
 
 def split_off_long(articles: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The articles that are sure to stay within both limits, and the others if there are any."""
+    """The articles that are sure to stay within both limits, and the others if there are any.
+
+    One pass reads, measures and stores them, so whatever parses or tokenizes them runs just once.
+    """
 
     def too_long(sentences: Column) -> Column:
         n = F.size(sentences).cast("long")
         return (n * (n - 1) > MAX_TASK_EDGES) | (n * token_count(sentences) > MAX_TASK_MATCHES)
 
-    long, ids = Lookup.of_keys(articles.where(bind(F.col("sentence_list"), too_long)), "line_id")
-    return (ids.attach(articles, "left_anti"), long) if ids.n_rows else (articles, None)
+    is_long = F.coalesce(bind(F.col("sentence_list"), too_long), F.lit(False))
+    stored, (n_long,) = materialize_with(articles.withColumn("_long", is_long), F.count_if("_long"))
+    ordinary, long = (stored.where(F.col("_long") == flag).drop("_long") for flag in (False, True))
+    return ordinary, long if n_long else None
 
 
 def bare_text(articles: DataFrame) -> DataFrame:

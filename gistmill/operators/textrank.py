@@ -52,7 +52,7 @@ def sentence_components(articles: DataFrame, threshold: float = LINK_THRESHOLD)
     A component is named after its first sentence.
     """
     ordinary, long = split_off_long(bare_text(articles))
-    links = linked_pairs(ordinary, threshold, strip_size=None).drop("weight")
+    links = linked_pairs(ordinary, threshold, strip_size=None).drop("weight", "blocked")
     labelled = with_labels(ordinary, links).drop("sentence_list")
     if long is not None:
         labelled = labelled.unionByName(long_articles.labels(long, threshold))

@@ -6,7 +6,7 @@ from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from gistmill.functions.graphs import Walk, settled_scores
-from gistmill.operators import small_graphs
+from gistmill.operators import long_articles, small_graphs
 from gistmill.operators.sentence_graph import sentence_links, sentence_pairs, transitions
 from gistmill.operators.summaries import sentence_scores
 from gistmill.operators.textrank import score_sentences, sentence_components
@@ -37,11 +37,11 @@ def expected_scores(bodies: list, **settings) -> list[tuple]:
 def test_pairs_weighed_by_hand(spark):
     bodies = ["a a b|a a c", "x|x|x y", "a b c|a d e", "x|y", "|a b"]
     expected = [
-        (0, 0, 1, 2, 1 / math.log(3)),
-        (1, 0, 1, 1, math.inf),
-        (1, 0, 2, 1, 1 / math.log(2)),
-        (1, 1, 2, 1, 1 / math.log(2)),
-        (2, 0, 1, 1, 1 / math.log(9)),
+        (0, 0, 1, 2, 1 / math.log(3), False),
+        (1, 0, 1, 1, math.inf, True),
+        (1, 0, 2, 1, 1 / math.log(2), True),
+        (1, 1, 2, 1, 1 / math.log(2), True),
+        (2, 0, 1, 1, 1 / math.log(9), False),
     ]
     assert_rows(sentence_pairs(with_sentences(spark, map(sentences, bodies))), expected)
 
@@ -74,7 +74,8 @@ def test_links_do_not_depend_on_the_strips(spark, strip_size):
         for line_id, weights in enumerate(brute_force.link_weights(body, 0.3) for body in bodies)
         for src, dst in zip(*weights.nonzero())
     ]
-    assert_rows(sentence_links(with_sentences(spark, bodies), 0.3, strip_size), expected)
+    links = sentence_links(with_sentences(spark, bodies), 0.3, strip_size)
+    assert_rows(links.drop("blocked"), expected)
 
 
 @pytest.mark.parametrize("options", [{}, {"threshold": 0.2, "tolerance": 1e-6}])
@@ -95,7 +96,9 @@ def test_a_slow_article_runs_until_it_settles_and_unlinked_scores_reach_zero(spa
     assert_rows(sentence_scores(scored), expected)
 
 
-def test_graphs_too_large_for_a_task_get_the_same_scores(spark, monkeypatch):
+@pytest.mark.parametrize("max_packed_edges", [long_articles.MAX_PACKED_EDGES, 6])
+def test_graphs_too_large_for_a_row_get_the_same_scores(spark, monkeypatch, max_packed_edges):
+    monkeypatch.setattr(long_articles, "MAX_PACKED_EDGES", max_packed_edges)
     monkeypatch.setattr(small_graphs, "MAX_TASK_EDGES", 6)
     short, long_but_sparse = "a b|b c", "a|b|c d|d e|f"
     dense = ["a b|a c|a d|d e|z", "x|x|x y|y z|y w|y v", "a b|b a|a c|a b|a d|c d"]
