@@ -1,24 +1,23 @@
 """The summary job: sentence shards in, one JSON Lines folder of summaries per shard out."""
 
-import itertools
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import token_count
-from gistmill.operators.articles import by_article, identified, unidentified, with_sentence_list
+from gistmill.jobs.ingest import SENTENCE_ARTICLES, scan_articles, shard_paths
+from gistmill.operators.articles import identified, unidentified, with_sentence_list
 from gistmill.operators.sentence_graph import LINK_THRESHOLD
 from gistmill.operators.summaries import SUMMARY_SIZE, summarize
 from gistmill.operators.textrank import TOLERANCE, score_sentences
 from gistmill.sources import files, schemas
-from gistmill.sources.scratch import cached
 from gistmill.sources.shard_output import ShardOutput
-from gistmill.sources.shards import choose_shards, read_json_shards
+from gistmill.sources.shards import with_line_ids
 from gistmill.validation import require_above, require_at_least
 
-SHARDS_PER_WAVE = 16
+WAVE_BYTES_PER_CORE = 2**26
 
 
 @dataclass(frozen=True)
@@ -42,33 +41,53 @@ def summaries_of(articles: DataFrame, settings: SummarySettings = SummarySetting
     return summarize(scored, settings.size)
 
 
+def _waves(sizes: Mapping[int, int], wave_bytes: int) -> Iterator[list[int]]:
+    """Runs of shards that together have at most ``wave_bytes``; a larger shard runs alone."""
+    wave, load = [], 0
+    for shard, size in sizes.items():
+        if wave and load + size > wave_bytes:
+            yield wave
+            wave, load = [], 0
+        wave.append(shard)
+        load += size
+    yield wave
+
+
 def complete_output(
     output: ShardOutput,
     input_dir: str,
     shards: Collection[int] | None = None,
     settings: SummarySettings = SummarySettings(),
-    shards_per_wave: int = SHARDS_PER_WAVE,
+    wave_bytes: int | None = None,
 ) -> list[int]:
     """Write those of the chosen shards that aren't finished, in rising order, and return them.
 
-    The shards of a wave run together and are finished together, so a stop costs at most one wave.
-    Articles without an id are set aside unchanged.
+    Small shards run together in waves of ``wave_bytes``, by default what one task per core takes.
+    So a stop costs one large shard or one such wave. Articles without an id are set aside
+    unchanged.
     """
-    require_at_least(1, shards_per_wave=shards_per_wave)
-    output.require_settings(asdict(settings))
     spark, finished = output.spark, output.finished()
-    pending = [shard for shard in choose_shards(spark, input_dir, shards) if shard not in finished]
+    if wave_bytes is None:
+        wave_bytes = WAVE_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    require_at_least(1, wave_bytes=wave_bytes)
+    output.require_settings(asdict(settings))
+    pending = {
+        shard: sum(files.size(spark, path) for path in paths)
+        for shard, paths in shard_paths(spark, input_dir, SENTENCE_ARTICLES, shards).items()
+        if shard not in finished
+    }
     if not pending:
         return []
 
     run = output.begin_run(asdict(settings))
-    for wave in itertools.batched(pending, shards_per_wave):
-        delivered = read_json_shards(spark, input_dir, schemas.SENTENCE_ARTICLE, wave)
-        with cached(by_article(delivered)) as articles:
-            output.write(unidentified(articles), run, set_aside=True)
-            output.write(summaries_of(articles.drop("fetched_at"), settings), run)
-        output.finish(wave, run)
-    return pending
+    for wave in _waves(pending, wave_bytes):
+        articles = scan_articles(spark, input_dir, SENTENCE_ARTICLES, wave)
+        output.write(unidentified(articles), run, set_aside=True)
+        numbered = with_line_ids(identified(articles).drop("fetched_at"))
+        output.write(summaries_of(numbered, settings), run)
+        for shard in wave:
+            output.finish(shard, run)
+    return list(pending)
 
 
 def summarize_shards(
@@ -78,7 +97,7 @@ def summarize_shards(
     shards: Collection[int] | None = None,
     settings: SummarySettings = SummarySettings(),
     resume: bool = False,
-    shards_per_wave: int = SHARDS_PER_WAVE,
+    wave_bytes: int | None = None,
 ) -> list[int]:
     """Summarize the chosen shards, all by default, and return those that this run wrote.
 
@@ -88,7 +107,7 @@ def summarize_shards(
     if not resume:
         files.require_absent(spark, output_dir)
     output = ShardOutput(spark, output_dir)
-    return complete_output(output, input_dir, shards, settings, shards_per_wave)
+    return complete_output(output, input_dir, shards, settings, wave_bytes)
 
 
 def read_summaries(spark: SparkSession, output_dir: str) -> DataFrame:

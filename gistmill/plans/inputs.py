@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gistmill.operators.articles import nonempty_articles, with_sentence_list
 from gistmill.operators.stopwords import StopList
 from gistmill.sources.scratch import scratch_folder
-from gistmill.sources.shards import write_json_shards, write_text_shards
+from gistmill.sources.shards import guard_mark, write_json_shards, write_text_shards
 from gistmill.sources.tables import read_table, scan_table
 
 N_DELIVERIES = 3
@@ -47,15 +47,20 @@ def export_json_shards(spark: SparkSession, data_dir: str, name: str) -> str:
     return folder
 
 
-def export_text_shards(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Lay a table of lines out as text shards in a new folder, and return its path."""
-    folder = scratch_folder(spark, name)
-    write_text_shards(scan_table(spark, data_dir, name), folder)
+def export_text_shards(
+    spark: SparkSession, data_dir: str, name: str, blanks_count: bool = False
+) -> str:
+    """Lay a table of lines out as text shards in a new folder, and return its path.
+
+    Unless ``blanks_count`` for the reader, empty lines keep a leading U+FEFF from getting lost.
+    """
+    folder, lines = scratch_folder(spark, name), scan_table(spark, data_dir, name)
+    write_text_shards(lines if blanks_count else lines.select("shard", guard_mark("line")), folder)
     return folder
 
 
 def export_stop_list(spark: SparkSession, data_dir: str) -> str:
     """Lay the stop list out as text in a new folder, and return its path."""
     folder = scratch_folder(spark, "stop_words")
-    scan_table(spark, data_dir, "stop_words").write.text(folder)
+    scan_table(spark, data_dir, "stop_words").select(guard_mark("word")).write.text(folder)
     return folder

@@ -16,7 +16,8 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as text shards and read them back line by line."""
-    return read_text_shards(spark, inputs.export_text_shards(spark, data_dir, "corpus_lines"))
+    folder = inputs.export_text_shards(spark, data_dir, "corpus_lines", blanks_count=True)
+    return read_text_shards(spark, folder)
 
 
 def split_words(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """JSON Lines output with one folder per shard, which a stopped job can complete later.
 
-Run ``r`` writes shard ``n`` to ``shard=n/run=r/`` and then marks the shard as finished by that run.
-What an interrupted run left behind has no marker, so readers pass over it and the next run's folder
-takes its place. Nothing is overwritten or deleted.
+Run ``r`` writes below ``_pending``, which readers pass over, and publishes shard ``n`` by renaming
+its complete folder to ``shard=n/``, with the files in ``run=r/``. So a shard is finished exactly if
+its folder exists, and any reader sees every row once. Nothing is overwritten or deleted.
 """
 
 import posixpath
-from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,10 @@ from gistmill.sources import files
 from gistmill.sources.shards import JSON_WRITE_OPTIONS
 
 
+def _data_folder(root: str, set_aside: bool) -> str:
+    return posixpath.join(root, "_set_aside", "rows") if set_aside else root
+
+
 @dataclass(frozen=True)
 class ShardOutput:
     """An output folder. Rows that a job can't use go to its ``_set_aside`` folder."""
@@ -23,46 +26,50 @@ class ShardOutput:
     spark: SparkSession
     folder: str
 
-    def _markers(self, kind: str) -> list[dict]:
-        folder = posixpath.join(self.folder, kind)
-        numbers = range(1, files.count_numbered(self.spark, folder) + 1)
-        return [files.read_marker(self.spark, posixpath.join(folder, str(n))) for n in numbers]
+    def _run_marker(self, run: int | str = "") -> str:
+        return posixpath.join(self.folder, "_runs", str(run))
 
-    def _add_marker(self, kind: str, content: dict) -> int:
-        folder = posixpath.join(self.folder, kind)
-        number = files.count_numbered(self.spark, folder) + 1
-        files.write_marker(self.spark, posixpath.join(folder, str(number)), content)
-        return number
+    def _pending(self, run: int) -> str:
+        return posixpath.join(self.folder, "_pending", str(run))
 
-    def finished(self) -> dict[int, int]:
-        """For each finished shard, the run that wrote it."""
-        return {n: wave["run"] for wave in self._markers("_finished") for n in wave["shards"]}
+    def finished(self) -> set[int]:
+        """The shards that are published."""
+        names = files.list_names(self.spark, self.folder)
+        return {int(name.removeprefix("shard=")) for name in names if name.startswith("shard=")}
 
     def require_settings(self, settings: dict) -> None:
         """Refuse to mix shards that were written with different settings."""
-        for earlier in self._markers("_runs"):
-            if earlier != settings:
+        if files.exists(self.spark, self._run_marker(1)):
+            if (earlier := files.read_marker(self.spark, self._run_marker(1))) != settings:
                 raise ValueError(f"{self.folder} was started with other settings: {earlier}")
 
     def begin_run(self, settings: dict) -> int:
         """Record a new run and return its number, from 1."""
-        return self._add_marker("_runs", settings)
+        run = files.count_numbered(self.spark, self._run_marker()) + 1
+        files.write_marker(self.spark, self._run_marker(run), settings)
+        return run
 
     def write(self, rows: DataFrame, run: int, set_aside: bool = False) -> None:
-        """Write rows that have a ``shard``. They count only after ``finish``."""
+        """Write rows that have a ``shard``. They show only after ``finish``."""
         writer = rows.withColumn("run", F.lit(run)).write.options(**JSON_WRITE_OPTIONS)
-        writer.mode("append").partitionBy("shard", "run").json(self._data_folder(set_aside))
-
-    def finish(self, shards: Collection[int], run: int) -> None:
-        """Mark shards as wholly written by ``run``."""
-        self._add_marker("_finished", {"run": run, "shards": sorted(shards)})
-
-    def _data_folder(self, set_aside: bool) -> str:
-        return posixpath.join(self.folder, "_set_aside", "rows") if set_aside else self.folder
+        writer = writer.mode("append").partitionBy("shard", "run")
+        writer.json(_data_folder(self._pending(run), set_aside))
+
+    def finish(self, shard: int, run: int) -> None:
+        """Publish a shard that ``run`` has wholly written, even an empty one.
+
+        Its set-aside rows go first. If a run stopped right after those, they are complete and stay.
+        """
+        for set_aside in (True, False):
+            draft, final = (
+                posixpath.join(_data_folder(root, set_aside), f"shard={shard}")
+                for root in (self._pending(run), self.folder)
+            )
+            if not (set_aside and files.exists(self.spark, final)):
+                files.make_folder(self.spark, draft)
+                files.publish(self.spark, draft, final)
 
     def read(self, schema: str, set_aside: bool = False) -> DataFrame:
-        """The rows of the finished shards, with their ``shard`` and ``run``."""
-        finished = [f"{shard}/{run}" for shard, run in self.finished().items()]
+        """The published rows, with their ``shard`` and ``run``."""
         reader = self.spark.read.schema(f"{schema}, shard int, run int").option("mode", "FAILFAST")
-        rows = reader.json([self._data_folder(set_aside)] if finished else [])
-        return rows.where(F.concat_ws("/", "shard", "run").isin(finished))
+        return reader.json([_data_folder(self.folder, set_aside)] if self.finished() else [])

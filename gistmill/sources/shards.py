@@ -11,7 +11,7 @@ import posixpath
 import re
 from collections.abc import Collection
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from gistmill.sources import files
@@ -24,6 +24,8 @@ JSON_WRITE_OPTIONS = {
 }
 # The last number in a name, leaving out extensions such as ".bz2". Python and Java read it alike.
 SHARD_NUMBER = r"((?<==)-[0-9]+|[0-9]+)[^0-9.]*(?:\.[A-Za-z][A-Za-z0-9]*)*$"
+# The 63 bits of a generated line id.
+_SHARD_BITS, _SPLIT_BITS, _ROW_BITS = 16, 21, 26
 
 
 def _folder_and_pattern(path: str) -> tuple[str, str]:
@@ -73,28 +75,46 @@ def _load(
 
 
 def with_line_ids(scan: DataFrame) -> DataFrame:
-    """Give rows without a ``line_id`` a negative one, from their place in the file scan.
+    """Give rows without a ``line_id`` a negative one, from their shard, split and place in it.
 
-    A task that is run again reads the same split in the same order, and so gives the same ids.
-    Two scans may be split differently, so store the rows before joining them with themselves.
+    So shards that are read in different runs get different ids, unless their numbers lie a multiple
+    of 65,536 apart. A task that is run again reads the same split in the same order, and gives the
+    same ids. Two scans may be split differently, so store the rows before joining them with
+    themselves. Filter first: Spark moves no filter past this step.
     """
+    split, row = F.shiftright("_place", 33), F.col("_place") % 2**33
+    shard = F.pmod(F.col("shard"), F.lit(2**_SHARD_BITS)).cast("long")
+    generated = F.when(
+        (split < 2**_SPLIT_BITS) & (row < 2**_ROW_BITS),
+        F.lit(-(2**63)) + F.shiftleft(F.shiftleft(shard, _SPLIT_BITS) + split, _ROW_BITS) + row,
+    ).otherwise(F.raise_error("too many splits or lines to number; give the records a line_id"))
     given = F.col("line_id") if "line_id" in scan.columns else F.lit(None)
-    return scan.withColumn("line_id", F.coalesce(given, F.monotonically_increasing_id() - 2**62))
+    placed = scan.withColumn("_place", F.monotonically_increasing_id())
+    return placed.withColumn("line_id", F.coalesce(given, generated)).drop("_place")
 
 
-def read_json_shards(
+def scan_json_shards(
     spark: SparkSession,
     folder: str,
     schema: str | None = None,
     shards: Collection[int] | None = None,
 ) -> DataFrame:
-    """Read JSON Lines records and their ``shard``. Without a schema, Spark infers one.
+    """Read JSON Lines records as they are, and their ``shard``. Without a schema, Spark infers one.
 
     A line that doesn't fit the schema stops the read; the ingest job is there for dirty input.
     """
     reader = spark.read.format("json").option("mode", "FAILFAST")
-    records = _load(spark, reader.schema(schema) if schema else reader, folder, shards)
-    return with_line_ids(records)
+    return _load(spark, reader.schema(schema) if schema else reader, folder, shards)
+
+
+def read_json_shards(
+    spark: SparkSession,
+    folder: str,
+    schema: str | None = None,
+    shards: Collection[int] | None = None,
+) -> DataFrame:
+    """``scan_json_shards``, with a ``line_id`` for every record."""
+    return with_line_ids(scan_json_shards(spark, folder, schema, shards))
 
 
 def read_text_shards(
@@ -110,6 +130,15 @@ def write_json_shards(records: DataFrame, folder: str) -> None:
     records.write.options(**JSON_WRITE_OPTIONS).partitionBy("shard").json(folder)
 
 
+def guard_mark(line: str) -> Column:
+    """A line to write, after an empty line if it starts with U+FEFF.
+
+    At the very start of a file, readers would drop that character as a byte order mark.
+    """
+    guard = F.when(F.col(line).startswith("\ufeff"), "\n").otherwise("")
+    return F.concat(guard, F.col(line)).alias(line)
+
+
 def write_text_shards(lines: DataFrame, folder: str) -> None:
     """Write ``(shard, line)`` rows as one text folder per shard. Fails if it exists."""
     lines.select("shard", "line").write.partitionBy("shard").text(folder)
