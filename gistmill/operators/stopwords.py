@@ -17,6 +17,8 @@ from gistmill.sources.scratch import materialize_with
 # A list within both limits is built into the query plan; any other is joined as a table.
 MAX_INLINE_WORDS = 5_000
 MAX_INLINE_LENGTH = 200
+# A word in this share of the articles tells none of them apart.
+MIN_SHARE = 0.25
 
 # A stop word in text stands between these. Java looks behind by whole code points only when the
 # pattern holds one beyond U+FFFF, hence the Deseret letter.
@@ -88,12 +90,17 @@ class StopList:
             return cls.from_words(spark, StopWordsRemover.loadDefaultStopWords("english"))
         return cls.from_lines(spark.read.text(path).toDF("word"))
 
-    def unlisted(self, rows: DataFrame, column: str) -> DataFrame:
-        """The rows whose ``column`` isn't a stop word in any case."""
+    def unlisted(self, rows: DataFrame, column: str, spread_by: str | None = None) -> DataFrame:
+        """The rows whose ``column`` isn't a stop word in any case.
+
+        If a word can fill many rows, ``spread_by`` names a column that varies among them.
+        """
         lowered = F.lower(column)
         if self.words is not None:
             return rows.where(lowered.isNull() | ~lowered.isin(*self.words))
-        return rows.join(self.table.toDF("_listed"), lowered == F.col("_listed"), "left_anti")
+        listed = Lookup.compute(self.table.toDF("_listed"), "_listed")
+        kept = listed.attach(rows.withColumn("_listed", lowered), "left_anti", spread_by)
+        return kept.drop("_listed")
 
     def among_tokens(
         self, articles: DataFrame, tokens: Column
@@ -133,13 +140,33 @@ def remove_stopwords(articles: DataFrame, stop_list: StopList) -> DataFrame:
     return prepared.withColumn("words", kept).select(*articles.columns)
 
 
+def _word_shares(articles: DataFrame) -> DataFrame:
+    """``(word, df, total, article_share)`` of every lower-cased word, stored."""
+    lowered = articles.select(F.transform("words", F.lower).alias("words"))
+    statistics, (n_articles,) = materialize_with(term_statistics(lowered), article_count())
+    share = F.try_divide("df", F.lit(n_articles)).alias("article_share")
+    words = statistics.where(F.col("term").isNotNull())
+    return words.select(F.col("term").alias("word"), "df", "total", share)
+
+
 def stopword_candidates(
-    articles: DataFrame, stop_list: StopList, min_share: float = 0.25
+    articles: DataFrame, stop_list: StopList, min_share: float = MIN_SHARE
 ) -> DataFrame:
     """Unlisted lower-cased words that occur in at least ``min_share`` of the articles."""
-    lowered = articles.select(F.transform("words", F.lower).alias("words"))
-    statistics, (n_articles,) = materialize_with(term_statistics(lowered), article_count())
-    common = statistics.where(F.col("term").isNotNull() & (F.col("df") >= min_share * n_articles))
-    share = F.try_divide("df", F.lit(n_articles))
-    words = common.select(F.col("term").alias("word"), "df", "total", share.alias("article_share"))
-    return stop_list.unlisted(words, "word")
+    common = _word_shares(articles).where(F.col("article_share") >= min_share)
+    return stop_list.unlisted(common, "word")
+
+
+def extended_list(articles: DataFrame, given: StopList, min_share: float = MIN_SHARE) -> DataFrame:
+    """The given words, and the ``stopword_candidates`` that a list file can carry.
+
+    Returns ``(word, source, df)``: whether it is ``given`` or from the ``corpus``, and the number
+    of articles that hold it.
+    """
+    word, shares = F.col("word"), _word_shares(articles)
+    common = shares.where(F.col("article_share") >= min_share)
+    fitting = clean_entries(common.where((word == strip_padding(word)) & ~word.rlike(r"[\r\n]")))
+    added = given.unlisted(fitting, "word").withColumn("source", F.lit("corpus"))
+    words = Lookup.compute(given.table.withColumn("source", F.lit("given")).union(added), "word")
+    used = words.attach(shares.select("word", "df"), "left_semi", spread_by=None)
+    return words.rows.join(used, "word", "left").fillna(0, ["df"])

@@ -8,12 +8,12 @@ stops half-way leaves the previous state in force. A store has one writer at a t
 import copy
 import posixpath
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,7 +41,6 @@ class Part(NamedTuple):
 
     name: str
     generation: int = 0
-    slot: str | None = None
 
 
 class Store:
@@ -58,7 +57,8 @@ class Store:
         state = files.read_marker(spark, self._commit_path(self._version)) if self._version else {}
         self.notes: dict[str, Any] = state.get("notes", {})
         self._parts = {
-            name: [Part(*part) for part in parts] for name, parts in state.get("parts", {}).items()
+            name: [Part(*part[:2]) for part in parts]
+            for name, parts in state.get("parts", {}).items()
         }
 
     def _path(self, table: Table, part_name: str) -> str:
@@ -69,9 +69,11 @@ class Store:
     def _commit_path(self, version: int) -> str:
         return posixpath.join(self._commits, str(version))
 
+    def _reader(self, table: Table) -> DataFrameReader:
+        return self.spark.read.format(table.format).schema(f"{table.schema}, part string")
+
     def _scan(self, table: Table, parts: list[Part]) -> DataFrame:
-        reader = self.spark.read.format(table.format).schema(f"{table.schema}, part string")
-        rows = reader.load(sorted({self._path(table, part.name) for part in parts}))
+        rows = self._reader(table).load(sorted({self._path(table, part.name) for part in parts}))
         if table.partition_by:
             rows = rows.where(F.col("part").isin([part.name for part in parts]))
         return rows.select(StructType.fromDDL(table.schema).names)
@@ -85,6 +87,14 @@ class Store:
         rows = self.read_unmerged(table)
         return table.merge(rows) if table.merge else rows
 
+    def read_partitions(self, table: Table, wanted: Iterable[tuple[Any, str]]) -> DataFrame:
+        """The rows in some ``(partition value, part name)`` folders, without listing any other."""
+        (column,), root = table.partition_by, posixpath.join(self.folder, table.name)
+        paths = [f"{root}/{column}={value}/part={part}" for value, part in wanted]
+        paths = [path for path in paths if files.exists(self.spark, path)]
+        rows = self._reader(table).load(paths, **({"basePath": root} if paths else {}))
+        return rows.select(StructType.fromDDL(table.schema).names)
+
     def live_parts(self, table: Table) -> list[str]:
         """The parts that count. A retention job may drop the others once no reader uses them."""
         return [part.name for part in self._parts.get(table.name, [])]
@@ -93,7 +103,8 @@ class Store:
 class Update(Store):
     """A store that is being changed; see ``updating``."""
 
-    def _write(self, table: Table, rows: DataFrame) -> str:
+    def write_part(self, table: Table, rows: DataFrame) -> str:
+        """Write a part and return its name. It counts only where a commit records that name."""
         name = f"v{self._version + 1}-{uuid.uuid4().hex[:8]}"
         rows = rows.select(StructType.fromDDL(table.schema).names)
         if table.partition_by:
@@ -113,12 +124,11 @@ class Update(Store):
             stored = self._scan(table, folded)
             rows = table.merge(stored.unionByName(rows.select(stored.columns)))
         kept = [part for part in parts if part.generation >= generation]
-        self._parts[table.name] = [*kept, Part(self._write(table, rows), generation)]
+        self._parts[table.name] = [*kept, Part(self.write_part(table, rows), generation)]
 
-    def replace(self, table: Table, rows: DataFrame, slot: str | None = None) -> None:
-        """Let ``rows`` take the place of those written for the same ``slot``."""
-        kept = [part for part in self._parts.get(table.name, []) if part.slot != slot]
-        self._parts[table.name] = [*kept, Part(self._write(table, rows), slot=slot)]
+    def replace(self, table: Table, rows: DataFrame) -> None:
+        """Let ``rows`` take the place of a table's content."""
+        self._parts[table.name] = [Part(self.write_part(table, rows))]
 
     def state(self) -> dict[str, Any]:
         """What a commit would record."""

@@ -1,8 +1,7 @@
-"""Running counts, kept in Spark's state store.
+"""Running counts over a stream.
 
-No watermark is set: a row counts however late it comes, and no count expires. Each batch writes
-only the counts that it changed. Counts never fall, so a key's greatest stored count is its current
-one. The state grows with the vocabulary; for a large one, configure Spark's RocksDB state store.
+Each batch is counted by itself and added to a stored table, in the commit that records the batch's
+number. So the executors hold no state, a row counts however late it comes, and no count expires.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,25 +16,21 @@ from gistmill.sources.store import Store, Table
 from gistmill.streaming.sink import into_store
 
 
-def _rising_counts(name: str, schema: str, key: str) -> Table:
-    def greatest(rows: DataFrame) -> DataFrame:
-        counts = [F.max(column).alias(column) for column in rows.columns if column != key]
+def _summed_counts(name: str, schema: str, key: str) -> Table:
+    def add_up(rows: DataFrame) -> DataFrame:
+        counts = [F.sum(column).alias(column) for column in rows.columns if column != key]
         return rows.groupBy(key).agg(*counts)
 
-    return Table(name, schema, merge=greatest)
+    return Table(name, schema, merge=add_up)
 
 
-WORDS = _rising_counts("words", "word string, n bigint", "word")
-TERMS = _rising_counts("terms", "term string, total bigint, df bigint", "term")
-
-
-def _keep_current(counts: DataFrame, table: Table, folder: str) -> DataStreamWriter:
-    return into_store(counts, folder, lambda changed, store: store.add(table, changed), "update")
+WORDS = _summed_counts("word_totals", "word string, n bigint", "word")
+TERMS = _summed_counts("term_totals", "term string, total bigint, df bigint", "term")
 
 
 def track_words(lines: DataFrame, folder: str) -> DataStreamWriter:
     """Keep word counts over a stream of ``line``s."""
-    return _keep_current(count_words(lines), WORDS, folder)
+    return into_store(lines, folder, lambda batch, store: store.add(WORDS, count_words(batch)))
 
 
 def read_words(spark: SparkSession, folder: str) -> DataFrame:
@@ -45,7 +40,8 @@ def read_words(spark: SparkSession, folder: str) -> DataFrame:
 
 def track_vocabulary(articles: DataFrame, folder: str) -> DataStreamWriter:
     """Keep the counts of all terms, and of the articles, over a stream of text articles."""
-    return _keep_current(term_statistics(nonempty_articles(articles)), TERMS, folder)
+    words = nonempty_articles(articles).select("words")
+    return into_store(words, folder, lambda batch, store: store.add(TERMS, term_statistics(batch)))
 
 
 def read_vocabulary(spark: SparkSession, folder: str, min_df: int = MIN_DF) -> Lookup:

@@ -2,9 +2,12 @@
 
 A row counts for its day however late it comes, so no watermark could ever let go of the mentions
 that were counted. They grow with the corpus, and are therefore kept in a table divided by day
-rather than in the executors' state store. A batch reads only the days that it spans.
+rather than in the executors' state store. A batch looks its own days up in a narrow index, and
+reads only the mentions that were stored together with an id that it repeats.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -24,20 +27,31 @@ def _add_up(counts: DataFrame) -> DataFrame:
     return counts.groupBy("day", "term").agg(F.sum("n_ids").alias("n_ids"))
 
 
-MENTIONS = Table("mentions", "day date, id string, term string", partition_by=("day",))
 COUNTS = Table("counts", "day date, term string, n_ids bigint", merge=_add_up)
+MENTIONS = Table("mentions", "day date, id string, term string", partition_by=("day",))
+# The parts of MENTIONS that hold each id's terms of a day. No commit lists those parts otherwise.
+INDEX = Table(
+    "index", "day date, id string, stored_in string", merge=lambda rows: rows, partition_by=("day",)
+)
 
 
-def _new_mentions(batch: DataFrame, stop_list: StopList, store: Store) -> DataFrame:
-    """The batch's distinct ``(day, id, term)`` rows that weren't counted before."""
+def _counted_before(batch: DataFrame, store: Store) -> DataFrame:
+    """The stored mentions of the batch's ids on their days. Only names of folders are collected."""
     fetches = Lookup.compute(batch.select("day", "id").distinct(), "day", "id")
-    first_day, last_day = fetches.rows.agg(F.min("day"), F.max("day")).first()
-    stored = store.read(MENTIONS).where(F.col("day").between(first_day, last_day))
-    counted = fetches.attach(stored, "left_semi", spread_by="term")
+    days = [day for (day,) in fetches.rows.select(F.col("day").cast("string")).distinct().collect()]
+    index = store.read_partitions(INDEX, itertools.product(days, store.live_parts(INDEX)))
+    repeats = fetches.attach(index, "left_semi", spread_by="stored_in")
+    folders = repeats.select(F.col("day").cast("string"), "stored_in").distinct().collect()
+    return fetches.attach(store.read_partitions(MENTIONS, folders), "left_semi", spread_by="term")
+
 
-    terms = F.explode(F.array_distinct(F.transform(compact("words"), F.lower)))
-    mentions = stop_list.unlisted(batch.select("day", "id", terms.alias("term")), "term").distinct()
-    return mentions.join(counted.hint("merge"), mentions.columns, "left_anti")
+def _new_mentions(batch: DataFrame, stop_list: StopList, store: Store) -> DataFrame:
+    """The batch's distinct ``(day, id, term)`` rows that weren't counted before."""
+    terms = F.explode(F.array_distinct(F.transform(compact("words"), F.lower))).alias("term")
+    mentions = stop_list.unlisted(batch.select("day", "id", terms), "term", "id").distinct()
+    if not store.live_parts(INDEX):
+        return mentions
+    return mentions.join(_counted_before(batch, store).hint("merge"), mentions.columns, "left_anti")
 
 
 def track_daily_terms(articles: DataFrame, stop_list: StopList, folder: str) -> DataStreamWriter:
@@ -47,7 +61,9 @@ def track_daily_terms(articles: DataFrame, stop_list: StopList, folder: str) ->
         with cached(_new_mentions(batch, stop_list, store)) as new:
             store.add(COUNTS, new.groupBy("day", "term").agg(F.count("*").alias("n_ids")))
             # Rebalancing merges the files of quiet days and splits those of a busy one.
-            store.add(MENTIONS, new.hint("rebalance", "day"))
+            part = store.write_part(MENTIONS, new.hint("rebalance", "day"))
+            entries = new.select("day", "id").distinct().withColumn("stored_in", F.lit(part))
+            store.add(INDEX, entries.hint("rebalance", "day"))
 
     dated = identified(nonempty_articles(articles)).where(F.col("fetched_at").isNotNull())
     day = utc_day("fetched_at").alias("day")

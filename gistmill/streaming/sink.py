@@ -10,10 +10,7 @@ from gistmill.sources.store import Update, updating
 
 
 def into_store(
-    stream: DataFrame,
-    folder: str,
-    apply: Callable[[DataFrame, Update], None],
-    output_mode: str = "append",
+    stream: DataFrame, folder: str, apply: Callable[[DataFrame, Update], None]
 ) -> DataStreamWriter:
     """A writer that calls ``apply(batch, store)`` for each batch; add a trigger and start it.
 
@@ -27,9 +24,6 @@ def into_store(
             if batch_id > store.notes.get("last_batch", -1):
                 apply(batch, store)
                 store.notes["last_batch"] = batch_id
-            else:
-                # Spark saves the state of an aggregation only while its output is being read.
-                batch.write.format("noop").mode("append").save()
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_once)
+    writer = stream.writeStream.foreachBatch(commit_once)
     return writer.option("checkpointLocation", posixpath.join(folder, "_checkpoint"))

@@ -52,6 +52,7 @@ def test_running_counts_survive_a_crash(spark, tmp_path, crash):
     inbox.deliver(("a c",))
     catch_up(counts.track_words(inbox.stream, out))
     assert_rows(counts.read_words(spark, out), [("a", 3), ("b", 1), ("c", 1)])
+    assert not (tmp_path / "out" / "_checkpoint" / "state").exists()
 
 
 def test_appended_rows_survive_a_crash(spark, tmp_path, crash):
@@ -79,3 +80,20 @@ def test_late_rows_correct_an_earlier_day(spark, tmp_path):
     inbox.deliver((3, old, "a", None, "x", ["fox"]), (4, old, "b", None, "x", ["HEN", "the"]))
     catch_up(writer)
     assert_rows(read_daily_terms(spark, out, k=1), [(date(2020, 1, 1), 1, "hen", 2), today])
+
+
+def test_a_late_row_reads_only_what_was_stored_with_its_id(spark, tmp_path):
+    inbox, out = Inbox(spark, tmp_path / "in", schemas.TEXT_ARTICLE), tmp_path / "out"
+    writer = track_daily_terms(inbox.stream, StopList.from_words(spark, []), str(out))
+    days = [datetime(2024, 1, n, tzinfo=UTC) for n in (1, 2, 3)]
+    inbox.deliver(*((n, day, "a", None, "x", ["fox"]) for n, day in enumerate(days)))
+    catch_up(writer)
+
+    # Deliberately corrupted for the test: reading any of these files would now fail.
+    for folder in ("mentions/day=2024-01-02", "mentions/day=2024-01-03", "index/day=2024-01-02"):
+        (file,) = (out / folder).rglob("*.parquet")
+        file.write_text("unreadable")
+    inbox.deliver((5, days[0], "a", None, "x", ["fox"]), (6, days[2], "b", None, "x", ["fox"]))
+    catch_up(writer)
+    expected = [(day.date(), 1, "fox", n) for day, n in zip(days, (1, 1, 2))]
+    assert_rows(read_daily_terms(spark, str(out)), expected)
