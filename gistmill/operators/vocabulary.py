@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import compact, tally
 from gistmill.operators.joins import Lookup, total_bytes
-from gistmill.operators.ranking import first_per_group, number_rows
+from gistmill.operators.ranking import number_rows
 from gistmill.sources.scratch import materialize_with
 from gistmill.validation import require_at_least
 
@@ -57,8 +57,9 @@ def _by_frequency() -> list[Column]:
 def _most_frequent(terms: DataFrame, max_terms: int, by: Sequence[str]) -> DataFrame:
     """The ``max_terms`` most frequent terms of each corpus.
 
-    A histogram of the totals gives the lowest total that makes the cut, so that only the terms from
-    there up are sorted. N tokens have fewer than sqrt(2N) different totals.
+    A histogram of the totals gives the lowest total that makes the cut; N tokens have fewer than
+    sqrt(2N) different totals. Terms above it stay unsorted. Those right at it, of which there may
+    be any number, are numbered in parallel and fill the room that is left.
     """
     terms = terms.withColumn("_corpus", F.struct(F.lit(0), *by))
     histogram = terms.groupBy("_corpus", "total").count()
@@ -67,12 +68,15 @@ def _most_frequent(terms: DataFrame, max_terms: int, by: Sequence[str]) -> DataF
         histogram.withColumn("n_above", F.sum("count").over(falling) - F.col("count"))
         .where(F.col("n_above") < max_terms)
         .groupBy("_corpus")
-        .agg(F.min("total").alias("_floor"))
+        .agg(F.min("total").alias("_floor"), (max_terms - F.max("n_above")).alias("_room"))
     )
-    contenders = Lookup.compute(floors, "_corpus").attach(terms, spread_by="term")
-    contenders = contenders.where(F.col("total") >= F.col("_floor"))
-    kept = first_per_group(contenders, ["_corpus"], _by_frequency(), max_terms)
-    return kept.drop("_corpus", "_floor", "rank")
+    terms = Lookup.compute(floors, "_corpus").attach(terms, spread_by="term")
+    tied = number_rows(terms.where("total = _floor"), ["_corpus", "term"], "_number")
+    firsts = tied.groupBy("_corpus").agg(F.min("_number").alias("_first"))
+    tied = Lookup.compute(firsts, "_corpus").attach(tied, spread_by="term")
+    admitted = tied.where("_number - _first < _room")
+    kept = terms.where("total > _floor").union(admitted.select(terms.columns))
+    return kept.drop("_corpus", "_floor", "_room")
 
 
 def vocabulary_from_statistics(
