@@ -7,21 +7,33 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from gistmill.jobs import ingest, keywords, summarize, topics, word_count
+from gistmill.jobs import (
+    analyze,
+    ingest,
+    keywords,
+    stop_list,
+    stories,
+    summarize,
+    topics,
+    word_count,
+)
 from gistmill.jobs.summarize import SummarySettings
 from gistmill.operators.lda import TopicSettings, save_model, topic_terms
+from gistmill.operators.stopwords import MIN_SHARE
+from gistmill.operators.stories import MIN_SHARED
 from gistmill.operators.tfidf import N_KEYWORDS
 from gistmill.operators.topics import fit_report
 from gistmill.operators.vocabulary import MIN_DF
 from gistmill.session import build_session
 from gistmill.sources import files
+from gistmill.sources.shards import with_line_ids
 
 
 def _summarize(spark: SparkSession, args: Namespace) -> None:
     """Keep each sentence article's most central sentences."""
     settings = SummarySettings(args.size, args.threshold, args.tolerance)
     written = summarize.summarize_shards(
-        spark, args.input, args.output, args.shards, settings, args.resume, args.shards_per_wave
+        spark, args.input, args.output, args.shards, settings, args.resume, args.wave_bytes
     )
     print(f"shards written: {written}")
 
@@ -86,6 +98,27 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     ingest.ingest_shards(spark, args.input, args.output, args.shards)
 
 
+def _analyze(spark: SparkSession, args: Namespace) -> None:
+    """Ingest raw JSON lines, and give each good one its keywords and phrases, or its summary."""
+    analyze.ingest_and_analyze(spark, args.input, args.output, args.stop_list, args.shards)
+
+
+def _stop_list(spark: SparkSession, args: Namespace) -> None:
+    """Write a stop list that adds the most widespread words of the text articles to a given one."""
+    articles = keywords.read_text_articles(spark, args.input, args.shards)
+    written = stop_list.extend_stop_list(articles, args.stop_list, args.output, args.min_share)
+    print(f"words added: {written.where(written.source == 'corpus').count()}")
+
+
+def _stories(spark: SparkSession, args: Namespace) -> None:
+    """Group the text articles into stories; write members/ and, with summaries, stories/."""
+    texts = ingest.scan_articles(spark, args.input, ingest.TEXT_ARTICLES, args.shards)
+    sentences = ingest.scan_articles(spark, args.sentences or args.input, ingest.SENTENCE_ARTICLES)
+    stories.summarize_stories(
+        with_line_ids(texts), with_line_ids(sentences), args.output, args.min_shared
+    )
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="gistmill", description=__doc__)
@@ -113,7 +146,7 @@ def build_parser() -> argparse.ArgumentParser:
     option("--threshold", type=float, default=SummarySettings.threshold, help="weight of a link")
     option("--tolerance", type=float, default=SummarySettings.tolerance, help="last score change")
     option("--resume", action="store_true", help="complete the output of a stopped run")
-    option("--shards-per-wave", type=int, default=summarize.SHARDS_PER_WAVE, help="run together")
+    option("--wave-bytes", type=int, help="size up to which small shards run together")
 
     option = command("keywords", _keywords)
     option("--method", choices=keywords.METHODS, default="tfidf", help="how to choose keywords")
@@ -138,6 +171,17 @@ def build_parser() -> argparse.ArgumentParser:
     option = command("assign-topics", _assign_topics)
     option("--model", required=True, help="the model/ folder written by the topics command")
 
+    option = command("analyze", _analyze)
+    option("--stop-list", help=stop_list_help)
+
+    option = command("stop-list", _stop_list)
+    option("--stop-list", help=stop_list_help)
+    option("--min-share", type=float, default=MIN_SHARE, help="share of articles with a stop word")
+
+    option = command("stories", _stories)
+    option("--sentences", help="shards in the sentence shape, unless the input was ingested")
+    option("--min-shared", type=int, default=MIN_SHARED, help="keywords that link two articles")
+
     command("word-count", _word_count)
     command("merge-word-counts", _merge_word_counts)
     command("ingest", _ingest)

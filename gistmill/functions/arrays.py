@@ -1,5 +1,7 @@
 """Expressions over the token lists of one article."""
 
+import itertools
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -72,12 +74,16 @@ def ordered_pairs(items: Column) -> Column:
     return F.flatten(F.transform(items, with_later))
 
 
-def subsets(items: Column, min_size: int, max_size: int | None = None) -> Column:
-    """The sublists of a short list that have ``min_size`` to ``max_size`` elements."""
+def subsets(items: Column, min_size: int) -> Column:
+    """The sublists of a short list that have at least ``min_size`` elements."""
+    masks = F.sequence(F.lit(0), F.pow(2, F.size(items)).cast("int") - 1)
+    masks = F.filter(masks, lambda mask: F.bit_count(mask) >= min_size)
+    return F.transform(masks, lambda mask: F.filter(items, lambda _, i: F.getbit(mask, i) == 1))
 
-    def has_size(mask: Column) -> Column:
-        size = F.bit_count(mask)
-        return size >= min_size if max_size is None else size.between(min_size, max_size)
 
-    masks = F.filter(F.sequence(F.lit(0), F.pow(2, F.size(items)).cast("int") - 1), has_size)
-    return F.transform(masks, lambda mask: F.filter(items, lambda _, i: F.getbit(mask, i) == 1))
+def subsets_of_size(items: Column, size: int, max_items: int) -> Column:
+    """The sublists with ``size`` elements, 1 or more, of a list that has at most ``max_items``."""
+    choices = json.dumps(list(itertools.combinations(range(max_items), size)))
+    choices = F.from_json(F.lit(choices), "array<array<int>>")
+    possible = F.filter(choices, lambda choice: choice[size - 1] < F.size(items))
+    return F.transform(possible, lambda choice: F.transform(choice, lambda place: items[place]))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.jobs import analyze, stories
 from gistmill.jobs import keywords as job
 from gistmill.operators import digest, evaluation
 from gistmill.operators.rake import key_phrases
@@ -38,3 +39,20 @@ def article_digest(spark: SparkSession, data_dir: str) -> DataFrame:
         scan_table(spark, data_dir, "sentence_articles"),
         inputs.stop_list(spark, data_dir),
     )
+
+
+def ingest_and_analyze(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the raw lines as shard files, and give each accepted one keywords or a summary."""
+    input_dir = inputs.export_text_shards(spark, data_dir, "article_lines")
+    output_dir = scratch_folder(spark, "analysis")
+    stop_list_path = inputs.export_stop_list(spark, data_dir)
+    analyze.ingest_and_analyze(spark, input_dir, output_dir, stop_list_path)
+    return analyze.read_results(spark, output_dir).drop("line_id")
+
+
+def summarize_stories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group the ids that share five keywords into stories, each with keywords and a summary."""
+    output_dir = scratch_folder(spark, "stories")
+    texts = read_table(spark, data_dir, "keyword_articles")
+    stories.summarize_stories(texts, scan_table(spark, data_dir, "sentence_articles"), output_dir)
+    return stories.read_stories(spark, output_dir)

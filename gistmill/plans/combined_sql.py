@@ -39,3 +39,39 @@ FROM {latest("keyword_articles")} k LEFT JOIN {latest("summaries")} USING (id)""
     PHRASE_RANKING,
     SUMMARIES,
 )
+
+STORY_SUMMARIES = statement(
+    """
+SELECT story_id, (SELECT count(*) FROM members WHERE story_id = s.story_id) AS n_ids,
+       story_terms AS keywords,
+       (SELECT coalesce(list(sentence ORDER BY n_hits DESC, id, place)[:10], []) FROM told
+        WHERE story_id = s.story_id) AS sentence_list
+FROM stories s""",
+    WEIGHTING,
+    SUMMARIES,
+    f"""
+tags AS (SELECT id, term FROM {latest("keyword_articles")} JOIN keywords USING (line_id)),
+ties AS (
+    SELECT a.id, b.id AS other FROM tags a JOIN tags b ON a.term = b.term AND a.id <> b.id
+    GROUP BY ALL HAVING count(*) >= 5
+),
+reached AS (
+    SELECT id, id AS other FROM ties
+    UNION SELECT r.id, t.other FROM reached r JOIN ties t ON r.other = t.id
+),
+members AS (SELECT id, min(other) AS story_id FROM reached GROUP BY id),
+stories AS (
+    SELECT story_id, list(term ORDER BY n DESC, term)[:10] AS story_terms
+    FROM (SELECT story_id, term, count(*) AS n FROM members JOIN tags USING (id) GROUP BY ALL)
+    GROUP BY story_id
+),
+told AS (
+    SELECT story_id, id, place, sentence, len(list_intersect(sentence, story_terms)) AS n_hits
+    FROM (
+        SELECT id, unnest(sentence_list) AS sentence, unnest(range(len(sentence_list))) AS place
+        FROM {latest("summaries")}
+    ) JOIN members USING (id) JOIN stories USING (story_id)
+    WHERE len(sentence) > 0
+    QUALIFY row_number() OVER (PARTITION BY story_id, sentence ORDER BY id, place) = 1
+)""",
+)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gistmill.jobs import ingest
+from gistmill.jobs import ingest, stop_list
 from gistmill.operators import articles, parsing, profiling, stopwords
 from gistmill.plans import inputs
 from gistmill.sources import schemas
@@ -107,3 +107,9 @@ def stopword_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return stopwords.stopword_candidates(
         inputs.text_articles(spark, data_dir), inputs.stop_list(spark, data_dir)
     )
+
+
+def extend_stop_list(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the stop list plus the corpus's most widespread words, and read that list back."""
+    given, written = inputs.export_stop_list(spark, data_dir), scratch_folder(spark, "stop_list")
+    return stop_list.extend_stop_list(inputs.text_articles(spark, data_dir), given, written)

@@ -98,3 +98,19 @@ SELECT word, df, total, df / m AS article_share FROM (
     TEXT_ARTICLES,
     STOP_LIST,
 )
+
+EXTENDED_STOP_LIST = statement(
+    r"""
+SELECT word, 'given' AS source, coalesce(df, 0) AS df FROM stop_list LEFT JOIN usage USING (word)
+UNION ALL
+SELECT word, 'corpus', df FROM usage
+WHERE 4 * df >= (SELECT count(*) FROM text_articles) AND word NOT IN (FROM stop_list)
+  AND NOT regexp_matches(word, '^$|^[#\x00-\x20]|[\x00-\x20]$|[\r\n]')""",
+    TEXT_ARTICLES,
+    STOP_LIST,
+    """
+usage AS (
+    SELECT word, count(DISTINCT line_id) AS df
+    FROM (SELECT line_id, lower(unnest(words)) AS word FROM text_articles) GROUP BY word
+)""",
+)

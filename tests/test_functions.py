@@ -5,7 +5,13 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import functions as F
 
-from gistmill.functions.arrays import compact_sentences, ordered_pairs, subsets, tally
+from gistmill.functions.arrays import (
+    compact_sentences,
+    ordered_pairs,
+    subsets,
+    subsets_of_size,
+    tally,
+)
 from gistmill.functions.dates import utc_day
 from gistmill.functions.sparse import sparse_dot
 from gistmill.functions.text import first_line, split_sentences, strip_padding, tokenize
@@ -32,8 +38,10 @@ def test_pairs_and_subsets(spark):
     lists = [[], [1], [4, 3, 2, 1]]
     pairs = [list(itertools.combinations(items, 2)) for items in lists]
     assert apply(spark, ordered_pairs, "array<int>", lists) == pairs
-    found = apply(spark, lambda items: subsets(items, 2, 2), "array<int>", lists)
+    found = apply(spark, lambda items: subsets_of_size(items, 2, 5), "array<int>", lists)
     assert [sorted(map(tuple, each)) for each in found] == [sorted(each) for each in pairs]
+    found = apply(spark, lambda items: subsets(items, 3), "array<int>", lists)
+    assert [sorted(map(len, each)) for each in found] == [[], [], [3, 3, 3, 3, 4]]
 
 
 def test_tokens_are_runs_of_letters_and_numbers(spark):

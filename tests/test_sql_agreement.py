@@ -34,6 +34,7 @@ STATEMENTS = {
     corpus.read_stopwords: corpus_sql.READ_STOPWORDS,
     corpus.remove_stopwords: corpus_sql.REMOVE_STOPWORDS,
     corpus.stopword_candidates: corpus_sql.STOPWORD_CANDIDATES,
+    corpus.extend_stop_list: corpus_sql.EXTENDED_STOP_LIST,
     word_counts.read_lines: word_counts_sql.READ_LINES,
     word_counts.split_words: word_counts_sql.SPLIT_WORDS,
     word_counts.shard_word_counts: word_counts_sql.SHARD_WORD_COUNTS,
@@ -85,6 +86,7 @@ STATEMENTS = {
     combined.extract_keywords: combined_sql.EXTRACT_KEYWORDS,
     combined.keyword_title_hits: combined_sql.KEYWORD_TITLE_HITS,
     combined.article_digest: combined_sql.ARTICLE_DIGEST,
+    combined.summarize_stories: combined_sql.STORY_SUMMARIES,
     streams.stream_word_count: word_counts_sql.WORD_TOTALS,
     streams.stream_vocabulary: streams_sql.UNCUT_VOCABULARY,
     streams.stream_daily_terms: streams_sql.DAILY_TERMS,
@@ -104,6 +106,7 @@ WHOLE_JOBS = [
     graphs.textrank_keywords,
     summaries.textrank_scores,
     summaries.summarize_articles,
+    combined.summarize_stories,
 ]
 
 # These return rows even without input, or read back files of which none may have been written.
@@ -117,6 +120,7 @@ AT_RISK_WHEN_EMPTY = [
     phrases.rake_keywords,
     graphs.edge_threshold_sweep,
     summaries.summarize_articles,
+    combined.summarize_stories,
     streams.stream_vocabulary,
 ]
 
