@@ -31,8 +31,8 @@ def rotate_perspectives(
     ``speaker``. In ``text``, which is ChatML, the ``perspective`` is ``assistant`` and every other
     speaker ``user name=...``. The speaker ``system`` keeps that role and gets no perspective. The
     assistant's words and their closing marks are to be learned: ``loss_spans`` gives them in code
-    points with exclusive ends, and ``loss_mask`` for each of the ``input_ids``. Marks that a speaker
-    spells out are ordinary tokens there, so they can't forge a turn.
+    points with exclusive ends, and ``loss_mask`` for each of the ``input_ids``. Marks that a
+    speaker spells out are ordinary tokens there, so they can't forge a turn.
 
     A dialogue is cut into ``window``s of ``max_turns`` turn numbers, which different tasks render,
     so even a huge one is never gathered and loses no turn. If repeated numbers overfill a window,

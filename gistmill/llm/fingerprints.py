@@ -28,8 +28,9 @@ def _limit(scale: int) -> int:
 def sketch(text: str = "text", scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The ``(digest, hashes)`` of a text column, keeping one in ``scale`` distinct shingles.
 
-    Shingles are runs of lower-cased words; a shorter text, even a null or empty one, is one shingle.
-    ``hashes`` rise, and may be none for a short text. ``digest`` is a hash of the whole text.
+    Shingles are runs of lower-cased words; a shorter text, even a null or empty one, is one
+    shingle. ``hashes`` rise, and may be none for a short text. ``digest`` is a hash of the whole
+    text.
     """
     require_at_least(1, shingle_words=shingle_words)
     keep = partial(scaled_sketch, width=shingle_words, limit=_limit(scale))

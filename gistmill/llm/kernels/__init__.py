@@ -1,4 +1,4 @@
-"""The NumPy routines that run inside tasks. They travel with the tasks and know nothing of Spark."""
+"""The NumPy routines that run inside tasks, and travel with them to the executors."""
 
 from gistmill.functions.shipping import ship_with_tasks
 

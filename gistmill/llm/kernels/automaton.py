@@ -6,9 +6,9 @@ from collections.abc import Hashable, Iterable, Iterator, Sequence
 class SuffixAutomaton:
     """Accepts every run of consecutive words that occurs in any template.
 
-    A state stands for the runs that end at the same places. ``longest`` is the length of its longest
-    run, ``link`` leads to the state of the longest suffix that ends at more places, and ``ends``
-    lists the places as ``(template, index after the last word)``.
+    A state stands for the runs that end at the same places. ``longest`` is the length of its
+    longest run, ``link`` leads to the state of the longest suffix that ends at more places, and
+    ``ends`` lists the places as ``(template, index after the last word)``.
     """
 
     def __init__(self, templates: Sequence[Sequence[Hashable]]) -> None:

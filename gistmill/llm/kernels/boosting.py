@@ -83,7 +83,7 @@ def fit_forest(
     l2: float,
     min_leaf: int,
 ) -> Forest:
-    """Minimize the logistic loss by Newton steps, growing each tree level by level on histograms."""
+    """Minimize the logistic loss by Newton steps, growing trees level by level on histograms."""
     n_samples, n_features = samples.shape
     edges = np.array([_bin_edges(values, n_bins) for values in samples.T])
     binned = np.array([np.searchsorted(*pair) for pair in zip(edges, samples.T)], np.int16)

@@ -5,25 +5,7 @@ from collections.abc import Sequence
 import numpy as np
 import xxhash
 
-# The increment and the two multipliers of the SplitMix64 generator.
-STEP = np.uint64(0x9E3779B97F4A7C15)
-_MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
-
-
-def mix(values: np.ndarray) -> np.ndarray:
-    """Scramble unsigned 64-bit integers, one to one."""
-    mixed = values + STEP
-    mixed ^= mixed >> 30
-    mixed *= _MULTIPLIERS[0]
-    mixed ^= mixed >> 27
-    mixed *= _MULTIPLIERS[1]
-    mixed ^= mixed >> 31
-    return mixed
-
-
-def derive(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-    """An independent hash for each pair of a hash and a natural number."""
-    return mix(hashes + numbers.astype(np.uint64) * STEP)
+from gistmill.functions.hashing import STEP, mix
 
 
 def split_words(text: str) -> list[bytes]:

@@ -69,7 +69,8 @@ class LicenseMatcher:
             for end, (state, matched) in enumerate(statistics, run.start() + 1):
                 if matched < self.shortest:
                     continue
-                for (template, at), n in self.automaton.places(state, matched, self.shortest).items():
+                places = self.automaton.places(state, matched, self.shortest)
+                for (template, at), n in places.items():
                     lengths[template, end - n, at - n] = n
         return [
             Chain(n, template, start, start + n, at, at + n)

@@ -1,13 +1,12 @@
-"""What one task does towards near-duplicate classes: verify candidates and contract links."""
-
-from collections.abc import Iterator
+"""What one task does towards near-duplicate classes: sign texts and verify candidates."""
 
 import numpy as np
 import pyarrow as pa
 
+from gistmill.functions.hashing import derive
 from gistmill.llm.kernels.batches import repeats, texts_of
 from gistmill.llm.kernels.darts import band_keys
-from gistmill.llm.kernels.hashing import derive, hash_shingles
+from gistmill.llm.kernels.hashing import hash_shingles
 
 _SLACK = 1e-9
 _BITMAP_BITS_PER_SHINGLE = 4
@@ -67,30 +66,3 @@ def link_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
                 classes[classes == high] = low
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"node": ends[:, 0], "root": ends[:, 1]})
-
-
-def _stars(ends: np.ndarray) -> pa.RecordBatch:
-    """Replace edges, given as two rows of ends, by edges to their component's smallest node."""
-    nodes, numbered = np.unique(ends, return_inverse=True)
-    parent = np.arange(len(nodes))
-    roots = numbered.reshape(2, -1)
-    while (roots[0] != roots[1]).any():
-        np.minimum.at(parent, roots.max(axis=0), roots.min(axis=0))
-        while (parent[parent] != parent).any():
-            parent = parent[parent]
-        roots = parent[roots]
-    below = parent != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[below], "root": nodes[parent[below]]})
-
-
-def contract(batches: Iterator[pa.RecordBatch], max_edges: int) -> Iterator[pa.RecordBatch]:
-    """Turn a task's ``(node, root)`` edges into stars, holding about ``max_edges`` at a time."""
-    held, n_held = [], 0
-    for batch in batches:
-        if n_held >= max_edges:
-            yield _stars(np.hstack(held))
-            held, n_held = [], 0
-        held.append(np.stack([batch["node"].to_numpy(), batch["root"].to_numpy()]))
-        n_held += len(batch)
-    if held:
-        yield _stars(np.hstack(held))

@@ -71,8 +71,8 @@ def cut_documents(
             part, pieces = batch.slice(at, SLICE_ROWS), []
             for doc_id, text in zip(part["doc_id"].to_pylist(), texts_of(part["text"])):
                 ids = tokenizer.encode_document(text)
-                starts = range(0, len(ids), length)
-                pieces += [(doc_id, start, ids[start : start + length].tobytes()) for start in starts]
+                for start in range(0, len(ids), length):
+                    pieces.append((doc_id, start, ids[start : start + length].tobytes()))
             yield pa.record_batch(list(zip(*pieces)), schema=PIECE)
 
 
@@ -120,5 +120,6 @@ def pack_shard(
     matrices = []
     for matrix in range(n_matrices):
         rows = [[pieces[item] for item in items] for items in bins[matrix::n_matrices]]
-        matrices.append({"shard": number, "matrix": matrix, **_lay_out(rows, length, dtype, padding)})
+        content = _lay_out(rows, length, dtype, padding)
+        matrices.append({"shard": number, "matrix": matrix, **content})
     return pa.Table.from_pylist(matrices, schema)

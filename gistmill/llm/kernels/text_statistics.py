@@ -24,7 +24,9 @@ _BYTE_KINDS = {
     "punctuation": string.punctuation.encode(),
     "non_ascii": bytes(range(128, 256)),
 }
-_KIND_OF_BYTE = np.array([[byte in kind for byte in range(256)] for kind in _BYTE_KINDS.values()], float)
+_KIND_OF_BYTE = np.array(
+    [[byte in kind for byte in range(256)] for kind in _BYTE_KINDS.values()], float
+)
 
 FEATURES = (
     "log_words",
@@ -119,7 +121,7 @@ def describe(text: str) -> np.ndarray:
 
 
 def dominant_word(text: str, min_bytes: int) -> int | None:
-    """The hash of the most frequent lower-cased word of ``min_bytes`` or more; on ties the least."""
+    """The least hash of the most frequent lower-cased words of ``min_bytes`` or more."""
     words = [word for word in split_words(text.lower()) if len(word) >= min_bytes]
     if not words:
         return None

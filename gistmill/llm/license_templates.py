@@ -52,11 +52,12 @@ _SPDX = {
 }
 
 _BSD_CONDITIONS = (
-    "Redistribution and use in source and binary forms, with or without modification, are permitted "
-    "provided that the following conditions are met: Redistributions of source code must retain the "
-    "above copyright notice, this list of conditions and the following disclaimer. Redistributions "
-    "in binary form must reproduce the above copyright notice, this list of conditions and the "
-    "following disclaimer in the documentation and/or other materials provided with the distribution."
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met: Redistributions of source code "
+    "must retain the above copyright notice, this list of conditions and the following "
+    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
+    "list of conditions and the following disclaimer in the documentation and/or other materials "
+    "provided with the distribution."
 )
 
 NOTICES = (
@@ -64,32 +65,32 @@ NOTICES = (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
         'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons "
-        "to whom the Software is furnished to do so, subject to the following conditions: The above "
-        "copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the Software.",
+        "without restriction, including without limitation the rights to use, copy, modify, "
+        "merge, publish, distribute, sublicense, and/or sell copies of the Software, and to "
+        "permit persons to whom the Software is furnished to do so, subject to the following "
+        "conditions: The above copyright notice and this permission notice shall be included in "
+        "all copies or substantial portions of the Software.",
     ),
     Template(
         "apache-2",
-        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file '
-        "except in compliance with the License. You may obtain a copy of the License at Unless "
-        "required by applicable law or agreed to in writing, software distributed under the License "
-        'is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either '
-        "express or implied.",
+        'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
+        "file except in compliance with the License. You may obtain a copy of the License at "
+        "Unless required by applicable law or agreed to in writing, software distributed under "
+        'the License is distributed on an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY '
+        "KIND, either express or implied.",
     ),
     Template("bsd-2", _BSD_CONDITIONS),
     Template(
         "bsd-3",
         f"{_BSD_CONDITIONS} Neither the name of the copyright holder nor the names of its "
-        "contributors may be used to endorse or promote products derived from this software without "
-        "specific prior written permission.",
+        "contributors may be used to endorse or promote products derived from this software "
+        "without specific prior written permission.",
     ),
     Template(
         "isc",
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted, provided that the above copyright notice and this permission "
-        "notice appear in all copies.",
+        "without fee is hereby granted, provided that the above copyright notice and this "
+        "permission notice appear in all copies.",
     ),
     Template(
         "mpl-2",

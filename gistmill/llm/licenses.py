@@ -34,8 +34,8 @@ def scan_licenses(
     words or more are chained if they follow each other, in the text and in the template, with at
     most ``max_gap`` words between. So a notice is found in spite of filled-in names, comment marks
     and line breaks. A chain that covers ``min_coverage`` of its template is a span; short templates
-    must stand whole. Where spans overlap, the one with most covered less uncovered words stays, on a
-    tie the earlier template. Literal phrases always stay.
+    must stand whole. Where spans overlap, the one with most covered less uncovered words stays, on
+    a tie the earlier template. Literal phrases always stay.
 
     Spans are in reading order, with places counted from 0 and exclusive ends. ``score`` is the best
     coverage of any template, even below the limit. A null or empty text has no words, no spans and

@@ -24,8 +24,9 @@ _MAX_FACTOR = 1e30
 class Tempered:
     """Target shares in proportion to a value's tokens to the power of ``exponent``.
 
-    Exponent 1 keeps the corpus's own shares, and 0 evens them out. The ``max_values`` largest values
-    get a target each. All smaller ones are sampled as one value, and keep their share of the corpus.
+    Exponent 1 keeps the corpus's own shares, and 0 evens them out. The ``max_values`` largest
+    values get a target each. All smaller ones are sampled as one value, and keep their share of the
+    corpus.
     """
 
     exponent: float = 0.5
@@ -62,8 +63,9 @@ class Mixture:
 
     def probability(self, columns: Mapping[str, Column] | None = None) -> Column:
         """Each row's chance of being kept. ``columns`` computes dimensions that the rows lack."""
+        columns = {name: F.col(name) for name in self.margins} | dict(columns or {})
         factors = [
-            F.lit(margin.factor.tolist())[_slot((columns or {}).get(name, F.col(name)), margin.values)]
+            F.lit(margin.factor.tolist())[_slot(columns[name], margin.values)]
             for name, margin in self.margins.items()
         ]
         return F.least(math.prod(factors), F.lit(1.0))
@@ -72,7 +74,8 @@ class Mixture:
 def keyword_topic(n_topics: int = 8, min_word_bytes: int = 6) -> Column:
     """A topic for documents that have none: the hash class of the most frequent long word.
 
-    It needs no model, and texts that dwell on the same word share it. Without such a word it is null.
+    It needs no model, and texts that dwell on the same word share it. Without such a word it is
+    null.
     """
     word = from_text(partial(dominant_word, min_bytes=min_word_bytes), "long")
     return F.concat(F.lit("topic"), F.pmod(word, F.lit(n_topics)).cast("string"))
@@ -103,7 +106,7 @@ def _shares(target: Target, available: np.ndarray) -> np.ndarray:
 
 
 def _reachable_goals(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
-    """Share out the budget. A value that lacks the tokens gives all, and the others make up for it."""
+    """Share out the budget. A value that lacks the tokens gives all, and others make up for it."""
     exhausted = np.zeros(len(shares), bool)
     while True:
         open_shares = np.where(exhausted, 0, shares)
@@ -119,8 +122,9 @@ def rake(
 ) -> tuple[list[np.ndarray], list[np.ndarray]]:
     """Iterative proportional fitting of cells, of which none can give more tokens than it has.
 
-    ``slots`` has a row per dimension with each cell's value. One dimension after the other is scaled
-    to its ``goals`` until the cells settle. Returns the factors and the tokens they give, by value.
+    ``slots`` has a row per dimension with each cell's value. One dimension after the other is
+    scaled to its ``goals`` until the cells settle. Returns the factors and the tokens they give, by
+    value.
     """
     factors = [np.ones(len(goal)) for goal in goals]
 
@@ -143,11 +147,12 @@ def rake(
 def fit_mixture(documents: DataFrame, targets: Mapping[str, Target], keep_share: float) -> Mixture:
     """Rake the ``n_tokens`` of all documents to the targets, keeping ``keep_share`` of the tokens.
 
-    ``targets`` names a column for each dimension, and gives weights by value or a ``Tempered`` rule.
-    Null is a value like any other, and a value that the weights omit gets no tokens. Documents are
-    never repeated: a value with too few tokens is kept whole, and the others make up the budget. If
-    the dimensions contradict each other, the last one is met and ``Mixture.gap`` shows the miss.
-    Repeated rows count as often as they occur; a null or negative ``n_tokens`` counts as 0.
+    ``targets`` names a column for each dimension, and gives weights by value or a ``Tempered``
+    rule. Null is a value like any other, and a value that the weights omit gets no tokens.
+    Documents are never repeated: a value with too few tokens is kept whole, and the others make up
+    the budget. If the dimensions contradict each other, the last one is met and ``Mixture.gap``
+    shows the miss. Repeated rows count as often as they occur; a null or negative ``n_tokens``
+    counts as 0.
 
     Spark sums the tokens by cell, before any shuffle. The fit sees one number per combination of
     targeted values, at most ``MAX_CELLS``, however large the corpus is.

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.llm.columns import document_id, from_text, unused_name, whole_text
-from gistmill.llm.components import EDGE, connected_components
 from gistmill.llm.kernels import linking
 from gistmill.llm.kernels.batches import with_settings
+from gistmill.operators.components import EDGE, connected_components
 from gistmill.operators.joins import Lookup
 from gistmill.session import shuffle_width
 from gistmill.sources.scratch import materialize
@@ -62,9 +62,10 @@ def near_duplicate_classes(
     """``(doc_id, class_id, is_duplicate)`` for every row.
 
     A class holds the documents that chains of links connect. Its id is its smallest ``doc_id``, and
-    all its other documents are duplicates. Null, empty and blank texts form one class. A row without
-    ``doc_id`` is compared with nothing: its class is null and it is no duplicate. Repeated rows get
-    the same answer. Ids should be unique; texts that first occur under the same id share a class.
+    all its other documents are duplicates. Null, empty and blank texts form one class. A row
+    without ``doc_id`` is compared with nothing: its class is null and it is no duplicate. Repeated
+    rows get the same answer. Ids should be unique; texts that first occur under the same id share a
+    class.
     """
     buckets = partial(
         linking.buckets_of,
@@ -81,7 +82,7 @@ def near_duplicate_classes(
             from_text(buckets, "array<long>").alias("buckets"),
         )
     )
-    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("doc_id").alias("n"))
+    firsts = signed.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
     copied = Lookup.compute(firsts.where("n > 1").drop("n"), "digest")
     signed = copied.attach(signed, "left", "doc_id").withColumn(
         "node", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id"))
@@ -134,7 +135,8 @@ def _suspects(distinct: DataFrame, texts: DataFrame) -> DataFrame:
         .groupBy("node")
         .agg(F.collect_set("bucket").alias("shared"), F.collect_set("leader").alias("leaders"))
     )
-    neighbourhoods = connected_components(sharing.select("node", F.explode("leaders").alias("root")))
+    to_leaders = sharing.select("node", F.explode("leaders").alias("root"))
+    neighbourhoods = connected_components(to_leaders)
 
     wanted = Lookup.measure(sharing.select("node"), "node")
     bodies = wanted.attach(texts.withColumnRenamed("doc_id", "node"), "left_semi", None)
@@ -184,7 +186,8 @@ def _seats_across_blocks(members: DataFrame, settings: DuplicateSettings) -> Dat
     """
     pooled = _oversized(members, "class_id", settings).attach(members, "left", "node")
     is_mixed = F.col("n_blocks").isNull()
-    pool = F.xxhash64(is_mixed, F.when(is_mixed, F.col("neighbourhood")).otherwise(F.col("class_id")))
+    named_after = F.when(is_mixed, F.col("neighbourhood")).otherwise(F.col("class_id"))
+    pool = F.xxhash64(is_mixed, named_after)
     pooled = pooled.withColumns({"is_mixed": is_mixed, "pool": pool}).drop("n_blocks")
     placed = _oversized(pooled, "pool", settings).attach(pooled, "left", "node")
     placed = placed.select(
@@ -222,7 +225,9 @@ def _seats_across_blocks(members: DataFrame, settings: DuplicateSettings) -> Dat
     )
 
 
-def _verified_links(seats: DataFrame, suspects: DataFrame, settings: DuplicateSettings) -> DataFrame:
+def _verified_links(
+    seats: DataFrame, suspects: DataFrame, settings: DuplicateSettings
+) -> DataFrame:
     link = with_settings(
         linking.link_tile, width=settings.shingle_words, threshold=settings.threshold
     )

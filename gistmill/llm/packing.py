@@ -40,8 +40,8 @@ def pack_lengths(
 
     ``costs`` maps each permitted length to its cost. The result has a row per piece: the document's
     tokens from ``token_start`` on, ``n_tokens`` of them, lie at ``offset`` in the sequence
-    ``sequence_id``, whose length is ``capacity``. Only a document longer than every permitted length
-    has several pieces, and no token is dropped.
+    ``sequence_id``, whose length is ``capacity``. Only a document longer than every permitted
+    length has several pieces, and no token is dropped.
 
     Pieces are dealt by hash into shards of about ``pieces_per_shard``, which are packed apart. That
     bounds a task's memory, and the result doesn't depend on how the input is partitioned. Equal

@@ -43,10 +43,10 @@ def fit_quality_model(
 ) -> Forest:
     """Learn from the texts alone which documents have ``quality`` 1 rather than 0 in ``labels``.
 
-    The forest is fitted on the statistics of at most ``max_rows`` labelled documents, those with the
-    smallest hashes of their ids, so the same input gives the same model. Labels that are null, of
-    another value or of no document are ignored. An id counts once, with the lowest of its labels.
-    With no labelled document at all, every text scores 0.5.
+    The forest is fitted on the statistics of at most ``max_rows`` labelled documents, those with
+    the smallest hashes of their ids, so the same input gives the same model. Labels that are null,
+    of another value or of no document are ignored. An id counts once, with the lowest of its
+    labels. With no labelled document at all, every text scores 0.5.
     """
     require_at_least(1, max_rows=max_rows)
     known = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id")
@@ -70,17 +70,21 @@ def quality_score(model: Forest) -> Column:
     return F.arrow_udf(text_scorer(model), "double").asNondeterministic()("text")
 
 
-def classify_quality(documents: DataFrame, model: Forest, min_score: float = MIN_SCORE) -> DataFrame:
+def classify_quality(
+    documents: DataFrame, model: Forest, min_score: float = MIN_SCORE
+) -> DataFrame:
     """``(doc_id, score, predicted)`` for every row, without a shuffle.
 
-    ``predicted`` is 1 from ``min_score`` up, else 0. Rows are scored apart, so null and repeated ids
-    pass through.
+    ``predicted`` is 1 from ``min_score`` up, else 0. Rows are scored apart, so null and repeated
+    ids pass through.
     """
     scored = documents.select("doc_id", quality_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= min_score).cast("int"))
 
 
-def drop_low_quality(documents: DataFrame, model: Forest, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    documents: DataFrame, model: Forest, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The documents that score ``min_score`` or more, with all their columns."""
     return documents.where(quality_score(model) >= min_score)
 

@@ -70,7 +70,8 @@ def apply_quality_rules(
     - ``n_dup_lines``: the lines with a word that equal an earlier line.
     - ``n_repeat_words``: the words in five-word windows that occur twice or more.
     - ``base_failed``: under ``min_words`` words, or over ``max_repeated_percent`` repeated ones.
-    - ``log_ratio``: the log-likelihood ratio per n-gram. Below 0, the raw corpus explains it better.
+    - ``log_ratio``: the log-likelihood ratio per n-gram. Below 0, the raw corpus explains it
+      better.
     - ``kept``: no base rule failed, and ``log_ratio`` is ``min_log_ratio`` or more.
 
     A null or empty text has all figures 0 and fails. Null and repeated ids pass through.
@@ -78,8 +79,8 @@ def apply_quality_rules(
     judge = partial(ngrams.judge_text, log_ratios=model.log_ratios, max_words=model.max_words)
     fields = ", ".join([*(f"{name} long" for name in TextCounts._fields), "log_ratio double"])
     judged = documents.select("doc_id", from_text(judge, fields).alias("x")).select("doc_id", "x.*")
-    n_words = F.col("n_words")
-    failed = (n_words < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * n_words)
+    n_words, n_repeated = F.col("n_words"), F.col("n_repeat_words")
+    failed = (n_words < min_words) | (100 * n_repeated > max_repeated_percent * n_words)
     return judged.select(
         "doc_id",
         *TextCounts._fields,

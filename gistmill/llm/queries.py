@@ -82,7 +82,7 @@ def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, where literal licence phrases stand, and all licences found with their spans."""
+    """Per document, where literal licence phrases stand, and all licences with their spans."""
     literal = F.filter("spans", lambda span: span["literal"])
     return scan_licenses(read_documents(spark, data_dir)).select(
         "doc_id",

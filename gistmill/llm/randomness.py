@@ -123,9 +123,9 @@ def ordinary_p_value(token: Column, encoding: Column, min_effect: float) -> Colu
     """The chance that ordinary text of this length looks at least as random as the token does.
 
     Passing the tests proves little for a short string, so the burden of proof is turned round. The
-    sum of the statistics grows by ``min_effect`` or more with each symbol of words, names and paths,
-    and not at all for random symbols. The root of that noncentral chi-squared sum is about normal.
-    The token needs two symbols or more.
+    sum of the statistics grows by ``min_effect`` or more with each symbol of words, names and
+    paths, and not at all for random symbols. The root of that noncentral chi-squared sum is about
+    normal. The token needs two symbols or more.
     """
 
     def in_order(values: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Finding and redacting credentials, with Spark's built-in functions alone and without a shuffle."""
+"""Finding and redacting credentials, with Spark's built-in functions alone and no shuffle."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -12,7 +12,9 @@ from gistmill.llm.columns import whole_text
 from gistmill.validation import require_above, require_at_least
 
 # The known forms of secrets: an assignment to a telling name, an access key id, a long hex string.
-ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+ASSIGNMENT = (
+    r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+)
 ACCESS_KEY = "AKIA[A-Z0-9]{16,}"
 LONG_HEX = "[0-9a-f]{24,}"
 MIN_ASSIGNED_CHARS = 6
@@ -49,7 +51,8 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         )
 
     def scan(entries: Column) -> Column:
-        strides = F.filter(F.lit([2**n for n in range(31)]), lambda stride: stride < F.size(entries))
+        powers = F.lit([2**n for n in range(31)])
+        strides = F.filter(powers, lambda stride: stride < F.size(entries))
         return F.aggregate(strides, entries, sweep)
 
     return bind(values, scan)
@@ -73,7 +76,9 @@ def _matches(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
 
-def _span(match: Column, kind: str, encoding: Column | None = None, p_value: Column | None = None):
+def _span(
+    match: Column, kind: str, encoding: Column | None = None, p_value: Column | None = None
+) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"),
         match["start"].alias("start"),
@@ -130,7 +135,8 @@ def secret_spans(text: Column, settings: SecretSettings = SecretSettings()) -> C
 def find_secrets(documents: DataFrame, settings: SecretSettings = SecretSettings()) -> DataFrame:
     """``(doc_id, spans)`` for every row; see ``secret_spans``.
 
-    A null or empty text has no spans. Rows are scanned apart, so null and repeated ids pass through.
+    A null or empty text has no spans. Rows are scanned apart, so null and repeated ids pass
+    through.
     """
     return documents.select("doc_id", secret_spans(whole_text(), settings).alias("spans"))
 
@@ -156,7 +162,9 @@ def _redacted(text: Column, spans: Column, placeholder: str) -> Column:
 
 
 def redact_secrets(
-    documents: DataFrame, settings: SecretSettings = SecretSettings(), placeholder: str = PLACEHOLDER
+    documents: DataFrame,
+    settings: SecretSettings = SecretSettings(),
+    placeholder: str = PLACEHOLDER,
 ) -> DataFrame:
     """The documents with all their rows and columns, and each secret in ``text`` replaced.
 

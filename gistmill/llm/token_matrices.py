@@ -37,8 +37,8 @@ def token_matrices(
 ) -> DataFrame:
     """Tokenize documents and pack them by best-fit decreasing; a row is one matrix.
 
-    ``input_ids`` and ``position_ids`` are ``n_sequences`` by ``sequence_length`` matrices in NumPy's
-    ``.npy`` format. Read row by row, a matrix is a run of segments: segment ``i`` spans
+    ``input_ids`` and ``position_ids`` are ``n_sequences`` by ``sequence_length`` matrices in
+    NumPy's ``.npy`` format. Read row by row, a matrix is a run of segments: segment ``i`` spans
     ``cu_seqlens[i]`` to ``cu_seqlens[i + 1]``, and its positions start again at 0. It holds the
     tokens of document ``doc_ids[i]`` from ``token_starts[i]`` on, or, where both are null, the
     padding at the end of a sequence. ``n_tokens`` leaves the padding out.
@@ -47,8 +47,8 @@ def token_matrices(
     document ends with an end-of-text token, which is all that a null or empty text has. Repeated
     rows are packed as often as they occur, a null id like any other, and equal lengths go by id.
 
-    Pieces are dealt by hash into shards that stand for about ``shard_bytes`` of text each. Texts are
-    tokenized once, and only their ids are shuffled.
+    Pieces are dealt by hash into shards that stand for about ``shard_bytes`` of text each. Texts
+    are tokenized once, and only their ids are shuffled.
     """
     require_at_least(
         1,

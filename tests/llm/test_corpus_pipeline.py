@@ -26,7 +26,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, t
     assert all(table.dtypes == tables[0].dtypes for table in tables)
     raw, good, single, safe, mixed = ({row.doc_id: row for row in t.collect()} for t in tables)
 
-    hits = [(row.doc_id in good) == row.quality for row in scan(spark, sample_dir, "labels").collect()]
+    labels = scan(spark, sample_dir, "labels").collect()
+    hits = [(row.doc_id in good) == row.quality for row in labels]
     assert good.items() < raw.items() and sum(hits) > 0.99 * len(hits)
 
     classes = brute_force_classes({doc_id: row.text for doc_id, row in good.items()})
@@ -43,7 +44,8 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, sample_dir, t
 
 def test_stages_handle_odd_rows(spark, bare_dir):
     docs = odd_documents(spark)
-    good, single, safe, mixed, packed = (f(spark, docs, bare_dir) for _, f in corpus_pipeline.STAGES)
+    results = [stage(spark, docs, bare_dir) for _, stage in corpus_pipeline.STAGES]
+    good, single, safe, mixed, packed = results
     assert good.dtypes == single.dtypes == safe.dtypes == mixed.dtypes == docs.dtypes
     assert_rows(good, rows_of(docs))
     assert_rows(single.select("doc_id"), {(doc_id,) for doc_id in ODD_IDS} - {(2,), (3,), (6,)})

@@ -37,7 +37,8 @@ def test_a_sketch_holds_every_hash_below_the_fraction(spark):
 
 
 def test_keeping_every_hash_gives_exact_shares(spark):
-    assert likeness(spark, [("a b c d e f", "B c d\ne f g h i")], scale=1) == [(1 / 2, 1 / 4, 1 / 5)]
+    pairs = [("a b c d e f", "B c d\ne f g h i")]
+    assert likeness(spark, pairs, scale=1) == [(1 / 2, 1 / 4, 1 / 5)]
 
 
 def test_containment_holds_between_very_unequal_texts(spark):

@@ -5,9 +5,9 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from gistmill.llm import components, near_duplicates, queries
+from gistmill.functions.hashing import mix
+from gistmill.llm import near_duplicates, queries
 from gistmill.llm.kernels.darts import signature
-from gistmill.llm.kernels.hashing import mix
 from gistmill.llm.near_duplicates import (
     DuplicateSettings,
     drop_near_duplicates,
@@ -15,7 +15,6 @@ from gistmill.llm.near_duplicates import (
 )
 from gistmill.operators import joins
 from tests.comparing import assert_rows, rows_of
-from tests.frames import frame
 from tests.llm.corpus import ODD_IDS, documents, no_documents, odd_documents, prose, reworded
 
 
@@ -105,14 +104,6 @@ def test_a_huge_group_of_near_copies_takes_linear_work(spark, monkeypatch):
     assert seated[0] < 1.2 * len(texts) and seated[1] == 0
 
 
-def test_components_of_paths_and_stars_that_span_many_tasks(spark, monkeypatch):
-    monkeypatch.setattr(components, "EDGES_PER_TASK", 100)
-    nodes = random.Random(2).sample(range(-200, 200), 400)
-    edges = [*itertools.pairwise(nodes[:200]), *((nodes[200], node) for node in nodes[200:])]
-    found = components.connected_components(frame(spark, components.EDGE, edges))
-    assert_rows(found.rows, [x for x in smallest_connected(nodes, edges).items() if x[0] != x[1]])
-
-
 def test_odd_rows_get_their_classes(spark):
     classes = {2: 1, 3: 1, 6: 5}
     expected = [(doc_id, classes.get(doc_id, doc_id), doc_id in classes) for doc_id in ODD_IDS]

@@ -81,7 +81,7 @@ def test_shards_of_tied_lengths_do_not_depend_on_partitioning(spark):
     assert_rows(pack_lengths(rows.repartition(7), COSTS, 50), packed)
 
 
-def test_whole_table_is_packed_tightly_in_several_lengths(spark, sample_dir, sample_texts, tokenizer):
+def test_whole_table_fills_sequences_of_several_lengths(spark, sample_dir, sample_texts, tokenizer):
     pieces = queries.packed_sequences(spark, sample_dir).collect()
     encode = tokenizer.encoding.encode_ordinary
     assert tokens_by_document(pieces) == {i: len(encode(t)) + 1 for i, t in sample_texts.items()}

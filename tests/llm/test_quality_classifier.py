@@ -49,8 +49,8 @@ def test_trees_learn_an_interaction_and_flat_arrays_equal_a_walk_down_each_tree(
     assert np.mean((forest.predict(samples[2000:]) > 0.5) == truth[2000:]) > 0.97
 
     for sample, score in zip(samples[:20], forest.predict(samples[:20])):
-        margin = forest.bias
-        for features, thresholds, leaves in zip(forest.feature, forest.threshold, forest.leaf_value):
+        margin, trees = forest.bias, zip(forest.feature, forest.threshold, forest.leaf_value)
+        for features, thresholds, leaves in trees:
             node = 0
             while node < len(features):
                 node = 2 * node + (2 if sample[features[node]] > thresholds[node] else 1)
@@ -74,14 +74,15 @@ def test_statistics_of_a_small_text():
 
 
 def test_unlabelled_junk_goes_and_prose_stays(mixed, model):
-    assert_rows(drop_low_quality(mixed, model).select("doc_id"), [(n,) for n in range(400) if n % 4])
+    kept = drop_low_quality(mixed, model).select("doc_id")
+    assert_rows(kept, [(n,) for n in range(400) if n % 4])
 
 
 def test_held_out_labels_are_predicted_and_never_learned(spark, sample_dir, tmp_path):
     scores = queries.quality_scores(spark, sample_dir).collect()
     given = scan(spark, sample_dir, "labels")
-    truth = {row.doc_id: row.quality for row in given.collect()}
-    hits = [row.predicted == truth[row.doc_id] for row in scores if row.held_out and row.doc_id in truth]
+    truth = {row.doc_id: row.quality for row in given.where(is_held_out()).collect()}
+    hits = [row.predicted == truth[row.doc_id] for row in scores if row.doc_id in truth]
     assert len(hits) > 50 and np.mean(hits) > 0.97
     for row in scores:
         assert row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0)

@@ -38,10 +38,16 @@ def test_ratio_equals_that_of_unhashed_ngrams(spark):
         words = text.split()
         return [*words, *zip(words, words[1:])]
 
-    trusted, raw = ["a b a b", "b c"], ["a b c", "x x x y", "b a", "c"]
+    trusted, raw = ["a b " * 20, "b c"], ["a b c", "x " * 20 + "y", "b a " * 3, "c"]
     good, seen = (Counter(g for text in texts for g in grams(text)) for texts in (trusted, raw))
-    ratio = {g: math.log((good[g] + 1) / (n * good.total() / seen.total() + 1)) for g, n in seen.items()}
-    expected = [sum(ratio[g] for g in grams(text)) / len(grams(text)) for text in raw]
+
+    def ratio(gram):
+        mean = seen[gram] * good.total() / seen.total()
+        is_telling = abs(good[gram] - mean) > 1.5 * math.sqrt(mean + 1)
+        return is_telling * math.log((good[gram] + 1) / (mean + 1))
+
+    expected = [sum(map(ratio, grams(text))) / len(grams(text)) for text in raw]
+    assert expected[1] < expected[3] == 0 < expected[0]
     docs = documents(spark, raw)
     judged = apply_quality_rules(docs, fit_ratio_model(documents(spark, trusted), docs))
     assert_rows(judged.select("doc_id", "log_ratio"), enumerate(expected), tolerance=1e-5)

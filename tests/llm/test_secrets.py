@@ -104,8 +104,8 @@ def test_random_keys_are_found_in_every_encoding(spark, length, recall):
     found = [[span for span in spans if span.kind == "random"] for spans in found]
     assert {(span.start, span.end) for spans in found for span in spans} == {(2, 2 + length)}
     assert sum(map(len, found)) >= recall * len(keys)
-    named = Counter(name for (name, _), spans in zip(keys, found) if name in [s.encoding for s in spans])
-    assert all(named[one.name] >= 30 for one in ENCODINGS)
+    named = Counter((key[0], span.encoding) for key, spans in zip(keys, found) for span in spans)
+    assert all(named[one.name, one.name] >= 30 for one in ENCODINGS)
 
 
 def test_words_names_paths_and_patterns_are_left_alone(spark):
