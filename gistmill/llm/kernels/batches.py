@@ -1,10 +1,13 @@
 """Adapters between Arrow batches and plain functions."""
 
+from collections import Counter
 from collections.abc import Callable, Iterator
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
+import xxhash
+from pyspark import TaskContext
 
 SLICE_ROWS = 256
 
@@ -32,6 +35,24 @@ def with_settings(function: Callable, **settings: Any) -> Callable:
     return lambda data: function(data, **settings)
 
 
+class CopySalts:
+    """Salts that spread the repeats of a row within one task, and are 0 for all other rows.
+
+    A task that is run again gives equal rows the same salts, in whatever order they arrive.
+    """
+
+    def __init__(self) -> None:
+        self._task = TaskContext.get().partitionId()
+        self._seen: Counter[int] = Counter()
+
+    def next(self, *row: Any) -> int:
+        """The salt of one more row with these values."""
+        key = xxhash.xxh3_64_intdigest(repr(row).encode())
+        earlier = self._seen[key]
+        self._seen[key] += 1
+        return earlier and self._task << 32 | earlier
+
+
 def repeats(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Index ``i`` repeated ``counts[i]`` times, and beside it the number of each repeat from 0."""
     owner = np.repeat(np.arange(len(counts)), counts)

@@ -6,11 +6,12 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
-from gistmill.llm.kernels.batches import SLICE_ROWS, texts_of
+from gistmill.llm.kernels.batches import SLICE_ROWS, CopySalts, texts_of
 from gistmill.llm.kernels.tokens import Tokenizer
 
-PIECE = pa.schema({"doc_id": pa.int64(), "token_start": pa.int64(), "ids": pa.binary()})
+PIECE = pa.schema({"doc_id": "int64", "token_start": "int64", "ids": "binary", "salt": "int64"})
 
 
 class RoomTree:
@@ -66,13 +67,15 @@ def cut_documents(
     batches: Iterator[pa.RecordBatch], tokenizer: Tokenizer, length: int
 ) -> Iterator[pa.RecordBatch]:
     """Tokenize documents and cut them into pieces of at most ``length`` ids."""
+    salts = CopySalts()
     for batch in batches:
         for at in range(0, len(batch), SLICE_ROWS):
             part, pieces = batch.slice(at, SLICE_ROWS), []
             for doc_id, text in zip(part["doc_id"].to_pylist(), texts_of(part["text"])):
                 ids = tokenizer.encode_document(text)
+                salt = salts.next(doc_id, xxhash.xxh3_64_intdigest(ids))
                 for start in range(0, len(ids), length):
-                    pieces.append((doc_id, start, ids[start : start + length].tobytes()))
+                    pieces.append((doc_id, start, ids[start : start + length].tobytes(), salt))
             yield pa.record_batch(list(zip(*pieces)), schema=PIECE)
 
 

@@ -1,10 +1,12 @@
 """Best-fit decreasing with several bin sizes, for the pieces of one shard."""
 
 import bisect
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 
+from gistmill.llm.kernels.batches import CopySalts
+
 SEQUENCES_PER_SHARD = 2**24
 
 
@@ -40,6 +42,14 @@ def fill_bins(
     return bins, offsets, capacities
 
 
+def add_salts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Append a ``salt`` to pieces, which keeps a much repeated row from filling one shard."""
+    salts = CopySalts()
+    for batch in batches:
+        salted = map(salts.next, *(column.to_pylist() for column in batch.columns))
+        yield batch.append_column("salt", pa.array(salted, pa.int64()))
+
+
 def pack_shard(pieces: pa.Table, costs: Mapping[int, float]) -> pa.Table:
     """Give each piece of a shard its sequence, that sequence's capacity and its offset in it."""
     order = [("n_tokens", "descending"), ("doc_id", "ascending"), ("token_start", "ascending")]

@@ -15,9 +15,8 @@ from gistmill.validation import require_above, require_at_least
 
 LENGTHS = (512, 1024, 2048, 4096, 8192)
 PIECES_PER_SHARD = 4096
-PLACEMENT = (
-    "doc_id long, token_start long, n_tokens int, sequence_id long, capacity int, offset int"
-)
+PIECE = "doc_id long, token_start long, n_tokens int"
+PLACEMENT = f"{PIECE}, sequence_id long, capacity int, offset int"
 
 
 def sequence_costs(
@@ -44,9 +43,9 @@ def pack_lengths(
     length has several pieces, and no token is dropped.
 
     Pieces are dealt by hash into shards of about ``pieces_per_shard``, which are packed apart. That
-    bounds a task's memory, and the result doesn't depend on how the input is partitioned. Equal
-    lengths go by id. Rows whose length is null or below 1 have nothing to place and give no piece.
-    Repeated rows are placed as often as they occur, and a null id is placed like any other.
+    bounds a task's memory, and distinct rows get the same places however they are partitioned.
+    Equal lengths go by id. Rows whose length is null or below 1 give no piece. Repeated rows are
+    spread over the shards and placed as often as they occur, and a null id is like any other.
     """
     costs = dict(sequence_costs() if costs is None else costs)
     require_at_least(1, lengths=len(costs), pieces_per_shard=pieces_per_shard)
@@ -62,7 +61,8 @@ def pack_lengths(
     )
 
     n_shards = max(math.ceil(n_pieces / pieces_per_shard), 1)
-    sharded = pieces.withColumn("shard", F.pmod(F.xxhash64(*pieces.columns), F.lit(n_shards)))
+    salted = pieces.mapInArrow(variable_bins.add_salts, f"{PIECE}, salt long")
+    sharded = salted.withColumn("shard", F.pmod(F.xxhash64(*salted.columns), F.lit(n_shards)))
     pack = with_settings(variable_bins.pack_shard, costs=costs)
     return sharded.groupBy("shard").applyInArrow(pack, PLACEMENT)
 

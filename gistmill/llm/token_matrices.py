@@ -70,7 +70,7 @@ def token_matrices(
         schema=to_arrow_schema(StructType.fromDDL(MATRIX)),
     )
     texts = documents.select(document_id(), "text")
-    pieces = texts.mapInArrow(cut, "doc_id long, token_start long, ids binary")
+    pieces = texts.mapInArrow(cut, "doc_id long, token_start long, ids binary, salt long")
     return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, MATRIX)
 
 

@@ -5,7 +5,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gistmill.llm import queries
-from gistmill.llm.kernels.variable_bins import fill_bins
+from gistmill.llm.kernels.variable_bins import SEQUENCES_PER_SHARD, fill_bins
 from gistmill.llm.packing import LENGTHS, pack_documents, pack_lengths
 from tests.comparing import assert_rows, rows_of
 from tests.frames import frame
@@ -81,6 +81,12 @@ def test_shards_of_tied_lengths_do_not_depend_on_partitioning(spark):
     assert_rows(pack_lengths(rows.repartition(7), COSTS, 50), packed)
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards(spark):
+    packed = pack_lengths(lengths(spark, [(1, 3)] * 1000), COSTS, 100).collect()
+    shards = Counter(piece.sequence_id // SEQUENCES_PER_SHARD for piece in packed)
+    assert shards.total() == 1000 and max(shards.values()) < 150
+
+
 def test_whole_table_fills_sequences_of_several_lengths(spark, sample_dir, sample_texts, tokenizer):
     pieces = queries.packed_sequences(spark, sample_dir).collect()
     encode = tokenizer.encoding.encode_ordinary

@@ -9,6 +9,7 @@ from gistmill.llm.kernels import tokens
 from gistmill.llm.kernels.matrices import best_fit_decreasing
 from gistmill.llm.token_matrices import load_matrix, read_matrices, token_matrices, write_matrices
 from tests.comparing import assert_rows, rows_of
+from tests.frames import frame
 from tests.llm.corpus import ODD_IDS, ODD_TEXTS, documents, no_documents, odd_documents, prose
 
 
@@ -88,6 +89,13 @@ def test_matrices_do_not_depend_on_partitioning(spark):
     assert_rows(one, rows_of(many))
 
 
+def test_a_much_repeated_row_is_spread_over_the_shards(spark, tokenizer):
+    docs = frame(spark, "doc_id bigint, text string", [(1, "same text")] * 1000)
+    packed = token_matrices(docs, 64, shard_bytes=1000)
+    loads = [n / 3 for _, n in packed.groupBy("shard").sum("n_tokens").collect()]
+    assert tokenizer.document_length("same text") == 3 and sum(loads) == 1000 and max(loads) < 150
+
+
 def test_no_documents_give_an_empty_table(spark, tmp_path):
     write_matrices(token_matrices(no_documents(spark)), str(tmp_path / "out"))
     assert read_matrices(spark, str(tmp_path / "out")).count() == 0
