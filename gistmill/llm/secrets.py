@@ -76,24 +76,25 @@ def _matches(text: Column, pattern: str) -> Column:
     return bind(F.regexp_extract_all(text, F.lit(pattern), 0), place)
 
 
-def _span(
-    match: Column, kind: str, encoding: Column | None = None, p_value: Column | None = None
-) -> Column:
+def _span(match: Column, kind: str, **details: Column) -> Column:
     return F.struct(
         F.lit(kind).alias("kind"),
         match["start"].alias("start"),
         match["end"].alias("end"),
-        F.lit(encoding).cast("string").alias("encoding"),
-        F.lit(p_value).cast("double").alias("p_value"),
+        details.get("value_start", match["start"]).alias("value_start"),
+        F.lit(details.get("encoding")).cast("string").alias("encoding"),
+        F.lit(details.get("p_value")).cast("double").alias("p_value"),
     )
 
 
 def _known_spans(text: Column) -> Column:
-    def is_long(match: Column) -> Column:
-        return F.length(F.regexp_extract(match["token"], ASSIGNMENT, 2)) >= MIN_ASSIGNED_CHARS
+    def assigned(match: Column) -> Column:
+        length = F.length(F.regexp_extract(match["token"], ASSIGNMENT, 2))
+        span = _span(match, "assign", value_start=match["end"] - length)
+        return F.when(length >= MIN_ASSIGNED_CHARS, span)
 
     return F.concat(
-        F.transform(F.filter(_matches(text, ASSIGNMENT), is_long), lambda m: _span(m, "assign")),
+        F.array_compact(F.transform(_matches(text, ASSIGNMENT), assigned)),
         F.transform(_matches(text, ACCESS_KEY), lambda m: _span(m, "access")),
         F.transform(_matches(text, LONG_HEX), lambda m: _span(m, "hex")),
     )
@@ -105,7 +106,8 @@ def _random_spans(text: Column, settings: SecretSettings) -> Column:
 
         def span(encoding: Column) -> Column:
             p_value = randomness.ordinary_p_value(token, encoding, settings.min_effect)
-            return F.when(encoding.isNotNull(), _span(match, "random", encoding["name"], p_value))
+            found = _span(match, "random", encoding=encoding["name"], p_value=p_value)
+            return F.when(encoding.isNotNull(), found)
 
         return F.when(~token.rlike("^[0-9]+$"), bind(randomness.infer_encoding(token), span))
 
@@ -118,10 +120,11 @@ def _random_spans(text: Column, settings: SecretSettings) -> Column:
 
 
 def secret_spans(text: Column, settings: SecretSettings = SecretSettings()) -> Column:
-    """The secrets of a non-null text as ``(kind, start, end, encoding, p_value)``.
+    """A non-null text's secrets as ``(kind, start, end, value_start, encoding, p_value)``.
 
     Spans are ordered by start, then as in ``KINDS``, and those of different kinds may overlap.
-    Places count code points from 0, and ends are exclusive. The known forms always count. The kind
+    Places count code points from 0, and ends are exclusive. An assignment starts with its name, and
+    ``value_start`` is where the secret itself does. The known forms always count. The kind
     ``random``, which alone has the last two fields, marks strings that the test battery finds as
     random as keys are. Plain numbers and strings of no single encoding aren't tested.
     """
@@ -168,8 +171,12 @@ def redact_secrets(
 ) -> DataFrame:
     """The documents with all their rows and columns, and each secret in ``text`` replaced.
 
-    Spans that overlap or touch share one placeholder. Other texts, null ones too, stay as they are.
+    An assignment keeps its name. Spans that overlap or touch share one placeholder. Other texts,
+    null ones too, stay as they are.
     """
-    spans = secret_spans(whole_text(), settings)
-    redacted = bind(spans, lambda found: _redacted(F.col("text"), found, placeholder))
+    values = F.transform(
+        secret_spans(whole_text(), settings),
+        lambda span: F.struct(span["value_start"].alias("start"), span["end"].alias("end")),
+    )
+    redacted = bind(F.array_sort(values), lambda own: _redacted(F.col("text"), own, placeholder))
     return documents.withColumn("text", redacted)

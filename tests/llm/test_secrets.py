@@ -53,7 +53,7 @@ def test_known_forms_equal_a_plain_search(spark):
 def test_redaction_replaces_exactly_what_the_spans_cover(spark):
     texts, expected = jumbled_texts(), []
     for text, spans in zip(texts, spans_by_text(spark, texts)):
-        covered = {place for span in spans for place in range(span.start, span.end)}
+        covered = {place for span in spans for place in range(span.value_start, span.end)}
         marked = "".join("\0" if place in covered else c for place, c in enumerate(text))
         expected.append(re.sub("\0+", "[SECRET]", marked))
     assert_rows(redact_secrets(documents(spark, texts)), enumerate(expected))
@@ -120,8 +120,8 @@ def test_words_names_paths_and_patterns_are_left_alone(spark):
 
 
 def test_a_text_with_very_many_secrets_is_scanned_to_its_end(spark):
-    text = "é token=abcdefg\n" * 20_000
-    assert rows_of(redact_secrets(documents(spark, [text]))) == [(0, "é [SECRET]\n" * 20_000)]
+    text = "é token='abcdefg'\n" * 20_000
+    assert redact_secrets(documents(spark, [text])).first().text == "é token='[SECRET]'\n" * 20_000
 
 
 def test_report_of_the_whole_table(spark, sample_dir, sample_texts):
