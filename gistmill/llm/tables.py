@@ -1,16 +1,21 @@
 """The Parquet tables of a training corpus."""
 
 import posixpath
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.sources import files
+
 SCHEMAS = {
     "documents": "doc_id bigint, text string, lang string, source string, n_chars bigint",
     "labels": "doc_id bigint, quality int, toxic int",
     "conversations": "conv_id bigint, turn bigint, role string, text string",
 }
 N_FOLDS = 5
+# From this size per core, Spark's own file splits keep all cores busy.
+SPLIT_BYTES = 2**24
 
 
 def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -19,10 +24,12 @@ def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def spread(documents: DataFrame) -> DataFrame:
-    """Deal stored documents out over the cores if they have fewer file splits than that."""
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    n_splits = documents._jdf.queryExecution().toRdd().getNumPartitions()
-    return documents if n_splits >= cores else documents.repartition(cores, "doc_id")
+    """Deal documents out over the cores if they lie in a few small files; else leave them be."""
+    spark, paths = documents.sparkSession, [unquote(uri) for uri in documents.inputFiles()]
+    cores = spark.sparkContext.defaultParallelism
+    if len(paths) >= cores or sum(files.size(spark, path) for path in paths) > cores * SPLIT_BYTES:
+        return documents
+    return documents.repartition(cores, "doc_id")
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
