@@ -4,6 +4,7 @@ Every stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of t
 All but the last return the documents that go on, with the columns that they came with.
 """
 
+import argparse
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from gistmill.llm.quality_classifier import drop_low_quality, fit_quality_model
 from gistmill.llm.queries import fit_corpus_mixture, mix_profile
 from gistmill.llm.secrets import redact_secrets
 from gistmill.llm.tables import scan, spread, training_labels
+from gistmill.session import build_session
 from gistmill.sources.scratch import scratch_folder
 
 
@@ -78,3 +80,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
         result.write.parquet(path, compression="zstd")
         docs = spark.read.schema(result.schema).parquet(path)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the result of each stage")
+    args = parser.parse_args()
+    run(build_session("corpus-pipeline"), args.tables, args.output)
+
+
+if __name__ == "__main__":
+    main()
