@@ -95,6 +95,11 @@ class Store:
         rows = self._reader(table).load(paths, **({"basePath": root} if paths else {}))
         return rows.select(StructType.fromDDL(table.schema).names)
 
+    def folder_of(self, table: Table) -> str:
+        """The folder with the files of a table that was written at once and has no partitions."""
+        (part,) = self.live_parts(table)
+        return self._path(table, part)
+
     def live_parts(self, table: Table) -> list[str]:
         """The parts that count. A retention job may drop the others once no reader uses them."""
         return [part.name for part in self._parts.get(table.name, [])]

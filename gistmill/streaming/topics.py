@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from gistmill.operators.articles import nonempty_articles
-from gistmill.operators.lda import TOPIC_COUNTS, learn_from, load_model, to_bags
+from gistmill.operators.lda import TOPIC_COUNTS, learned_counts, load_model, to_bags
 from gistmill.sources.store import Update
 from gistmill.streaming.sink import into_store
 
@@ -18,7 +18,7 @@ def update_topics(articles: DataFrame, model_dir: str, retention: float = 1.0) -
 
     def learn(batch: DataFrame, store: Update) -> None:
         model = load_model(batch.sparkSession, model_dir)
-        updated = learn_from(model, to_bags(batch, model.vocabulary), retention)
-        store.replace(TOPIC_COUNTS, updated.counts)
+        bags = to_bags(batch, model.vocabulary)
+        store.replace(TOPIC_COUNTS, learned_counts(model, bags, retention))
 
     return into_store(nonempty_articles(articles).select("line_id", "words"), model_dir, learn)

@@ -89,12 +89,14 @@ def test_the_fit_ignores_partitioning_and_leaves_the_model_with_the_executors(fi
     assert_rows(topics.topic_shares(other, bags), shares, tolerance=1e-4)
 
 
-def test_reported_mixtures_have_converged(spark):
+def test_reported_mixtures_have_converged(spark, tmp_path):
     # Two topics so alike that a few updates get nowhere near the most probable mixture.
-    counts = frame(spark, lda.TOPIC_COUNTS.schema, [(0, [59.9, 39.9]), (1, [39.9, 59.9])])
+    counts, folder = np.float32([[59.9, 39.9], [39.9, 59.9]]), str(tmp_path / "é 100%")
+    frame(spark, lda.PACKED, [(0, [0, 1], counts.tobytes())]).write.parquet(folder)
     terms = frame(spark, "term string, term_id int", [("a", 0), ("b", 1)])
     vocabulary = Lookup.measure(terms, "term")
-    model = lda.TopicModel(replace(TWO_TOPICS, tolerance=1e-5), vocabulary, counts)
+    model = lda.TopicModel(replace(TWO_TOPICS, tolerance=1e-5), vocabulary, folder)
+    assert_rows(model.counts(), enumerate(counts.tolist()))
     bags = lda.to_bags(with_words(spark, [["a"] * 57 + ["b"] * 43]), vocabulary)
 
     share = np.linspace(0.001, 0.999, 999)
