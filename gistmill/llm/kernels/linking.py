@@ -1,15 +1,24 @@
 """What one task does towards near-duplicate classes: sign texts and verify candidates."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 from gistmill.functions.hashing import derive
-from gistmill.llm.kernels.batches import repeats, texts_of
+from gistmill.llm.kernels.batches import SLICE_ROWS, repeats, texts_of
 from gistmill.llm.kernels.darts import band_keys
 from gistmill.llm.kernels.hashing import hash_shingles
 
-_SLACK = 1e-9
+# Bounds are widened by this much, so that rounding never rules a link out.
+SLACK = 1e-9
 _BITMAP_BITS_PER_SHINGLE = 4
+_HOLDING = np.dtype([("shingle", "<u8"), ("class_id", "<i8"), ("node", "<i8"), ("share", "<f8")])
+
+
+def allowed_difference(threshold: float) -> float:
+    """The share of two linked texts' shingles, taken together, that only one of them may have."""
+    return (1 - threshold) / (1 + threshold) + SLACK
 
 
 def buckets_of(text: str, width: int, n_bands: int, band_size: int) -> np.ndarray:
@@ -51,7 +60,7 @@ def link_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
     sets = [_occurrences(text, width) for text in texts_of(tile["text"])]
     sizes = np.array([len(members) for members in sets])
     bitmaps = _parity_bitmaps(sets, sizes)
-    allowed_difference = (1 - threshold) / (1 + threshold) + _SLACK
+    allowed = allowed_difference(threshold) * sizes
 
     links = []
     for one in range(1, len(tile)):
@@ -59,10 +68,49 @@ def link_tile(tile: pa.Table, width: int, threshold: float) -> pa.Table:
         others = np.flatnonzero(facing & (classes[:one] != classes[one]))
         others = others[(buckets[others] == buckets[one]).any(axis=1)]
         least_difference = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1)
-        for other in others[least_difference <= allowed_difference * (sizes[others] + sizes[one])]:
+        for other in others[least_difference <= allowed[others] + allowed[one]]:
             low, high = sorted((classes[one], classes[other]))
             if low != high and _jaccard(sets[one], sets[other]) >= threshold:
                 links.append((high, low))
                 classes[classes == high] = low
     ends = np.array(links, np.int64).reshape(-1, 2)
     return pa.table({"node": ends[:, 0], "root": ends[:, 1]})
+
+
+def _condensed(holdings: np.ndarray) -> np.ndarray:
+    """Replace the holdings of a shingle by one with share 0, unless a single class has them all."""
+    holdings = holdings[np.argsort(holdings["shingle"])]
+    _, starts, counts = np.unique(holdings["shingle"], return_index=True, return_counts=True)
+    is_foreign = holdings["class_id"] != np.repeat(holdings["class_id"][starts], counts)
+    is_common = np.logical_or.reduceat(is_foreign | (holdings["share"] == 0), starts)
+    common = holdings[starts[is_common]]
+    common["share"] = 0
+    return np.concatenate([holdings[np.repeat(~is_common, counts)], common])
+
+
+def deal_holdings(
+    batches: Iterator[pa.RecordBatch], width: int, n_piles: int
+) -> Iterator[pa.RecordBatch]:
+    """Record which text holds which shingle, dealt by shingle into ``(pile, holdings)`` rows.
+
+    Texts that aren't ``measured`` only show that their shingles are no other class's own.
+    """
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_ROWS):
+            part = batch.slice(at, SLICE_ROWS)
+            sets = [_occurrences(text, width) for text in texts_of(part["text"])]
+            sizes = np.array([len(members) for members in sets])
+            of_text = part["class_id"], part["node"], np.asarray(part["measured"]) / sizes
+            columns = [np.concatenate(sets), *(np.repeat(column, sizes) for column in of_text)]
+            holdings = _condensed(np.rec.fromarrays(columns, _HOLDING))
+            pile_of = (holdings["shingle"] % np.uint64(n_piles)).astype(np.int64)
+            piles, counts = np.unique(pile_of, return_counts=True)
+            dealt = np.split(holdings[np.argsort(pile_of)], np.cumsum(counts)[:-1])
+            yield pa.record_batch({"pile": piles, "holdings": [pile.tobytes() for pile in dealt]})
+
+
+def own_shares(pile: pa.Table) -> pa.Table:
+    """``(node, share)``: how much of each text lies in this pile and in no other class."""
+    holdings = _condensed(np.frombuffer(b"".join(pile["holdings"].to_pylist()), _HOLDING))
+    nodes, places = np.unique(holdings["node"], return_inverse=True)
+    return pa.table({"node": nodes, "share": np.bincount(places, holdings["share"])})

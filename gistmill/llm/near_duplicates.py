@@ -6,7 +6,8 @@
    together with the first text of each of its buckets, and returns a spanning forest. That settles
    small neighbourhoods, and connects huge groups of near copies with linear work.
 4. Where a bucket still holds several classes in several blocks, tasks compare those blocks two at
-   a time. Blocks of one and the same class never meet. So no bucket is capped and no link is lost.
+   a time, so no bucket is capped and no link is lost. Texts never meet if they are in one class
+   already, or if the shingles that only their classes have keep them below the threshold.
 """
 
 from dataclasses import dataclass
@@ -15,6 +16,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gistmill.llm import duplicate_tiles as tiles
 from gistmill.llm.columns import document_id, from_text, unused_name, whole_text
 from gistmill.llm.kernels import linking
 from gistmill.llm.kernels.batches import with_settings
@@ -24,8 +26,6 @@ from gistmill.session import shuffle_width
 from gistmill.sources.scratch import materialize
 from gistmill.validation import require_above, require_at_least
 
-_BLOCKS_PER_LIST = 1024
-
 
 @dataclass(frozen=True)
 class DuplicateSettings:
@@ -150,87 +150,28 @@ def _suspects(distinct: DataFrame, texts: DataFrame) -> DataFrame:
     )
 
 
-def _oversized(rows: DataFrame, group: str, settings: DuplicateSettings) -> Lookup:
-    """The number of blocks of each group that needs more than one."""
-    n_blocks = F.least(F.ceil(F.sum("n_bytes") / settings.block_bytes), F.count("*"))
-    sized = rows.groupBy(group).agg(n_blocks.alias("n_blocks"))
-    return Lookup.compute(sized.where("n_blocks > 1"), group)
-
-
-def _block_number() -> Column:
-    return F.pmod(F.xxhash64("node"), F.coalesce("n_blocks", F.lit(1)))
-
-
 def _classes(suspects: DataFrame, settings: DuplicateSettings) -> Lookup:
     """The components of the verified links among the suspects."""
-    split = _oversized(suspects, "neighbourhood", settings)
-    seats = split.attach(suspects, "left", "node").select(
-        F.xxhash64("neighbourhood", _block_number()).alias("tile"),
-        F.explode(F.array_append("leaders", F.col("node"))).alias("node"),
-    )
-    seats = seats.distinct().withColumns({"class_id": F.col("node"), "side": F.lit(0)})
+    block_bytes = settings.block_bytes
+    split = tiles.oversized(suspects, "neighbourhood", block_bytes)
+    seats = tiles.seats_within_blocks(suspects, split)
     classes = connected_components(_verified_links(seats, suspects, settings))
     if split.n_rows == 0:
         return classes
 
-    unsettled = split.attach(suspects.drop("text", "buckets", "leaders"), "left_semi", "node")
-    seats = _seats_across_blocks(materialize(_with_root(unsettled, classes, "class_id")), settings)
+    members = _with_root(split.attach(suspects, "left_semi", "node"), classes, "class_id")
+    (n_blocks,) = split.rows.agg(F.sum("n_blocks")).first()
+    pooled = tiles.pools(members, n_blocks, settings.threshold, settings.shingle_words, block_bytes)
+    seats = tiles.seats_across_blocks(pooled, block_bytes)
     return connected_components(classes.rows.union(_verified_links(seats, suspects, settings)))
 
 
-def _seats_across_blocks(members: DataFrame, settings: DuplicateSettings) -> DataFrame:
-    """Seat each text at one tile for every block in which it has a candidate left.
-
-    Each oversized class is a pool of its own, and the rest of its neighbourhood a mixed pool. Pools
-    are cut into blocks, and a tile is a pair of blocks.
-    """
-    pooled = _oversized(members, "class_id", settings).attach(members, "left", "node")
-    is_mixed = F.col("n_blocks").isNull()
-    named_after = F.when(is_mixed, F.col("neighbourhood")).otherwise(F.col("class_id"))
-    pool = F.xxhash64(is_mixed, named_after)
-    pooled = pooled.withColumns({"is_mixed": is_mixed, "pool": pool}).drop("n_blocks")
-    placed = _oversized(pooled, "pool", settings).attach(pooled, "left", "node")
-    placed = placed.select(
-        "node",
-        "class_id",
-        "is_mixed",
-        "pool",
-        F.floor(_block_number() / _BLOCKS_PER_LIST).alias("list"),
-        F.xxhash64("pool", _block_number()).alias("block"),
-        F.explode("shared").alias("bucket"),
-    )
-
-    present = placed.groupBy("bucket", "pool", "is_mixed", "list")
-    present = materialize(present.agg(F.collect_set("block").alias("blocks")))
-    opposite = (
-        present.select("bucket", "pool", "is_mixed")
-        .distinct()
-        .join(present.select("bucket", F.col("pool").alias("other_pool"), "blocks"), "bucket")
-        .where("is_mixed OR pool != other_pool")
-    )
-    opposite = Lookup.compute(opposite.select("bucket", "pool", "blocks"), "bucket", "pool")
-    others = F.array_distinct(F.flatten(F.collect_set("blocks")))
-    meetings = (
-        opposite.attach(placed, spread_by="node")
-        .groupBy("node", "class_id", "block")
-        .agg(others.alias("others"))
-        .select("node", "class_id", "block", F.explode("others").alias("other"))
-    )
-    own, other = F.col("block"), F.col("other")
-    return meetings.select(
-        F.xxhash64(F.least(own, other), F.greatest(own, other)).alias("tile"),
-        "node",
-        "class_id",
-        F.when(own == other, 0).when(own < other, 1).otherwise(2).alias("side"),
-    )
-
-
 def _verified_links(
     seats: DataFrame, suspects: DataFrame, settings: DuplicateSettings
 ) -> DataFrame:
     link = with_settings(
         linking.link_tile, width=settings.shingle_words, threshold=settings.threshold
     )
-    tiles = seats.join(suspects.select("node", "buckets", "text"), "node")
-    tiles = tiles.repartition(shuffle_width(seats.sparkSession), "tile")
-    return tiles.groupBy("tile").applyInArrow(link, EDGE)
+    seated = seats.join(suspects.select("node", "buckets", "text"), "node")
+    seated = seated.repartition(shuffle_width(seats.sparkSession), "tile")
+    return seated.groupBy("tile").applyInArrow(link, EDGE)

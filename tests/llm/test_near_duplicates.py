@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gistmill.functions.hashing import mix
-from gistmill.llm import near_duplicates, queries
+from gistmill.llm import duplicate_tiles, near_duplicates, queries
 from gistmill.llm.kernels.darts import signature
 from gistmill.llm.near_duplicates import (
     DuplicateSettings,
@@ -84,24 +84,34 @@ def test_whole_table_equals_brute_force(spark, sample_dir, sample_texts):
 @pytest.mark.parametrize("broadcast_bytes", [joins.MAX_BROADCAST_BYTES, -1])
 def test_tiny_blocks_lose_no_link(spark, monkeypatch, broadcast_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", broadcast_bytes)
-    monkeypatch.setattr(near_duplicates, "_BLOCKS_PER_LIST", 3)
+    monkeypatch.setattr(duplicate_tiles, "_BLOCKS_PER_LIST", 3)
     texts = drifting_texts(240)
     found = near_duplicate_classes(documents(spark, texts), DuplicateSettings(block_bytes=5000))
     assert_rows(found, brute_force_classes(dict(enumerate(texts))))
 
 
-def test_a_huge_group_of_near_copies_takes_linear_work(spark, monkeypatch):
-    seated, verify = [], near_duplicates._verified_links
+@pytest.fixture
+def seated(monkeypatch) -> list[int]:
+    """How many texts each pass of comparisons is sent."""
+    counts, verify = [], near_duplicates._verified_links
 
     def counting(seats, *others):
-        seated.append(seats.count())
+        counts.append(seats.count())
         return verify(seats, *others)
 
     monkeypatch.setattr(near_duplicates, "_verified_links", counting)
-    texts = [f"{prose(1)} page {n}" for n in range(3000)]
-    found = near_duplicate_classes(documents(spark, texts), DuplicateSettings(block_bytes=100_000))
-    assert_rows(found.groupBy("class_id").count(), [(0, 3000)])
-    assert seated[0] < 1.2 * len(texts) and seated[1] == 0
+    return counts
+
+
+def test_huge_groups_of_near_copies_and_of_template_pages_take_linear_work(spark, seated):
+    copies = [f"{prose(1)} page {n}" for n in range(2000)]
+    # Pages come in close pairs. Any others have a similarity of 0.73.
+    pages = [f"{prose(2)} p{n // 2} {prose(10 + n // 2, 19)} v{n}" for n in range(2000)]
+    settings = DuplicateSettings(block_bytes=100_000)
+    found = near_duplicate_classes(documents(spark, copies + pages), settings)
+    expected = [(0, 2000), *((first, 2) for first in range(2000, 4000, 2))]
+    assert_rows(found.groupBy("class_id").count(), expected)
+    assert seated[0] < 1.5 * 4000 and seated[1] == 0
 
 
 def test_odd_rows_get_their_classes(spark):
