@@ -1,6 +1,8 @@
 """Connected components of a graph of any size whose nodes are long integers."""
 
+import itertools
 import math
+import posixpath
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -8,7 +10,8 @@ from pyspark.sql import functions as F
 
 from gistmill.functions.graphs import contract
 from gistmill.operators.joins import Lookup
-from gistmill.sources.scratch import materialize_with
+from gistmill.sources import files
+from gistmill.sources.scratch import materialize_with, shared_folder
 
 EDGE = "node long, root long"
 EDGES_PER_TASK = 2**19
@@ -27,21 +30,24 @@ def connected_components(edges: DataFrame) -> Lookup:
         F.greatest("node", "root").alias("node"), F.least("node", "root").alias("root")
     )
     pending, (n_edges,) = materialize_with(pending, F.count("*"))
-    while True:
-        n_tasks = max(math.ceil(n_edges / EDGES_PER_TASK), 1)
-        stars = Lookup.compute(_dealt(pending, n_tasks).mapInArrow(to_stars, EDGE), "node")
-        if n_tasks == 1:
-            return stars
-        moved, (n_edges, n_moved) = materialize_with(
-            _move_up(stars.rows).distinct(), F.count("*"), F.count_if("moved")
-        )
-        if n_moved == 0:
-            return Lookup.compute(stars.rows.distinct(), "node")
-        pending = moved.drop("moved")
+    spark = edges.sparkSession
+    with files.temporary_folder(spark, shared_folder(spark)) as passes:
+        for number in itertools.count():
+            n_tasks = math.ceil(n_edges / EDGES_PER_TASK)
+            stars = Lookup.compute(_dealt(pending, n_tasks).mapInArrow(to_stars, EDGE), "node")
+            if n_tasks <= 1:
+                return stars
+            # A checkpoint would keep Spark's size estimate, which the joins cube in every pass.
+            path = posixpath.join(passes, str(number))
+            _move_up(stars.rows).distinct().write.parquet(path)
+            pending = spark.read.schema(f"{EDGE}, moved boolean").parquet(path)
+            n_edges, n_moved = pending.agg(F.count("*"), F.count_if("moved")).first()
+            if n_moved == 0:
+                return Lookup.compute(pending.drop("moved"), "node")
 
 
 def _dealt(edges: DataFrame, n_tasks: int) -> DataFrame:
-    return edges.repartition(1) if n_tasks == 1 else edges.repartition(n_tasks, "node")
+    return edges.repartition(n_tasks, "node") if n_tasks > 1 else edges.repartition(1)
 
 
 def _move_up(stars: DataFrame) -> DataFrame:
@@ -52,7 +58,8 @@ def _move_up(stars: DataFrame) -> DataFrame:
         F.col("parent").alias("root"),
         (~is_parent).alias("moved"),
     )
-    return parents.renamed(node="root").attach(joined, "left", spread_by="node").select(
+    with_grandparents = parents.renamed(node="root").attach(joined, "left", spread_by="node")
+    return with_grandparents.select(
         "node",
         F.coalesce("parent", "root").alias("root"),
         (F.col("moved") | F.col("parent").isNotNull()).alias("moved"),
