@@ -17,7 +17,6 @@ from gistmill.validation import require_above, require_at_least
 MAX_CELLS = 2**21
 MAX_SWEEPS = 2000
 TOLERANCE = 1e-9
-_MAX_FACTOR = 1e30
 
 
 @dataclass(frozen=True)
@@ -44,7 +43,7 @@ class Margin:
     available: np.ndarray
     goal: np.ndarray
     expected: np.ndarray
-    factor: np.ndarray
+    log_factor: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -64,11 +63,11 @@ class Mixture:
     def probability(self, columns: Mapping[str, Column] | None = None) -> Column:
         """Each row's chance of being kept. ``columns`` computes dimensions that the rows lack."""
         columns = {name: F.col(name) for name in self.margins} | dict(columns or {})
-        factors = [
-            F.lit(margin.factor.tolist())[_slot(columns[name], margin.values)]
+        log_rate = sum(
+            F.lit(margin.log_factor.tolist())[_slot(columns[name], margin.values)]
             for name, margin in self.margins.items()
-        ]
-        return F.least(math.prod(factors), F.lit(1.0))
+        )
+        return F.exp(F.least(log_rate, F.lit(0.0)))
 
 
 def keyword_topic(n_topics: int = 8, min_word_bytes: int = 6) -> Column:
@@ -123,25 +122,22 @@ def rake(
     """Iterative proportional fitting of cells, of which none can give more tokens than it has.
 
     ``slots`` has a row per dimension with each cell's value. One dimension after the other is
-    scaled to its ``goals`` until the cells settle. Returns the factors and the tokens they give, by
-    value.
+    scaled to its ``goals`` until the cells settle. Returns, by value, the logarithms of the factors
+    and the tokens they give. Factors themselves could overflow while goals pull against each other.
     """
-    factors = [np.ones(len(goal)) for goal in goals]
-
-    def kept_tokens() -> np.ndarray:
-        return tokens * np.minimum(math.prod(f[slot] for f, slot in zip(factors, slots)), 1)
-
-    kept = kept_tokens()
+    logs = [np.zeros(len(goal)) for goal in goals]
+    kept = tokens
     for _ in range(MAX_SWEEPS):
         before = kept
-        for factor, slot, goal in zip(factors, slots, goals):
+        for log, slot, goal in zip(logs, slots, goals):
             reached = np.bincount(slot, kept, len(goal))
-            factor *= np.divide(goal, reached, out=np.zeros(len(goal)), where=reached > 0)
-            np.minimum(factor, _MAX_FACTOR, out=factor)
-            kept = kept_tokens()
+            is_live = (goal > 0) & (reached > 0)
+            log[is_live] += np.log(goal[is_live]) - np.log(reached[is_live])
+            log[~is_live] = -np.inf
+            kept = tokens * np.exp(np.minimum(sum(own[at] for own, at in zip(logs, slots)), 0))
         if np.abs(kept - before).sum() <= TOLERANCE * kept.sum():
             break
-    return factors, [np.bincount(slot, kept, len(goal)) for slot, goal in zip(slots, goals)]
+    return logs, [np.bincount(slot, kept, len(goal)) for slot, goal in zip(slots, goals)]
 
 
 def fit_mixture(documents: DataFrame, targets: Mapping[str, Target], keep_share: float) -> Mixture:
@@ -177,16 +173,16 @@ def fit_mixture(documents: DataFrame, targets: Mapping[str, Target], keep_share:
         _reachable_goals(_shares(target, there), there, keep_share * tokens.sum())
         for target, there in zip(targets.values(), available)
     ]
-    factors, expected = rake(slots, tokens, goals)
-    margins = map(Margin, values.values(), available, goals, expected, factors)
+    log_factors, expected = rake(slots, tokens, goals)
+    margins = map(Margin, values.values(), available, goals, expected, log_factors)
     return Mixture(dict(zip(targets, margins)))
 
 
 def is_drawn(probability: Column, seed: int = 0) -> Column:
     """Whether each row is sampled, by a hash of its ``doc_id``.
 
-    So a rerun draws the same rows on any cluster, and a larger budget only adds to them. Rows that
-    share an id, or have none, share their draw.
+    So a rerun draws the same rows on any cluster, and higher probabilities only add to them. Rows
+    that share an id, or have none, share their draw.
     """
     return draw(seed) < probability
 
