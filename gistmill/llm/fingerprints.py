@@ -79,6 +79,33 @@ def resemblance(first: Column, second: Column) -> Column:
     return _share(first, second, F.array_union(first["hashes"], second["hashes"]))
 
 
+def compare_texts(
+    rows: DataFrame,
+    others: Sequence[str],
+    keep: Sequence[str] = ("doc_id",),
+    scale: int = SCALE,
+    shingle_words: int = SHINGLE_WORDS,
+) -> DataFrame:
+    """Fingerprint each row's ``text``, and compare it with the texts in the columns ``others``.
+
+    Returns the columns ``keep`` and the text's written ``fingerprint``. Each of the ``others``
+    becomes a struct of its ``fingerprint``, the text's ``containment`` in it, and their
+    ``resemblance``. Null texts count as empty, and every row is compared by itself.
+    """
+    sketches = (sketch(name, scale, shingle_words).alias(name) for name in ("text", *others))
+    own = F.col("text")
+
+    def compared(name: str) -> Column:
+        return F.struct(
+            as_text(F.col(name)).alias("fingerprint"),
+            containment(own, F.col(name)).alias("containment"),
+            resemblance(own, F.col(name)).alias("resemblance"),
+        ).alias(name)
+
+    sketched = rows.select(*keep, *sketches)
+    return sketched.select(*keep, as_text(own).alias("fingerprint"), *map(compared, others))
+
+
 def rescale(one: Column, scale: int) -> Column:
     """The sketch that a larger ``scale`` would have given, so that two scales can be compared."""
     return one.withField("hashes", F.filter(one["hashes"], lambda value: value <= _limit(scale)))

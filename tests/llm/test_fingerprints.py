@@ -3,13 +3,11 @@ from pyspark.sql import functions as F
 
 from gistmill.llm.fingerprints import (
     as_text,
-    containment,
+    compare_texts,
     containment_in,
     fingerprint_documents,
     merge_sketches,
     rescale,
-    resemblance,
-    sketch,
 )
 from gistmill.llm.kernels.hashing import hash_shingles
 from tests.comparing import assert_rows, rows_of
@@ -19,11 +17,10 @@ from tests.llm.corpus import ODD_IDS, ODD_TEXTS, documents, no_documents, odd_do
 
 def likeness(spark, pairs, scale=4) -> list[tuple]:
     """The containment both ways and the resemblance."""
-    rows = frame(spark, "a string, b string", pairs)
-    sketched = rows.select(sketch("a", scale).alias("a"), sketch("b", scale).alias("b"))
-    a, b = F.col("a"), F.col("b")
-    measures = containment(a, b), containment(b, a), resemblance(a, b)
-    return rows_of(sketched.select(*measures).toDF("a_in_b", "b_in_a", "both"))
+    rows = frame(spark, "text string, other string", [*pairs, *map(reversed, pairs)])
+    found = [row.other for row in compare_texts(rows, ["other"], keep=(), scale=scale).collect()]
+    both_ways = zip(found, found[len(pairs) :])
+    return [(there.containment, back.containment, there.resemblance) for there, back in both_ways]
 
 
 def test_a_sketch_holds_every_hash_below_the_fraction(spark):
