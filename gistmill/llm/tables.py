@@ -25,9 +25,11 @@ def scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def spread(documents: DataFrame) -> DataFrame:
     """Deal documents out over the cores if they lie in a few small files; else leave them be."""
-    spark, paths = documents.sparkSession, [unquote(uri) for uri in documents.inputFiles()]
+    # Left in the JVM, the list of a table with a million files costs nothing to measure.
+    spark, uris = documents.sparkSession, documents._jdf.inputFiles()
     cores = spark.sparkContext.defaultParallelism
-    if len(paths) >= cores or sum(files.size(spark, path) for path in paths) > cores * SPLIT_BYTES:
+    sizes = (files.size(spark, unquote(uri)) for uri in uris)
+    if len(uris) >= cores or sum(sizes) > cores * SPLIT_BYTES:
         return documents
     return documents.repartition(cores, "doc_id")
 
