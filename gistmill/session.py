@@ -17,6 +17,8 @@ SETTINGS = {
     # Let Spark drop a checkpoint once nothing refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
+# Saves each Python task a tenth of a second. On clusters, the sockets' paths can get too long.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": "true"}
 
 
 def build_session(
@@ -25,7 +27,8 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or fetch a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | (LOCAL_SETTINGS if (master or "").startswith("local[") else {})
+    builder = SparkSession.builder.appName(app_name).config(map={**defaults, **(settings or {})})
     if master is not None:
         builder = builder.master(master)
     return builder.getOrCreate()

@@ -1,16 +1,17 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
 from gistmill.jobs.ingest import QUARANTINE, ingest_lines
 from gistmill.operators.parsing import REJECTED, field_types, parse_articles
-from gistmill.plans import corpus, streams
+from gistmill.plans import combined, corpus, keywords_sql, phrases_sql, streams, summaries_sql
 from gistmill.sources.store import Store
 from gistmill.sources.tables import scan_table
 from tests import brute_force
-from tests.comparing import assert_rows
+from tests.comparing import as_tuples, assert_rows, run_sql
 from tests.frames import frame
+from tests.odd_rows import write_folder
 
 
 def parsed_lines(data_dir: str) -> list[tuple]:
@@ -108,3 +109,31 @@ def test_the_stream_routes_every_non_blank_line_once(spark, odd_dir):
         if status != "blank"
     ]
     assert_rows(streams.stream_read_articles(spark, odd_dir), expected)
+
+
+def test_analysed_lines_get_what_the_jobs_give_the_same_articles(spark, data_dir, tmp_path):
+    texts, bodies = [], []
+    for line_id, shard, status, key, title, content, words, sentences in parsed_lines(data_dir):
+        if status == "text":
+            texts.append((line_id, shard, None, key, title, content, words))
+        elif status == "sentences":
+            bodies.append((line_id, shard, None, key, title, sentences))
+    stops = [(word,) for word in brute_force.stop_words(data_dir)]
+    tables = {"keyword_articles": texts, "sentence_articles": bodies, "stop_words": stops}
+    clean = write_folder(tmp_path, **tables)
+
+    def best_ten(sql: str, column: str) -> dict[int, list[str]]:
+        lists = f"SELECT line_id, list({column} ORDER BY rank)[:10] FROM ({sql}) GROUP BY line_id"
+        return defaultdict(list, as_tuples(run_sql(lists, clean)))
+
+    terms = best_ten(keywords_sql.TFIDF_KEYWORDS, "term")
+    phrases = best_ten(phrases_sql.RAKE_KEYWORDS, "phrase")
+    expected = [(x[1], "text", x[3], x[4], terms[x[0]], phrases[x[0]], None) for x in texts]
+    summaries = as_tuples(run_sql(summaries_sql.SUMMARIZE_ARTICLES, clean))
+    for _, shard, key, title, summary in summaries:
+        expected.append((shard, "sentences", key, title, None, None, summary))
+    assert_rows(combined.ingest_and_analyze(spark, data_dir), expected)
+
+
+def test_no_lines_give_no_analysis(spark, empty_dir):
+    assert_rows(combined.ingest_and_analyze(spark, empty_dir), [])

@@ -62,6 +62,21 @@ def test_records_without_a_line_id_get_distinct_ones(spark, tmp_path, schema):
     assert {(record.shard, record.content) for record in records} == {(0, "x"), (1, "x")}
 
 
+def test_shards_that_are_read_apart_get_different_line_ids(spark, tmp_path):
+    for shard in (0, 1, 20240301):
+        (tmp_path / f"a.{shard}.txt").write_text(json.dumps({"id": "1"}))
+    scans = [read_json_shards(spark, str(tmp_path), shards=[shard]) for shard in (0, 1, 20240301)]
+    ids = {scan.first().line_id for scan in scans}
+    assert len(ids) == 3 and max(ids) < 0
+
+
+def test_a_temporary_folder_takes_only_itself_away(spark, tmp_path):
+    (tmp_path / "kept.txt").touch()
+    with files.temporary_folder(spark, str(tmp_path)) as folder:
+        files.write_marker(spark, f"{folder}/note", 1)
+    assert [path.name for path in tmp_path.iterdir()] == ["kept.txt"]
+
+
 def test_a_record_of_the_wrong_shape_stops_the_read(spark, tmp_path):
     (tmp_path / "a.0.txt").write_text(json.dumps({"id": "1", "content": "text"}))
     with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED_RECORD"):

@@ -122,6 +122,8 @@ AT_RISK_WHEN_EMPTY = [
     summaries.summarize_articles,
     combined.summarize_stories,
     streams.stream_vocabulary,
+    corpus.extend_stop_list,
+    combined.summarize_stories,
 ]
 
 

@@ -3,8 +3,10 @@ import random
 
 import pytest
 from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.sql import functions as F
 
 from gistmill.operators import joins
+from gistmill.operators.ranking import number_rows
 from gistmill.operators.tfidf import hashed_keywords, keyword_report, top_keywords, weigh_terms
 from gistmill.operators.vocabulary import (
     fit_vocabulary,
@@ -69,6 +71,22 @@ def test_the_cut_breaks_ties_by_code_point(spark):
     assert_rows(kept, [("top",), ("low",), ("B",), ("b",), ("ｚ",)])
 
 
+def test_the_ties_at_the_cut_are_sorted_by_many_tasks(spark, settings, monkeypatch):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    loads = []
+
+    def watching(*arguments):
+        numbered = number_rows(*arguments)
+        loads.extend(n for _, n in numbered.groupBy(F.spark_partition_id()).count().collect())
+        return numbered
+
+    monkeypatch.setattr("gistmill.operators.vocabulary.number_rows", watching)
+    tied = [f"w{n}" for n in range(4000)]
+    kept = fit_vocabulary(with_words(spark, [["z", "z", *tied]] * 4), max_terms=1000).rows
+    assert_rows(kept.select("term"), [(term,) for term in ["z", *sorted(tied)[:999]]])
+    assert sum(loads) == 4000 and max(loads) < 1000
+
+
 def test_each_corpus_has_its_own_cut_and_survives_saving(spark, tmp_path):
     rows = [("en", ["a", "b", "b"]), (None, ["a", "a", "b"]), (None, [])] * 4
     articles = frame(
