@@ -13,37 +13,43 @@ import numpy as np
 from gistmill.functions.hashing import derive, mix
 from gistmill.llm.kernels.batches import repeats
 
-_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(16)])
-_POISSON_LIMITS = (_POISSON_CDF * 2.0**64).astype(np.uint64)
-_LOW_HALF = np.uint64(2**32 - 1)
+_POISSON_CDF = np.cumsum([math.exp(-1) / math.factorial(n) for n in range(12)])
+# The number of darts in a cell, by the first 16 bits of its hash.
+_DARTS_IN_CELL = np.searchsorted(_POISSON_CDF, (np.arange(2**16) + 0.5) / 2**16).astype(np.uint8)
 
 
-def _hits_in_rank_strip(
-    elements: np.ndarray, weights: np.ndarray, level: int, max_rank: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """The identities and ranks of the hits with ranks from ``2**level - 1`` to ``max_rank``.
+def _fraction(bits: np.ndarray) -> np.ndarray:
+    """The upper 32 bits as a number from 0 to below 1."""
+    return (bits >> 32).view(np.int64) * 2.0**-32
+
+
+def _hits(elements: np.ndarray, weights: np.ndarray, max_rank: float) -> tuple[np.ndarray, ...]:
+    """The identities and ranks of the hits below ``max_rank``.
 
     Both axes are cut into strips that double in size. Where two strips cross, the region is cut
     into cells of area 1, so that only cells which can hold a hit are ever looked at.
     """
     element, strip = repeats(np.ceil(np.log2(1 + weights)).astype(np.int64))
-    regions = derive(elements[element], 64 * strip + level)
-    n_columns, n_rows = 2**level, 2.0**strip
-    weight_reach = (weights[element] - (n_rows - 1)) * n_columns / n_rows
-    rank_reach = (max_rank - (n_columns - 1)) * n_rows / n_columns
-    columns = np.minimum(np.ceil(weight_reach), n_columns).astype(np.int64)
-    rows = np.minimum(np.ceil(rank_reach), n_rows).astype(np.int64)
-
-    region, place = repeats(columns * rows)
-    row, column = np.divmod(place, columns[region])
-    cells = derive(regions[region], row * n_columns + column)
-    cell, number = repeats(np.searchsorted(_POISSON_LIMITS, cells))
+    level = np.arange(math.ceil(math.log2(1 + max_rank)))[:, None]
+    n_columns, n_rows = 1 << level, 1 << strip
+    regions = derive(elements[element], 64 * strip + level).ravel()
+    cell_height = n_columns / n_rows
+    weight_reach = (weights[element] - (n_rows - 1)) * cell_height
+    rank_reach = (max_rank - (n_columns - 1)) / cell_height
+    columns = np.minimum(np.ceil(weight_reach), n_columns).ravel()
+    rows = np.minimum(np.ceil(rank_reach), n_rows).ravel()
+
+    region, place = repeats((columns * rows).astype(np.int64))
+    row = np.floor(place / columns[region])
+    column = place - row * columns[region]
+    cells = derive(regions[region], row.astype(np.int64) << 32 | column.astype(np.int64))
+    cell, number = repeats(_DARTS_IN_CELL[(cells >> 48).view(np.int64)].astype(np.int64))
     darts, region = derive(cells[cell], number), region[cell]
 
-    across = column[cell] + (darts >> 32) / 2**32
-    up = row[cell] + (darts & _LOW_HALF) / 2**32
-    ranks = n_columns - 1 + up * n_columns / n_rows[region]
-    hit = (across < weight_reach[region]) & (ranks < max_rank)
+    floors = np.repeat(n_columns - 1.0, len(element))
+    ranks = floors[region] + (row[cell] + _fraction(darts << 32)) * cell_height.ravel()[region]
+    is_hit = (column[cell] + _fraction(darts) < weight_reach.ravel()[region]) & (ranks < max_rank)
+    hit = np.flatnonzero(is_hit)
     return darts[hit], ranks[hit]
 
 
@@ -55,14 +61,12 @@ def signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarra
     """
     max_rank = size * (math.log(size) + 2) / weights.sum()
     while True:
-        levels = range(math.ceil(math.log2(1 + max_rank)))
-        strips = [_hits_in_rank_strip(elements, weights, level, max_rank) for level in levels]
-        darts, ranks = map(np.concatenate, zip(*strips))
-        coordinates = (mix(darts) % np.uint64(size)).astype(np.int64)
+        darts, ranks = _hits(elements, weights, max_rank)
+        coordinates = (_fraction(mix(darts)) * size).astype(np.int64)
         earliest = np.full(size, np.inf)
         np.minimum.at(earliest, coordinates, ranks)
+        first = np.flatnonzero(ranks == earliest[coordinates])
         if np.isfinite(earliest).all():
-            first = ranks == earliest[coordinates]
             kept = np.empty(size, np.uint64)
             kept[coordinates[first]] = darts[first]
             return kept
