@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         # Keeps the working folder off the workers' path: they must manage without this package.
         "spark.executorEnv.PYTHONSAFEPATH": "1",
+        # Saves each of the many tiny Python tasks a tenth of a second.
+        "spark.python.unix.domain.socket.enabled": "true",
         # Far from UTC, so that code which depends on the session's time zone is caught.
         "spark.sql.session.timeZone": "Pacific/Auckland",
     }
