@@ -9,8 +9,9 @@ import numpy as np
 import tiktoken
 
 DEFAULT_FILE = "byte_bpe_50k.tiktoken"
-# How byte-level BPE vocabularies cut a text before merging its bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE vocabularies cut a text before merging its bytes. Words are by far the most
+# common pieces, and no other branch starts like them, so they are tried first.
+SPLIT_PATTERN = r""" ?\p{L}+|'(?:[sdmt]|ll|ve|re)| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Merging is quadratic in the length of an unbroken run, so long texts are encoded in stretches.
 STRETCH_CHARS = 2**14
 

@@ -1,3 +1,4 @@
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -99,3 +100,9 @@ def test_a_much_repeated_row_is_spread_over_the_shards(spark, tokenizer):
 def test_no_documents_give_an_empty_table(spark, tmp_path):
     write_matrices(token_matrices(no_documents(spark)), str(tmp_path / "out"))
     assert read_matrices(spark, str(tmp_path / "out")).count() == 0
+
+
+def test_trying_words_first_changes_no_id(tokenizer):
+    usual = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    text = "".join(random.Random(1).choices([*"''sdmt  \n1é!", "ll", "ve", "re"], k=10_000))
+    assert tokenizer.encode(text) == tokens.Tokenizer.load(pattern=usual).encode(text)
