@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
-from gistmill.llm.kernels.batches import over_texts
+from gistmill.llm.kernels.batches import over_texts, with_settings
+from gistmill.llm.kernels.bulk_tokens import document_lengths
 from gistmill.llm.kernels.tokens import Tokenizer
 
 
@@ -40,7 +41,8 @@ def from_text(compute: Callable[[str], Any], result_type: str, text: str = "text
 
 def token_count(tokenizer: Tokenizer | None = None) -> Column:
     """The number of tokens of each row's ``text``, including the one that ends a document."""
-    return from_text((tokenizer or Tokenizer.load()).document_length, "long")
+    count = with_settings(document_lengths, tokenizer=tokenizer or Tokenizer.load())
+    return F.arrow_udf(count, "long").asNondeterministic()("text")
 
 
 def unused_name(rows: DataFrame, name: str) -> str:

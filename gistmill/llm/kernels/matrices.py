@@ -3,12 +3,14 @@
 import io
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
 import xxhash
 
-from gistmill.llm.kernels.batches import SLICE_ROWS, CopySalts, texts_of
+from gistmill.llm.kernels.batches import SLICE_ROWS, CopySalts
+from gistmill.llm.kernels.bulk_tokens import encode_documents
 from gistmill.llm.kernels.tokens import Tokenizer
 
 PIECE = pa.schema({"doc_id": "int64", "token_start": "int64", "ids": "binary", "salt": "int64"})
@@ -69,10 +71,10 @@ def cut_documents(
     """Tokenize documents and cut them into pieces of at most ``length`` ids."""
     salts = CopySalts()
     for batch in batches:
-        for at in range(0, len(batch), SLICE_ROWS):
-            part, pieces = batch.slice(at, SLICE_ROWS), []
-            for doc_id, text in zip(part["doc_id"].to_pylist(), texts_of(part["text"])):
-                ids = tokenizer.encode_document(text)
+        encoded = zip(batch["doc_id"].to_pylist(), encode_documents(batch["text"], tokenizer))
+        for part in batched(encoded, SLICE_ROWS):
+            pieces = []
+            for doc_id, ids in part:
                 salt = salts.next(doc_id, xxhash.xxh3_64_intdigest(ids))
                 for start in range(0, len(ids), length):
                     pieces.append((doc_id, start, ids[start : start + length].tobytes(), salt))

@@ -3,6 +3,7 @@
 import base64
 import os
 from dataclasses import dataclass, field
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
@@ -33,7 +34,6 @@ class Tokenizer:
 
     rank_lines: bytes = field(repr=False)
     pattern: str = SPLIT_PATTERN
-    _encoding: tiktoken.Encoding | None = field(default=None, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
         first_free = len(self.rank_lines.splitlines())
@@ -43,7 +43,8 @@ class Tokenizer:
         self.dtype = np.dtype("<u2" if self.turn_end < 2**16 else "<u4")
 
     def __getstate__(self) -> dict:
-        return self.__dict__ | {"_encoding": None}
+        built = ("encoding", "token_bytes")
+        return {name: value for name, value in vars(self).items() if name not in built}
 
     @classmethod
     def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> "Tokenizer":
@@ -54,16 +55,19 @@ class Tokenizer:
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         return cls(file.read_bytes().strip(), pattern)
 
-    @property
+    @cached_property
     def encoding(self) -> tiktoken.Encoding:
         """The encoder, built on first use."""
-        if self._encoding is None:
-            entries = map(bytes.split, self.rank_lines.splitlines())
-            ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
-            self._encoding = tiktoken.Encoding(
-                "ranks", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
-            )
-        return self._encoding
+        entries = map(bytes.split, self.rank_lines.splitlines())
+        ranks = {base64.b64decode(token): int(rank) for token, rank in entries}
+        return tiktoken.Encoding(
+            "ranks", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
+        )
+
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        """How many bytes of text each ordinary id stands for."""
+        return np.array(list(map(len, self.encoding.decode_tokens_bytes(range(self.end_of_text)))))
 
     def encode(self, text: str) -> list[int]:
         """The ids of a whole text. Spelled-out special tokens are ordinary text."""
