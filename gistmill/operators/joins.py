@@ -25,8 +25,16 @@ def total_bytes(rows: DataFrame) -> Column:
     return F.coalesce(F.sum(size), F.lit(0))
 
 
+def unused_name(rows: DataFrame, name: str) -> str:
+    """A name for a working column that none of the caller's columns has."""
+    taken = {column.lower() for column in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def _join_on(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    renamed = {key: f"_lookup_{key}" for key in keys}
+    renamed = {key: unused_name(facts, f"_lookup_{key}") for key in keys}
     equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return facts.join(lookup.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
@@ -43,11 +51,11 @@ def salted_join(
     ``spread_by`` is a fact column that varies within a key. A lookup row is copied only to the
     salts that its key really has, so rare keys cost nothing extra.
     """
-    salt = F.pmod(F.xxhash64(spread_by), F.lit(shuffle_width(facts.sparkSession)))
-    salted = facts.withColumn("_salt", salt)
-    salts = salted.select(*keys, "_salt").distinct()
+    salt, width = unused_name(facts, "_salt"), shuffle_width(facts.sparkSession)
+    salted = facts.withColumn(salt, F.pmod(F.xxhash64(spread_by), F.lit(width)))
+    salts = salted.select(*keys, salt).distinct()
     copies = _join_on(salts, lookup.hint("merge"), keys, "inner")
-    return _join_on(salted, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+    return _join_on(salted, copies.hint("merge"), [*keys, salt], how).drop(salt)
 
 
 @dataclass(frozen=True)
