@@ -17,13 +17,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.llm import duplicate_tiles as tiles
-from gistmill.llm.columns import document_id, from_text, unused_name, whole_text
+from gistmill.llm.columns import document_id, from_text, whole_text
 from gistmill.llm.kernels import linking
 from gistmill.llm.kernels.batches import with_settings
 from gistmill.operators.components import EDGE, connected_components
-from gistmill.operators.joins import Lookup
+from gistmill.operators.joins import Lookup, unused_name
 from gistmill.session import shuffle_width
-from gistmill.sources.scratch import materialize
+from gistmill.sources.scratch import materialize, materialize_with
 from gistmill.validation import require_above, require_at_least
 
 
@@ -101,13 +101,23 @@ def drop_near_duplicates(
     """The documents with all their columns, keeping of each class the one with the smallest id.
 
     Of rows that repeat this id, the one whose text sorts first stays. Rows without an id all stay.
+    While ids are unique and the duplicates' ids fit a broadcast, the kept texts aren't shuffled.
     """
-    kept = near_duplicate_classes(documents, settings).where("NOT is_duplicate").select("doc_id")
+    named = near_duplicate_classes(documents, settings).where(F.col("doc_id").isNotNull())
+    ids = named.groupBy("doc_id").agg(F.every("is_duplicate").alias("goes"), F.count("*").alias("n"))
+    notable, (n_repeated,) = materialize_with(ids.where("goes OR n > 1"), F.expr("count_if(n > 1)"))
+    going = Lookup.measure(notable.where("goes").select("doc_id"), "doc_id")
+
+    rows = documents.where(F.col("doc_id").isNotNull())
+    kept = going.attach(_one_row_per_id(rows) if n_repeated else rows, "left_anti", None)
+    return kept.unionByName(documents.where(F.col("doc_id").isNull()))
+
+
+def _one_row_per_id(documents: DataFrame) -> DataFrame:
+    """Spark applies this limit before the shuffle too, so a hot id sends one row per task."""
     place = unused_name(documents, "place")
     number = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
-    numbered = documents.join(kept, "doc_id", "left_semi").withColumn(place, number)
-    unnamed = documents.where(F.col("doc_id").isNull())
-    return unnamed.unionByName(numbered.where(F.col(place) == 1).drop(place))
+    return documents.withColumn(place, number).where(F.col(place) == 1).drop(place)
 
 
 def _digest() -> Column:

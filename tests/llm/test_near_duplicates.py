@@ -1,5 +1,6 @@
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -15,6 +16,7 @@ from gistmill.llm.near_duplicates import (
 )
 from gistmill.operators import joins
 from tests.comparing import assert_rows, rows_of
+from tests.frames import frame
 from tests.llm.corpus import ODD_IDS, documents, no_documents, odd_documents, prose, reworded
 
 
@@ -127,6 +129,23 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert_rows(kept, {row for row in rows_of(docs) if row[0] not in (2, 3, 6)})
 
 
+def test_kept_texts_are_not_shuffled(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(1), prose(2), prose(1)]))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "Exchange hashpartitioning" not in plan
+    assert_rows(kept, [(0, prose(1)), (1, prose(2))])
+
+
+def test_a_hot_id_is_thinned_before_any_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", -1)
+    staying = [(1, prose(1)), (3, prose(2)), (None, prose(1)), (None, prose(1))]
+    rows = staying + [(1, prose(1)), (2, prose(1))] * 200
+    kept = drop_near_duplicates(frame(spark, "doc_id bigint, text string", rows))
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"WindowGroupLimit .*Partial\n(?:(?!.*Exchange hash).*\n)*?.*Scan", plan)
+    assert_rows(kept, staying)
+
+
 def test_no_documents_give_no_classes(spark):
     assert rows_of(drop_near_duplicates(no_documents(spark))) == []
 
