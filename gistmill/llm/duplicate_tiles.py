@@ -22,6 +22,13 @@ def oversized(rows: DataFrame, group: str, block_bytes: int) -> Lookup:
     return Lookup.compute(sized.where("n_blocks > 1"), group)
 
 
+def unsettled(members: DataFrame) -> Lookup:
+    """The ``n_blocks`` of each neighbourhood with several classes. No other can lack a link."""
+    several = (F.min("class_id") < F.max("class_id")).alias("several")
+    judged = members.groupBy("neighbourhood", "n_blocks").agg(several)
+    return Lookup.compute(judged.where("several").drop("several"), "neighbourhood")
+
+
 def _block_number() -> Column:
     return F.pmod(F.xxhash64("node"), F.coalesce("n_blocks", F.lit(1)))
 

@@ -169,8 +169,13 @@ def _classes(suspects: DataFrame, settings: DuplicateSettings) -> Lookup:
     if split.n_rows == 0:
         return classes
 
-    members = _with_root(split.attach(suspects, "left_semi", "node"), classes, "class_id")
-    (n_blocks,) = split.rows.agg(F.sum("n_blocks")).first()
+    members = _with_root(split.attach(suspects, spread_by="node"), classes, "class_id")
+    unsettled = tiles.unsettled(members)
+    if unsettled.n_rows == 0:
+        return classes
+
+    members = unsettled.attach(members.drop("n_blocks"), "left_semi", "node")
+    (n_blocks,) = unsettled.rows.agg(F.sum("n_blocks")).first()
     pooled = tiles.pools(members, n_blocks, settings.threshold, settings.shingle_words, block_bytes)
     seats = tiles.seats_across_blocks(pooled, block_bytes)
     return connected_components(classes.rows.union(_verified_links(seats, suspects, settings)))

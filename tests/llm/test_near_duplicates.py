@@ -116,6 +116,13 @@ def test_huge_groups_of_near_copies_and_of_template_pages_take_linear_work(spark
     assert seated[0] < 1.5 * 4000 and seated[1] == 0
 
 
+def test_a_huge_group_that_is_one_class_is_compared_in_one_pass(spark, seated):
+    copies = documents(spark, [f"{prose(1)} page {n}" for n in range(1000)])
+    found = near_duplicate_classes(copies, DuplicateSettings(block_bytes=100_000))
+    assert_rows(found.groupBy("class_id").count(), [(0, 1000)])
+    assert len(seated) == 1 and 1000 < seated[0] < 1500
+
+
 def test_odd_rows_get_their_classes(spark):
     classes = {2: 1, 3: 1, 6: 5}
     expected = [(doc_id, classes.get(doc_id, doc_id), doc_id in classes) for doc_id in ODD_IDS]
