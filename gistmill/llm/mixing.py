@@ -6,68 +6,71 @@ from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.llm.columns import draw, from_text
 from gistmill.llm.kernels.text_statistics import dominant_word
-from gistmill.sources.scratch import materialize
+from gistmill.operators.joins import Lookup, unused_name
+from gistmill.sources.scratch import materialize, materialize_with
 from gistmill.validation import require_above, require_at_least
 
+# A table of cells up to this size is raked in memory, and a larger one by Spark.
 MAX_CELLS = 2**21
+MAX_CELL_BYTES = 2**28
 MAX_SWEEPS = 2000
 TOLERANCE = 1e-9
+MARGIN = "value string, available double, goal double, expected double, log_factor double"
 
 
 @dataclass(frozen=True)
 class Tempered:
     """Target shares in proportion to a value's tokens to the power of ``exponent``.
 
-    Exponent 1 keeps the corpus's own shares, and 0 evens them out. The ``max_values`` largest
-    values get a target each. All smaller ones are sampled as one value, and keep their share of the
-    corpus.
+    Exponent 1 keeps the corpus's own shares, and 0 evens them out. Every value gets its own target.
     """
 
     exponent: float = 0.5
-    max_values: int = 100
 
 
 Target = Mapping[str | None, float] | Tempered
 
 
-@dataclass(frozen=True)
-class Margin:
-    """One dimension of a mixture. The arrays have an entry per value, and a last for all others."""
-
-    values: list[str | None]
-    available: np.ndarray
-    goal: np.ndarray
-    expected: np.ndarray
-    log_factor: np.ndarray
-
-
 @dataclass(frozen=True)
 class Mixture:
-    """Calibrated sampling: a document's probability is the product of its factors, at most 1."""
+    """Calibrated sampling: a document's probability is the product of its factors, at most 1.
 
-    margins: dict[str, Margin]
+    Each dimension's margin has a ``MARGIN`` row for every value that has tokens.
+    """
+
+    margins: dict[str, Lookup]
 
     @property
     def gap(self) -> float:
         """The largest miss of a goal, as a share of the budget; above 0 if targets conflict."""
-        return max(
-            float(np.abs(margin.expected - margin.goal).max() / max(margin.goal.sum(), 1))
-            for margin in self.margins.values()
-        )
-
-    def probability(self, columns: Mapping[str, Column] | None = None) -> Column:
-        """Each row's chance of being kept. ``columns`` computes dimensions that the rows lack."""
-        columns = {name: F.col(name) for name in self.margins} | dict(columns or {})
-        log_rate = sum(
-            F.lit(margin.log_factor.tolist())[_slot(columns[name], margin.values)]
-            for name, margin in self.margins.items()
-        )
-        return F.exp(F.least(log_rate, F.lit(0.0)))
+        miss = F.max(F.abs(F.col("expected") - F.col("goal"))) / F.greatest(F.sum("goal"), F.lit(1))
+        return max(margin.rows.agg(miss).first()[0] or 0.0 for margin in self.margins.values())
+
+    def weigh(
+        self,
+        documents: DataFrame,
+        columns: Mapping[str, Column] | None = None,
+        name: str = "probability",
+    ) -> DataFrame:
+        """Add each row's chance of being kept. ``columns`` computes dimensions that the rows lack.
+
+        A value that had no tokens in the fit has no chance.
+        """
+        value, factor, rate = (unused_name(documents, f"_{name}_{n}") for n in range(3))
+        rows = documents.withColumn(rate, F.lit(0.0))
+        for dimension, margin in self.margins.items():
+            own = (columns or {}).get(dimension, F.col(dimension)).cast("string")
+            factors = margin.only("log_factor").renamed(value=value, log_factor=factor)
+            rows = factors.attach(rows.withColumn(value, own), "left", spread_by="doc_id")
+            rows = rows.withColumn(rate, F.col(rate) + F.coalesce(factor, F.lit(-math.inf)))
+            rows = rows.drop(value, factor)
+        return rows.withColumn(name, _chance(rate)).drop(rate)
 
 
 def keyword_topic(n_topics: int = 8, min_word_bytes: int = 6) -> Column:
@@ -80,28 +83,23 @@ def keyword_topic(n_topics: int = 8, min_word_bytes: int = 6) -> Column:
     return F.concat(F.lit("topic"), F.pmod(word, F.lit(n_topics)).cast("string"))
 
 
-def _slot(value: Column, values: list[str | None]) -> Column:
-    """The place of a value among ``values``, or their number if it isn't one of them."""
-    place = F.array_position(F.lit(values).cast("array<string>"), value.cast("string"))
-    of_null = values.index(None) if None in values else len(values)
-    return F.coalesce(F.pmod(place - 1, F.lit(len(values) + 1)), F.lit(of_null)).cast("int")
+def _chance(log_rate: str) -> Column:
+    return F.exp(F.least(log_rate, F.lit(0.0)))
 
 
-def _targeted_values(cells: DataFrame, name: str, target: Target) -> list[str | None]:
-    if not isinstance(target, Tempered):
-        return [value if value is None else str(value) for value in target]
-    totals = cells.groupBy(F.col("cell")[name].alias("value")).agg(F.sum("n").alias("n"))
-    return [row.value for row in totals.orderBy(F.desc("n"), "value").take(target.max_values)]
+def _checked(target: Target) -> Target:
+    """The target, with the values that it names as strings."""
+    if isinstance(target, Tempered):
+        return target
+    require_at_least(0, weight=min(target.values(), default=0))
+    require_above(0, weights=sum(target.values()))
+    return {value if value is None else str(value): float(n) for value, n in target.items()}
 
 
-def _shares(target: Target, available: np.ndarray) -> np.ndarray:
-    if not isinstance(target, Tempered):
-        require_at_least(0, weight=min(target.values(), default=0))
-        require_above(0, weights=sum(target.values()))
-        return np.array([*target.values(), 0]) / sum(target.values())
-    others = available[-1] / max(available.sum(), 1)
-    powers = available[:-1] ** target.exponent
-    return np.append(powers / powers.sum() * (1 - others), others)
+def _shares(target: Target, values: pa.Array, available: np.ndarray) -> np.ndarray:
+    if isinstance(target, Tempered):
+        return available**target.exponent
+    return np.array([target.get(value, 0.0) for value in values.to_pylist()])
 
 
 def _reachable_goals(shares: np.ndarray, available: np.ndarray, budget: float) -> np.ndarray:
@@ -124,6 +122,9 @@ def rake(
     ``slots`` has a row per dimension with each cell's value. One dimension after the other is
     scaled to its ``goals`` until the cells settle. Returns, by value, the logarithms of the factors
     and the tokens they give. Factors themselves could overflow while goals pull against each other.
+
+    A shortfall is laid on the cells that have tokens left, or a value that is to be kept whole
+    would only creep towards its goal.
     """
     logs = [np.zeros(len(goal)) for goal in goals]
     kept = tokens
@@ -132,7 +133,9 @@ def rake(
         for log, slot, goal in zip(logs, slots, goals):
             reached = np.bincount(slot, kept, len(goal))
             is_live = (goal > 0) & (reached > 0)
-            log[is_live] += np.log(goal[is_live]) - np.log(reached[is_live])
+            free = np.bincount(slot, kept * (kept < tokens), len(goal))
+            scaled = np.where((goal > reached) & (free > 0), free, reached)
+            log[is_live] += np.log((goal - (reached - scaled))[is_live]) - np.log(scaled[is_live])
             log[~is_live] = -np.inf
             kept = tokens * np.exp(np.minimum(sum(own[at] for own, at in zip(logs, slots)), 0))
         if np.abs(kept - before).sum() <= TOLERANCE * kept.sum():
@@ -140,6 +143,91 @@ def rake(
     return logs, [np.bincount(slot, kept, len(goal)) for slot, goal in zip(slots, goals)]
 
 
+def _fit_in_memory(cells: DataFrame, targets: Mapping[str, Target], share: float) -> list[Lookup]:
+    table = cells.toArrow().sort_by([(key, "ascending") for key in targets])
+    coded = [table[key].combine_chunks().dictionary_encode("encode") for key in targets]
+    values = [column.dictionary for column in coded]
+    slots = np.array([column.indices.to_numpy() for column in coded])
+    tokens = table["n"].to_numpy()
+
+    available = [np.bincount(slot, tokens) for slot in slots]
+    goals = [
+        _reachable_goals(_shares(target, named, there), there, share * tokens.sum())
+        for target, named, there in zip(targets.values(), values, available)
+    ]
+    log_factors, expected = rake(slots, tokens, goals)
+    names = ["value", "available", "goal", "expected", "log_factor"]
+    return [
+        Lookup.compute(cells.sparkSession.createDataFrame(pa.table(own, names), MARGIN), "value")
+        for own in map(list, zip(values, available, goals, expected, log_factors))
+    ]
+
+
+def _stored_goals(cells: DataFrame, key: str, target: Target, budget: float) -> Lookup:
+    """``_reachable_goals`` for values that stay on Spark, as a margin whose factors are all 1."""
+    available, share = F.col("available"), F.col("share")
+    totals = cells.groupBy(F.col(key).alias("value")).agg(F.sum("n").alias("available"))
+    if isinstance(target, Tempered):
+        totals = totals.withColumn("share", available**target.exponent)
+    else:
+        weights = cells.sparkSession.createDataFrame(target.items(), "value string, share double")
+        totals = Lookup.compute(weights, "value").attach(totals, "left", None).fillna(0, "share")
+    totals = materialize(totals)
+
+    level = 0.0
+    while True:
+        is_open = share * level <= available
+        sums = F.sum(F.when(~is_open, available)), F.sum(F.when(is_open, share))
+        given, open_shares = totals.agg(*sums).first()
+        raised = (budget - (given or 0)) / open_shares if open_shares else level
+        if raised <= level:
+            goal, factor = F.least(available, share * level), F.lit(0.0)
+            return Lookup.compute(totals.withColumns({"goal": goal, "log_factor": factor}), "value")
+        level = raised
+
+
+def _without_estimate(stored: DataFrame) -> DataFrame:
+    """Forget a checkpoint's estimated size, whose digits would double with every further join."""
+    spark, rows = stored.sparkSession, stored._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
+def _fit_by_joins(cells: DataFrame, targets: Mapping[str, Target], share: float) -> list[Lookup]:
+    """The steps of ``rake`` for any number of cells and values. Only totals are collected."""
+    budget = share * cells.agg(F.sum("n")).first()[0]
+    margins = {key: _stored_goals(cells, key, target, budget) for key, target in targets.items()}
+    cells = cells.withColumns({"log_rate": F.lit(0.0), "cell": F.xxhash64(*targets)})
+
+    kept = F.col("n") * _chance("log_rate")
+    goal, reached, free = F.col("goal"), F.col("expected"), F.col("free")
+    scaled = F.when((goal > reached) & (free > 0), free).otherwise(reached)
+    step = F.when((goal > 0) & (reached > 0), F.log(goal - (reached - scaled)) - F.log(scaled))
+    step = step.otherwise(-math.inf)
+
+    def measured(rows: DataFrame, key: str) -> DataFrame:
+        sums = rows.groupBy(F.col(key).alias("value")).agg(
+            F.sum(kept).alias("expected"), F.sum(F.when(kept < F.col("n"), kept)).alias("free")
+        )
+        both = margins[key].only("available", "goal", "log_factor").attach(sums, spread_by=None)
+        return both.select("value", "available", "goal", "expected", "log_factor", "free")
+
+    for _ in range(MAX_SWEEPS):
+        cells = cells.withColumn("before", kept)
+        for key in targets:
+            changes = {"step": step, "log_factor": F.col("log_factor") + step}
+            margins[key] = Lookup.compute(measured(cells, key).withColumns(changes), "value")
+            cells = margins[key].only("step").renamed(value=key).attach(cells, spread_by="cell")
+            cells, (moved, total) = materialize_with(
+                cells.withColumn("log_rate", F.col("log_rate") + F.col("step")).drop("step"),
+                F.sum(F.abs(kept - F.col("before"))),
+                F.sum(kept),
+            )
+            cells = _without_estimate(cells)
+        if moved <= TOLERANCE * total:
+            break
+    return [Lookup.compute(measured(cells, key).drop("free"), "value") for key in targets]
+
+
 def fit_mixture(documents: DataFrame, targets: Mapping[str, Target], keep_share: float) -> Mixture:
     """Rake the ``n_tokens`` of all documents to the targets, keeping ``keep_share`` of the tokens.
 
@@ -150,32 +238,20 @@ def fit_mixture(documents: DataFrame, targets: Mapping[str, Target], keep_share:
     shows the miss. Repeated rows count as often as they occur; a null or negative ``n_tokens``
     counts as 0.
 
-    Spark sums the tokens by cell, before any shuffle. The fit sees one number per combination of
-    targeted values, at most ``MAX_CELLS``, however large the corpus is.
+    Spark sums the tokens by cell, which is a combination of values, before any shuffle. Up to
+    ``MAX_CELLS`` cells are raked in memory; more take the same steps on Spark.
     """
     require_at_least(1, dimensions=len(targets))
     require_above(0, keep_share=keep_share)
-    cell = F.struct(*(F.col(name).cast("string").alias(name) for name in targets))
-    weighed = documents.where(F.col("n_tokens") > 0).select(cell.alias("cell"), "n_tokens")
-    cells = materialize(weighed.groupBy("cell").agg(F.sum("n_tokens").alias("n")))
-
-    values = {name: _targeted_values(cells, name, target) for name, target in targets.items()}
-    if math.prod(len(named) + 1 for named in values.values()) > MAX_CELLS:
-        raise ValueError(f"the targets combine into more than {MAX_CELLS} cells")
-    places = F.array(*(_slot(F.col("cell")[name], named) for name, named in values.items()))
-    table = cells.groupBy(places.alias("slots")).agg(F.sum("n").alias("n")).toArrow()
-    slots = table["slots"].combine_chunks().flatten().to_numpy().reshape(-1, len(targets)).T
-    order = np.lexsort(slots)
-    slots, tokens = slots[:, order], table["n"].to_numpy().astype(float)[order]
-
-    available = [np.bincount(s, tokens, len(named) + 1) for s, named in zip(slots, values.values())]
-    goals = [
-        _reachable_goals(_shares(target, there), there, keep_share * tokens.sum())
-        for target, there in zip(targets.values(), available)
-    ]
-    log_factors, expected = rake(slots, tokens, goals)
-    margins = map(Margin, values.values(), available, goals, expected, log_factors)
-    return Mixture(dict(zip(targets, margins)))
+    keyed = {f"value_{n}": _checked(target) for n, target in enumerate(targets.values())}
+    values = (F.col(name).cast("string").alias(key) for name, key in zip(targets, keyed))
+    weighed = documents.where(F.col("n_tokens") > 0).select(*values, "n_tokens")
+    tokens = F.sum("n_tokens").cast("double").alias("n")
+    cells = Lookup.compute(weighed.groupBy(*keyed).agg(tokens), *keyed)
+
+    is_small = cells.n_rows <= MAX_CELLS and cells.n_bytes <= MAX_CELL_BYTES
+    fit = _fit_in_memory if is_small else _fit_by_joins
+    return Mixture(dict(zip(targets, fit(cells.rows, keyed, keep_share))))
 
 
 def is_drawn(probability: Column, seed: int = 0) -> Column:
@@ -193,5 +269,10 @@ def sample_mixture(
     columns: Mapping[str, Column] | None = None,
     seed: int = 0,
 ) -> DataFrame:
-    """The drawn documents with all their columns, each at most once and without a shuffle."""
-    return documents.where(is_drawn(mixture.probability(columns), seed))
+    """The drawn documents with all their columns, each at most once.
+
+    They are shuffled only for a dimension that has too many values to broadcast.
+    """
+    chance = unused_name(documents, "_probability")
+    weighed = mixture.weigh(documents, columns, chance)
+    return weighed.where(is_drawn(F.col(chance), seed)).drop(chance)

@@ -72,7 +72,7 @@ def fit_corpus_mixture(profile: DataFrame) -> Mixture:
 def raked_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's source, language, topic and tokens, its probability, and whether it stays."""
     profile = materialize(mix_profile(read_documents(spark, data_dir)))
-    weighed = profile.withColumn("probability", fit_corpus_mixture(profile).probability())
+    weighed = fit_corpus_mixture(profile).weigh(profile)
     return weighed.withColumn("kept", is_drawn(F.col("probability")))
 
 
