@@ -1,4 +1,5 @@
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -8,7 +9,7 @@ from gistmill.operators import related, similar
 from gistmill.operators.vocabulary import fit_vocabulary
 from gistmill.plans import keywords, keywords_sql
 from tests import brute_force
-from tests.comparing import assert_matches_sql, rows_of
+from tests.comparing import assert_matches_sql, assert_rows, rows_of
 from tests.frames import frame, with_words
 
 
@@ -67,6 +68,24 @@ def test_partners_right_at_the_limit_are_found_as_often_as_planned(spark):
     assert similar.related_by_cosine(articles, fit_vocabulary(articles)).count() >= 0.9 * 1200
 
 
+def test_partners_are_found_behind_a_template_just_under_the_limit(spark, monkeypatch):
+    # Any two pages have a cosine of 0.49. Two more shared terms give each one partner, at 0.51.
+    template = [f"t{n}" for n in range(49)]
+    bodies = [
+        template + [f"p{i // 2}-{n}" for n in range(2)] + [f"o{i}-{n}" for n in range(49)]
+        for i in range(600)
+    ]
+    articles = with_words(spark, bodies).withColumn("id", F.lit(None).cast("string"))
+    vocabulary = fit_vocabulary(articles, min_df=1)
+    vocabulary = replace(vocabulary, rows=vocabulary.rows.withColumn("idf", F.lit(1.0)))
+    checked, check = [], similar._partners
+    monkeypatch.setattr(similar, "_partners", lambda *own: checked.append(own[0]) or check(*own))
+
+    found = similar.related_by_cosine(articles, vocabulary)
+    assert_rows(found, [(i, i ^ 1, 0.51) for i in range(600)])
+    assert checked[-1].count() <= 600
+
+
 def test_candidates_grow_in_proportion_when_all_share_their_heavy_terms(spark, monkeypatch):
     n_candidates, search = [], similar._candidates
 
