@@ -1,6 +1,6 @@
 """Turning dialogues among any number of speakers into chat training examples."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -9,6 +9,8 @@ from gistmill.llm.columns import whole_text
 from gistmill.llm.kernels import dialogue
 from gistmill.llm.kernels.batches import with_settings
 from gistmill.llm.kernels.tokens import Tokenizer
+from gistmill.operators.joins import Lookup
+from gistmill.operators.ranking import number_rows
 from gistmill.session import shuffle_width
 from gistmill.validation import require_at_least
 
@@ -18,6 +20,53 @@ EXAMPLE = (
 )
 
 
+def _windows(turns: DataFrame, max_turns: int) -> Lookup:
+    """The ``window`` of each ``(conv_id, turn)``, ranked without gathering any dialogue."""
+    order = ["conv_id", F.asc_nulls_last("turn")]
+    places = number_rows(turns.select("conv_id", "turn"), order, "place")
+    places = places.groupBy("conv_id", "turn").agg(F.min("place").alias("place"))
+    starts = Lookup.compute(places.groupBy("conv_id").agg(F.min("place").alias("start")), "conv_id")
+    window = F.floor((F.col("place") - F.col("start")) / max_turns).alias("window")
+    windows = starts.attach(places, spread_by="turn").select("conv_id", "turn", window)
+    return Lookup.compute(windows, "conv_id", "turn")
+
+
+def _carried(system_turns: DataFrame, windows: Lookup) -> DataFrame:
+    """A copy of each system text for every later window, with the turn that gave it last."""
+    ends = windows.rows.groupBy("conv_id").agg(F.max("window").alias("end"))
+    given = system_turns.groupBy("conv_id", "speaker", "text", "window")
+    given = given.agg(F.max("turn").alias("turn"))
+    given_again = F.lead("window").over(Window.partitionBy("conv_id", "text").orderBy("window"))
+    return (
+        Lookup.compute(ends, "conv_id")
+        .attach(given, spread_by="window")
+        .withColumn("end", F.coalesce(given_again, "end"))
+        .where(F.col("window") < F.col("end"))
+        .withColumn("window", F.explode(F.sequence(F.col("window") + 1, "end")))
+        .drop("end")
+    )
+
+
+def _cut(turns: DataFrame, system: str, max_turns: int) -> DataFrame:
+    """Add ``window``, and the system turns of earlier windows, which are marked ``is_carried``.
+
+    ``must_show`` marks the turns of a cut dialogue that has a participant in any of its windows.
+    """
+    must_show = F.bool_or(~F.col("speaker").isin("", system)).alias("must_show")
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("n"), must_show)
+    long = Lookup.compute(sizes.where(F.col("n") > max_turns).drop("n"), "conv_id")
+    turns = turns.withColumn("is_carried", F.lit(False))
+    if not long.n_rows:
+        return turns.withColumns({"window": F.lit(0), "must_show": F.lit(False)})
+
+    windows = _windows(long.attach(turns, "left_semi", "turn"), max_turns)
+    turns = windows.attach(turns, "left", "text")
+    is_carried = (F.col("speaker") == system) & F.col("window").isNotNull()
+    carried = _carried(turns.where(is_carried), windows).withColumn("is_carried", F.lit(True))
+    turns = long.attach(turns, "left", "turn").unionByName(carried, allowMissingColumns=True)
+    return turns.fillna({"window": 0, "must_show": False})
+
+
 def rotate_perspectives(
     turns: DataFrame,
     speaker: str = "role",
@@ -34,26 +83,29 @@ def rotate_perspectives(
     points with exclusive ends, and ``loss_mask`` for each of the ``input_ids``. Marks that a
     speaker spells out are ordinary tokens there, so they can't forge a turn.
 
-    A dialogue is cut into ``window``s of ``max_turns`` turn numbers, which different tasks render,
-    so even a huge one is never gathered and loses no turn. If repeated numbers overfill a window,
-    it goes on in further ``part``s.
+    A dialogue of up to ``max_turns`` turns stays whole, however they are numbered. A longer one is
+    cut by the rank of its turns into ``window``s of ``max_turns``, which different tasks render, so
+    even a huge one is never gathered and loses no turn. Equal numbers share their rank; if they
+    overfill a window, it goes on in further ``part``s. Each window and part opens with the earlier
+    system turns, every text once, and ``n_turns`` includes them. If none of the dialogue's
+    participants speaks in it, it gives one row with a null ``perspective`` and nothing to learn.
 
-    Equal turn numbers go by speaker, then text; null ones end window 0. Repeated rows are rendered
-    as often as they occur, and a null text is empty. A null or empty speaker is a user without name
-    or perspective. Turns with a null ``conv_id`` form one dialogue. A part without any participant
+    Equal turn numbers go by speaker, then text; null ones come last. Repeated rows are rendered as
+    often as they occur, and a null text is empty. A null or empty speaker is a user without name or
+    perspective. Turns with a null ``conv_id`` form one dialogue. A dialogue without any participant
     has nothing to learn and gives no row.
     """
     require_at_least(1, max_turns=max_turns)
-    numbered = turns.select(
+    spoken = turns.select(
         F.col("conv_id").cast("long").alias("conv_id"),
-        F.zeroifnull(F.floor(F.col("turn") / max_turns)).alias("window"),
         "turn",
         F.coalesce(F.col(speaker).cast("string"), F.lit("")).alias("speaker"),
         whole_text().alias("text"),
     )
+    numbered = _cut(spoken, system, max_turns)
     dealt = numbered.repartition(shuffle_width(turns.sparkSession), "conv_id", "window")
     ordered = dealt.sortWithinPartitions(
-        "conv_id", "window", F.asc_nulls_last("turn"), "speaker", "text"
+        "conv_id", "window", F.desc("is_carried"), F.asc_nulls_last("turn"), "speaker", "text"
     )
     render = with_settings(
         dialogue.render,

@@ -3,6 +3,7 @@
 import itertools
 import re
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -17,7 +18,15 @@ _UNSAFE_IN_NAME = re.compile(r"[\s%<>|]")
 _BATCH_TOKENS = 2**19
 
 
-def _header(speaker: str, perspective: str, system: str) -> str:
+class _Turn(NamedTuple):
+    window: tuple[int | None, int]
+    speaker: str
+    text: str
+    is_carried: bool
+    must_show: bool
+
+
+def _header(speaker: str, perspective: str | None, system: str) -> str:
     if speaker == perspective:
         return "assistant"
     if speaker == system:
@@ -26,11 +35,17 @@ def _header(speaker: str, perspective: str, system: str) -> str:
     return f"user name={name}" if speaker else "user"
 
 
-def _views(turns: list[tuple[str, str]], tokenizer: Tokenizer, system: str) -> Iterator[dict]:
-    """One rendering of ``(speaker, text)`` turns per participant. Each text is tokenized once."""
+def _views(
+    turns: list[tuple[str, str]], tokenizer: Tokenizer, system: str, must_show: bool
+) -> Iterator[dict]:
+    """One rendering of ``(speaker, text)`` turns per participant. Each text is tokenized once.
+
+    Turns that ``must_show`` and have no participant are rendered once, from no one's perspective.
+    """
     bodies = [[*tokenizer.encode(text), tokenizer.turn_end] for _, text in turns]
     line_break = tokenizer.encode("\n")
-    for perspective in sorted({speaker for speaker, _ in turns} - {"", system}):
+    participants = sorted({speaker for speaker, _ in turns} - {"", system})
+    for perspective in participants or ([None] if must_show else []):
         rendered, n_chars, spans, ids, mask = [], 0, [], [], []
         for (speaker, text), body in zip(turns, bodies):
             header = f"{_header(speaker, perspective, system)}\n"
@@ -53,10 +68,24 @@ def _views(turns: list[tuple[str, str]], tokenizer: Tokenizer, system: str) -> I
         }
 
 
-def _turns(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
+def _turns(batches: Iterable[pa.RecordBatch]) -> Iterator[_Turn]:
     for batch in batches:
         keys = zip(batch["conv_id"].to_pylist(), batch["window"].to_pylist())
-        yield from zip(keys, texts_of(batch["speaker"]), texts_of(batch["text"]))
+        marks = batch["is_carried"].to_pylist(), batch["must_show"].to_pylist()
+        yield from map(_Turn, keys, texts_of(batch["speaker"]), texts_of(batch["text"]), *marks)
+
+
+def _parts(window: Iterable[_Turn], system: str, max_turns: int) -> Iterator[list[_Turn]]:
+    """A window's own turns, ``max_turns`` at a time, after the system turns that came before."""
+    standing = {}
+    for is_carried, run in itertools.groupby(window, lambda turn: turn.is_carried):
+        for turns in itertools.batched(run, max_turns):
+            if not is_carried:
+                yield [*standing.values(), *turns]
+            for turn in turns:
+                if turn.speaker == system:
+                    standing.pop(turn.text, None)
+                    standing[turn.text] = turn
 
 
 def render(
@@ -66,11 +95,12 @@ def render(
     max_turns: int,
     schema: pa.Schema,
 ) -> Iterator[pa.RecordBatch]:
-    """Render a task's sorted turns, holding no more than ``max_turns`` of them at a time."""
+    """Render a task's sorted turns, holding ``max_turns`` at a time besides the system turns."""
     held, n_tokens = [], 0
-    for (conv_id, window), group in itertools.groupby(_turns(batches), lambda turn: turn[0]):
-        for part, turns in enumerate(itertools.batched(group, max_turns)):
-            for view in _views([turn[1:] for turn in turns], tokenizer, system):
+    for (conv_id, window), group in itertools.groupby(_turns(batches), lambda turn: turn.window):
+        for part, turns in enumerate(_parts(group, system, max_turns)):
+            spoken = [(turn.speaker, turn.text) for turn in turns]
+            for view in _views(spoken, tokenizer, system, turns[-1].must_show):
                 held.append({"conv_id": conv_id, "window": window, "part": part, **view})
                 n_tokens += len(view["input_ids"])
                 if n_tokens >= _BATCH_TOKENS:
