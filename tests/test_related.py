@@ -110,3 +110,33 @@ def test_a_hot_page_and_a_mass_of_copies_stay_linear(spark, search):
     articles = spark.range(60_000).toDF("line_id").withColumns({"id": key, "words": words})
     found = search(articles, fit_vocabulary(articles))
     assert found.groupBy(kind, F.col("related_line_id") % 3).count().collect() == [(1, 1, 100_000)]
+
+
+def pages_with_a_template(spark):
+    """Pages with one partner each, which share a rare but light term with many others."""
+    template = [f"a{n}" for n in range(40)]
+    bodies = [
+        template + [f"b{i // 2}-{n}" for n in range(12)] + [f"c{i}-{n}" for n in range(47)]
+        for i in range(600)
+    ]
+    articles = with_words(spark, [[*body, f"d{i % 15}"] for i, body in enumerate(bodies)])
+    articles = articles.withColumn("id", F.lit(None).cast("string"))
+    vocabulary = fit_vocabulary(articles, min_df=1)
+    level = vocabulary.rows.withColumns({"idf": F.lit(1.0), "total": F.lit(1)})
+    return articles, replace(vocabulary, rows=level)
+
+
+def test_one_shared_rare_term_does_not_make_a_pair_fetch_its_vectors(spark, monkeypatch):
+    checked, check = [], similar._partners
+    monkeypatch.setattr(similar, "_partners", lambda *own: checked.append(own[0]) or check(*own))
+    found = similar.related_by_cosine(*pages_with_a_template(spark))
+    assert_rows(found, [(i, i ^ 1, 0.52) for i in range(600)])
+    assert checked[-1].count() <= 600
+
+
+def test_buckets_that_fill_several_tiles_give_the_same_candidates(spark, monkeypatch):
+    vectors = similar._vectors(*pages_with_a_template(spark))
+    banding = similar.Banding(depth=2, n_bands=4, n_shards=1, k=2, most_apart=104)
+    whole = rows_of(similar._candidates(vectors, banding).distinct())
+    monkeypatch.setattr(similar, "TILE_ARTICLES", 40)
+    assert_rows(similar._candidates(vectors, replace(banding, n_shards=16)).distinct(), whole)
