@@ -3,6 +3,7 @@ import math
 import random
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -89,6 +90,36 @@ def test_the_fit_ignores_partitioning_and_leaves_the_model_with_the_executors(fi
     assert_rows(topics.topic_shares(other, bags), shares, tolerance=1e-4)
 
 
+def test_the_files_of_an_iteration_go_when_it_ends(fitted, monkeypatch):
+    folders, n_live, store = [], [], lda._store
+
+    def watching(*arguments):
+        folders.append(store(*arguments))
+        n_live.append(sum(Path(folder).exists() for folder in folders))
+        return folders[-1]
+
+    monkeypatch.setattr(lda, "_store", watching)
+    model = lda.fit_to_bags(fitted[1].repartition(3), fitted[0].vocabulary, TWO_TOPICS)
+    assert max(n_live) <= 3
+    assert [folder for folder in folders if Path(folder).exists()] == [model.folder]
+
+
+@pytest.mark.parametrize("team_size", [4, 2])
+def test_exchanging_mixtures_gives_the_same_model(spark, stop_list, monkeypatch, team_size):
+    generator, terms = random.Random(3), [f"w{n}" for n in range(1500)]
+    articles = with_words(spark, [generator.choices(terms, k=400) for _ in range(60)])
+    settings = TopicSettings(n_topics=3, n_iterations=2)
+    monkeypatch.setattr(lda, "_in_long_tasks", lambda bags, _: bags.coalesce(1))
+    model, bags = fit_topics(articles, stop_list, settings)
+
+    monkeypatch.setattr(lda, "_in_long_tasks", lambda bags, _: bags.repartition(4))
+    monkeypatch.setattr(lda, "MAX_TEAM_SIZE", team_size)
+    corpus = lda.Corpus.lay_out(bags, model.vocabulary)
+    assert corpus.by_term is not None and corpus.n_teams == 4 // team_size
+    found = lda.fit_to_corpus(corpus, settings)
+    assert_rows(found.counts(), rows_of(model.counts()), tolerance=1e-5)
+
+
 def test_reported_mixtures_have_converged(spark, tmp_path):
     # Two topics so alike that a few updates get nowhere near the most probable mixture.
     counts, folder = np.float32([[59.9, 39.9], [39.9, 59.9]]), str(tmp_path / "é 100%")
