@@ -1,20 +1,24 @@
 """Stories: groups of articles that their keywords tie together, and one summary for each."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import subsets_of_size
-from gistmill.operators.articles import by_article
 from gistmill.operators.components import connected_components
 from gistmill.operators.joins import Lookup
 from gistmill.operators.ranking import collect_in_order, first_per_group
 from gistmill.operators.summaries import SUMMARY_SIZE
 from gistmill.operators.tfidf import N_KEYWORDS, top_keywords
 from gistmill.operators.vocabulary import number_terms
-from gistmill.sources.scratch import materialize
+from gistmill.session import width_for
+from gistmill.sources.scratch import materialize, materialize_with
 from gistmill.validation import require_at_least
 
 MIN_SHARED = 5
+# A task sorts about this many sets of keywords.
+TASK_SUBSETS = 2**21
 
 
 def _links_to_first(holders: DataFrame) -> tuple[DataFrame, Lookup]:
@@ -24,6 +28,38 @@ def _links_to_first(holders: DataFrame) -> tuple[DataFrame, Lookup]:
     return firsts.attach(holders).select(F.col("line_id").alias("node"), "root"), firsts
 
 
+def _links_by_subsets(sets: DataFrame, min_shared: int, n_keywords: int) -> DataFrame:
+    """Link every ``line_id`` to the first holder of each ``min_shared`` of its ``terms``.
+
+    An article goes to each keyword that could be the rarest of such a subset. The subsets are
+    formed and compared there, so only those of a keyword too common for one task are shuffled.
+    """
+    sets, (n_sets,) = materialize_with(sets.select("line_id", "terms"), F.count("*"))
+    n_tasks = width_for(sets.sparkSession, n_sets * math.comb(n_keywords, min_shared), TASK_SUBSETS)
+    members = (
+        sets.select("*", F.posexplode("terms").alias("place", "rarest"))
+        .where(F.col("place") >= min_shared - 1)
+        .select("line_id", "rarest", F.slice("terms", 1, F.col("place")).alias("terms"))
+    )
+    load = F.col("count") * math.comb(n_keywords - 1, min_shared - 1)
+    common = Lookup.compute(members.groupBy("rarest").count().where(load > TASK_SUBSETS), "rarest")
+
+    def holders(how: str, dealt_by: str) -> DataFrame:
+        others = F.array(F.slice("terms", 1, 0))
+        if min_shared > 1:
+            others = subsets_of_size(F.col("terms"), min_shared - 1, n_keywords - 1)
+        dealt = common.attach(members, how).repartition(n_tasks, dealt_by)
+        return dealt.withColumn("terms", F.explode(others))
+
+    root = F.min("line_id").over(Window.partitionBy("rarest", "terms")).alias("root")
+    links = holders("left_anti", "rarest").select(F.col("line_id").alias("node"), root)
+    if common.n_rows:
+        whole = F.array_append("terms", F.col("rarest")).alias("terms")
+        spread, _ = _links_to_first(holders("left_semi", "line_id").select("line_id", whole))
+        links = links.union(spread)
+    return links.where(F.col("node") != F.col("root"))
+
+
 def find_stories(
     articles: DataFrame,
     vocabulary: Lookup,
@@ -47,8 +83,7 @@ def find_stories(
     sets = tagged.select("line_id", "terms").where(F.size("terms") >= min_shared)
     between_equals, firsts = _links_to_first(sets)
     distinct = firsts.attach(sets, "left").where(F.coalesce("root", "line_id") == F.col("line_id"))
-    shared = F.explode(subsets_of_size(F.col("terms"), min_shared, n_keywords)).alias("terms")
-    between_sets, _ = _links_to_first(by_article(distinct).select("line_id", shared))
+    between_sets = _links_by_subsets(distinct, min_shared, n_keywords)
 
     roots = connected_components(between_equals.union(between_sets.distinct()))
     members = roots.renamed(node="line_id").attach(tagged, "left", spread_by=None)
