@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gistmill.functions.text import join_tokens, split_tokens
 from gistmill.jobs import ingest, stop_list
 from gistmill.operators import articles, parsing, profiling, stopwords
 from gistmill.plans import inputs
@@ -74,9 +75,14 @@ def prepare_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.prepare_documents(read_table(spark, data_dir, "documents"), text_dir, sentence_dir)
     texts = read_json_shards(spark, text_dir, schemas.TEXT_ARTICLE)
     sentences = read_json_shards(spark, sentence_dir, schemas.SENTENCE_ARTICLE)
-    return texts.select("id", "shard", "title", "words").join(
-        sentences.select("id", F.col("content").alias("sentence_list")).hint("merge"), "id"
+    # Tokens cross the join as text, with a line per sentence.
+    lines = F.array_join(F.transform("content", join_tokens), "\n").alias("lines")
+    both = texts.select("id", "shard", "title", join_tokens(F.col("words")).alias("words")).join(
+        sentences.select("id", lines).hint("merge"), "id"
     )
+    sentence_list = F.transform(F.array_remove(F.split("lines", "\n"), ""), split_tokens)
+    lists = {"words": split_tokens(F.col("words")), "sentence_list": sentence_list}
+    return both.withColumns(lists).drop("lines")
 
 
 def nonempty_articles(spark: SparkSession, data_dir: str) -> DataFrame:
