@@ -1,11 +1,13 @@
 """TF-IDF weights and the keywords chosen by them."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gistmill.functions.arrays import compact
+from gistmill.functions.pruning import contenders
 from gistmill.operators.joins import Lookup
 from gistmill.operators.ranking import collect_in_order, first_per_group, rounded
 from gistmill.operators.vocabulary import (
@@ -28,7 +30,10 @@ def weigh_terms(articles: DataFrame, vocabulary: Lookup, keep: Sequence[str] = (
 
 
 def _heaviest(weights: DataFrame, k: int) -> DataFrame:
-    return first_per_group(weights, ["line_id"], [rounded("tfidf").desc(), "term"], k)
+    # Without the pruning, a task would sort every term of every article that it reads.
+    prune = partial(contenders, group="line_id", score="tfidf", k=k)
+    pruned = weights.mapInArrow(prune, weights.schema.toNullable())
+    return first_per_group(pruned, ["line_id"], [rounded("tfidf").desc(), "term"], k)
 
 
 def top_keywords(
