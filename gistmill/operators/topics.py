@@ -13,9 +13,10 @@ from gistmill.functions.arrays import ordered_pairs
 from gistmill.operators.articles import page
 from gistmill.operators.joins import Lookup
 from gistmill.operators.lda import (
+    Corpus,
     TopicModel,
     TopicSettings,
-    fit_to_bags,
+    fit_to_corpus,
     infer_mixtures,
     to_bags,
     topic_terms,
@@ -175,10 +176,11 @@ def compare_topic_counts(
     vocabulary = topic_vocabulary(articles.where(~is_held_out), stop_list)
     split = articles.withColumn("held_out", is_held_out)
     bags = materialize(to_bags(split, vocabulary, keep=["held_out"]))
-    training, held_out = bags.where(~F.col("held_out")), _hide_half(bags.where("held_out"))
+    training = Corpus.lay_out(bags.where(~F.col("held_out")), vocabulary)
+    held_out = _hide_half(bags.where("held_out"))
 
     def evaluate(n_topics: int) -> DataFrame:
-        model = fit_to_bags(training, vocabulary, replace(settings, n_topics=n_topics))
+        model = fit_to_corpus(training, replace(settings, n_topics=n_topics))
         return infer_mixtures(model, held_out).agg(
             F.lit(n_topics).alias("n_topics"),
             F.count("*").alias("n_held_out_articles"),

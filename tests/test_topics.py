@@ -116,8 +116,11 @@ def test_exchanging_mixtures_gives_the_same_model(spark, stop_list, monkeypatch,
     monkeypatch.setattr(lda, "MAX_TEAM_SIZE", team_size)
     corpus = lda.Corpus.lay_out(bags, model.vocabulary)
     assert corpus.by_term is not None and corpus.n_teams == 4 // team_size
-    found = lda.fit_to_corpus(corpus, settings)
-    assert_rows(found.counts(), rows_of(model.counts()), tolerance=1e-5)
+    found, expected = (
+        fit.counts().select("term_id", F.posexplode("counts"))
+        for fit in (lda.fit_to_corpus(corpus, settings), model)
+    )
+    assert_rows(found, rows_of(expected), tolerance=1e-5)
 
 
 def test_reported_mixtures_have_converged(spark, tmp_path):
@@ -161,6 +164,14 @@ def test_held_out_articles_favour_the_planted_number_of_topics(planted, stop_lis
     assert [perplexity[1], perplexity[2]] == pytest.approx([6, 3], rel=0.1)
 
 
+def test_all_candidate_sizes_share_one_layout_of_the_corpus(planted, stop_list, monkeypatch):
+    layouts, lay_out = [], lda._in_long_tasks
+    monkeypatch.setattr(lda, "_in_long_tasks", lambda *own: layouts.append(own) or lay_out(*own))
+    settings = replace(TWO_TOPICS, n_iterations=1)
+    assert topics.compare_topic_counts(planted, stop_list, [1, 2], settings).count() == 2
+    assert len(layouts) == 1
+
+
 def test_trends_count_a_page_once_per_day(fitted):
     model, bags = fitted
     number = F.col("line_id")
