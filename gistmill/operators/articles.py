@@ -42,13 +42,13 @@ def article_sentences(articles: DataFrame) -> DataFrame:
     return articles.select("line_id", F.posexplode("sentence_list").alias("pos", "tokens"))
 
 
-def by_article(rows: DataFrame) -> DataFrame:
+def by_article(rows: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Partition by ``line_id``, so that later per-article groups and windows need no shuffle.
 
     Articles are smallest before they are exploded, which makes this the cheapest place to shuffle.
     The width is fixed because adaptive execution can't foresee how much the rows will grow.
     """
-    return rows.repartition(shuffle_width(rows.sparkSession), "line_id")
+    return rows.repartition(n_tasks or shuffle_width(rows.sparkSession), "line_id")
 
 
 def attach_titles(results: DataFrame, articles: DataFrame) -> DataFrame:

@@ -24,14 +24,14 @@ def pair_weight(overlap: Column, length: Column, other_length: Column) -> Column
     return F.coalesce(F.try_divide(overlap, F.log(length) + F.log(other_length)), F.lit(math.inf))
 
 
-def _shared_tokens(articles: DataFrame) -> DataFrame:
+def _shared_tokens(articles: DataFrame, n_tasks: int | None) -> DataFrame:
     """A row per token that several sentences of an article hold, listing those as ``holders``.
 
     An article's lists are together no longer than the article itself. ``blocks`` tells whether two
     or more sentences consist of that token alone.
     """
     sentences = (
-        by_article(articles)
+        by_article(articles, n_tasks)
         .select("line_id", F.posexplode_outer("sentence_list").alias("pos", "tokens"))
         .withColumn("length", F.size("tokens"))
     )
@@ -64,7 +64,9 @@ def _in_strips(tokens: DataFrame, strip_size: int) -> DataFrame:
     )
 
 
-def sentence_pairs(articles: DataFrame, strip_size: int | None = STRIP_SIZE) -> DataFrame:
+def sentence_pairs(
+    articles: DataFrame, strip_size: int | None = STRIP_SIZE, n_tasks: int | None = None
+) -> DataFrame:
     """The overlapping sentences ``src < dst``: ``(line_id, src, dst, overlap, weight, blocked)``.
 
     A pair is ``blocked`` if either sentence has a partner of infinite weight.
@@ -72,8 +74,9 @@ def sentence_pairs(articles: DataFrame, strip_size: int | None = STRIP_SIZE) ->
     Each strip of ``strip_size`` source sentences is matched in a task of its own, so the pairs of a
     very long article are spread over the cluster. With ``None`` articles stay whole, and the result
     is partitioned by article. Either way the token matches are added up where they arise.
+    Articles are dealt over ``n_tasks`` tasks, by default the session's number.
     """
-    tokens = _shared_tokens(articles)
+    tokens = _shared_tokens(articles, n_tasks)
     if strip_size is None:
         tokens = tokens.withColumns({"strip": F.lit(0), "sources": F.col("holders")})
     else:
@@ -104,18 +107,25 @@ def both_ways(links: DataFrame) -> DataFrame:
 
 
 def linked_pairs(
-    articles: DataFrame, threshold: float = LINK_THRESHOLD, strip_size: int | None = STRIP_SIZE
+    articles: DataFrame,
+    threshold: float = LINK_THRESHOLD,
+    strip_size: int | None = STRIP_SIZE,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The ``sentence_pairs`` that weigh over ``threshold``, without their overlap."""
     require_at_least(0, threshold=threshold)
-    return sentence_pairs(articles, strip_size).where(F.col("weight") > threshold).drop("overlap")
+    pairs = sentence_pairs(articles, strip_size, n_tasks)
+    return pairs.where(F.col("weight") > threshold).drop("overlap")
 
 
 def sentence_links(
-    articles: DataFrame, threshold: float = LINK_THRESHOLD, strip_size: int | None = STRIP_SIZE
+    articles: DataFrame,
+    threshold: float = LINK_THRESHOLD,
+    strip_size: int | None = STRIP_SIZE,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """The ``linked_pairs`` in both directions."""
-    return both_ways(linked_pairs(articles, threshold, strip_size))
+    return both_ways(linked_pairs(articles, threshold, strip_size, n_tasks))
 
 
 def flag_infinite(links: DataFrame) -> DataFrame:

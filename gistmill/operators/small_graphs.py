@@ -6,27 +6,39 @@ from pyspark.sql import functions as F
 from gistmill.functions.arrays import bind, token_count
 from gistmill.functions.graphs import Walk, component_labels, settled_scores
 from gistmill.operators.articles import by_article
+from gistmill.session import width_for
 from gistmill.sources.scratch import materialize_with
 
 # The most links that a task gathers for one article, and the most token matches it adds up.
 MAX_TASK_EDGES = 2**21
 MAX_TASK_MATCHES = 2**26
+# A task gets articles with about this many tokens and sentence pairs in all.
+TASK_LOAD = 2**21
 
 
-def split_off_long(articles: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+def split_off_long(articles: DataFrame) -> tuple[DataFrame, DataFrame | None, int]:
     """The articles that are sure to stay within both limits, and the others if there are any.
 
-    One pass reads, measures and stores them, so whatever parses or tokenizes them runs just once.
+    The third result is the number of tasks that the former need. One pass reads, measures and
+    stores the articles, so whatever parses or tokenizes them runs just once.
     """
 
-    def too_long(sentences: Column) -> Column:
+    def load_unless_long(sentences: Column) -> Column:
         n = F.size(sentences).cast("long")
-        return (n * (n - 1) > MAX_TASK_EDGES) | (n * token_count(sentences) > MAX_TASK_MATCHES)
 
-    is_long = F.coalesce(bind(F.col("sentence_list"), too_long), F.lit(False))
-    stored, (n_long,) = materialize_with(articles.withColumn("_long", is_long), F.count_if("_long"))
-    ordinary, long = (stored.where(F.col("_long") == flag).drop("_long") for flag in (False, True))
-    return ordinary, long if n_long else None
+        def load(n_tokens: Column) -> Column:
+            is_long = (n * (n - 1) > MAX_TASK_EDGES) | (n * n_tokens > MAX_TASK_MATCHES)
+            return F.when(is_long, -1).otherwise(n_tokens + F.shiftright(n * (n - 1), 1))
+
+        return bind(token_count(sentences), load)
+
+    own_load = F.coalesce(bind(F.col("sentence_list"), load_unless_long), F.lit(0))
+    is_long = F.col("_load") < 0
+    totals = F.count_if(is_long), F.coalesce(F.sum(F.greatest("_load", F.lit(0))), F.lit(0))
+    stored, (n_long, total_load) = materialize_with(articles.withColumn("_load", own_load), *totals)
+    ordinary, long = (stored.where(is_long == flag).drop("_load") for flag in (False, True))
+    n_tasks = width_for(articles.sparkSession, total_load, TASK_LOAD)
+    return ordinary, long if n_long else None, n_tasks
 
 
 def bare_text(articles: DataFrame) -> DataFrame:
@@ -34,24 +46,25 @@ def bare_text(articles: DataFrame) -> DataFrame:
     return articles.select("line_id", "sentence_list").where(F.col("line_id").isNotNull())
 
 
-def _with_edges(articles: DataFrame, edges: DataFrame) -> DataFrame:
+def _with_edges(articles: DataFrame, edges: DataFrame, n_tasks: int | None) -> DataFrame:
     edge = F.struct(*edges.drop("line_id").columns)
     lists = edges.groupBy("line_id").agg(F.collect_list(edge).alias("edges"))
-    joined = by_article(bare_text(articles)).join(lists.hint("merge"), "line_id", "left")
+    joined = by_article(bare_text(articles), n_tasks).join(lists.hint("merge"), "line_id", "left")
     others = articles.drop("sentence_list")
     if others.columns == ["line_id"]:
         return joined
-    return joined.join(by_article(others).hint("merge"), "line_id")
+    return joined.join(by_article(others, n_tasks).hint("merge"), "line_id")
 
 
-def with_scores(articles: DataFrame, steps: DataFrame, walk: Walk) -> DataFrame:
+def with_scores(articles: DataFrame, steps: DataFrame, walk: Walk, n_tasks: int) -> DataFrame:
     """Add the ``scores`` and ``rounds`` of a walk over the ``(line_id, src, dst, p)`` steps."""
     result = settled_scores(F.size("sentence_list"), "edges", walk)
+    graphs = _with_edges(articles, steps, n_tasks)
     # The generator keeps later filters from running the walk a second time.
-    return _with_edges(articles, steps).select(*articles.columns, F.inline(F.array(result)))
+    return graphs.select(*articles.columns, F.inline(F.array(result)))
 
 
-def with_labels(articles: DataFrame, links: DataFrame) -> DataFrame:
+def with_labels(articles: DataFrame, links: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """Add ``labels``: for each sentence, the first that ``(line_id, src, dst)`` links lead to."""
     labels = component_labels(F.size("sentence_list"), "edges").alias("labels")
-    return _with_edges(articles, links).select(*articles.columns, labels)
+    return _with_edges(articles, links, n_tasks).select(*articles.columns, labels)

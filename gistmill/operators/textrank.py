@@ -38,9 +38,9 @@ def score_sentences(
     """
     require_above(0, tolerance=tolerance)
     walk = Walk(keep=BASE_SHARE, tolerance=tolerance)
-    ordinary, long = split_off_long(articles)
-    steps = transitions(sentence_links(bare_text(ordinary), threshold, strip_size=None))
-    scored = with_scores(ordinary, steps, walk)
+    ordinary, long, n_tasks = split_off_long(articles)
+    links = sentence_links(bare_text(ordinary), threshold, strip_size=None, n_tasks=n_tasks)
+    scored = with_scores(ordinary, transitions(links), walk, n_tasks)
     if long is not None:
         scored = scored.unionByName(long_articles.with_scores(long, threshold, walk))
     return scored
@@ -51,9 +51,9 @@ def sentence_components(articles: DataFrame, threshold: float = LINK_THRESHOLD)
 
     A component is named after its first sentence.
     """
-    ordinary, long = split_off_long(bare_text(articles))
-    links = linked_pairs(ordinary, threshold, strip_size=None).drop("weight", "blocked")
-    labelled = with_labels(ordinary, links).drop("sentence_list")
+    ordinary, long, n_tasks = split_off_long(bare_text(articles))
+    links = linked_pairs(ordinary, threshold, strip_size=None, n_tasks=n_tasks)
+    labelled = with_labels(ordinary, links.drop("weight", "blocked"), n_tasks).drop("sentence_list")
     if long is not None:
         labelled = labelled.unionByName(long_articles.labels(long, threshold))
     members = F.count("*").over(Window.partitionBy("line_id", "component"))

@@ -12,8 +12,8 @@ from gistmill.operators.small_graphs import split_off_long
 
 def _counted_links(articles: DataFrame, threshold: float) -> DataFrame:
     """The links of all articles, in the form of ``node_links``."""
-    ordinary, long = split_off_long(articles)
-    links = sentence_links(ordinary, threshold, strip_size=None)
+    ordinary, long, n_tasks = split_off_long(articles)
+    links = sentence_links(ordinary, threshold, strip_size=None, n_tasks=n_tasks)
     links = links.withColumns({"n_src": F.lit(1), "n_dst": F.lit(1)})
     if long is not None:
         links = links.unionByName(node_links(*merge_copies(long, threshold), threshold))

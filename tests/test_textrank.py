@@ -11,6 +11,7 @@ from gistmill.operators.sentence_graph import sentence_links, sentence_pairs, tr
 from gistmill.operators.summaries import sentence_scores
 from gistmill.operators.textrank import score_sentences, sentence_components
 from gistmill.plans import graphs, graphs_sql
+from gistmill.session import shuffle_width
 from tests import brute_force
 from tests.comparing import assert_matches_sql, assert_rows
 from tests.frames import sentences, with_sentences
@@ -152,3 +153,13 @@ def test_a_walk_that_does_not_settle_is_an_error(spark):
     scores = settled_scores(F.lit(1), no_edges, Walk(keep=0.15, max_rounds=4))
     with pytest.raises(PythonException, match="did not settle"):
         spark.range(1).select(scores).collect()
+
+
+def test_more_text_gets_more_tasks_and_the_same_scores(spark, monkeypatch):
+    monkeypatch.setattr(small_graphs, "TASK_LOAD", 45)
+    # Six tokens and three pairs: five such articles fill a task.
+    for n_articles in (50, 100):
+        bodies = [sentences("a b|b c|c d")] * n_articles
+        scores = sentence_scores(score_sentences(with_sentences(spark, bodies)))
+        assert scores.rdd.getNumPartitions() == max(n_articles // 5, shuffle_width(spark))
+        assert_rows(scores, expected_scores(bodies))
