@@ -1,15 +1,17 @@
 """Everything known about each article's current version, in one record."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from gistmill.operators.articles import latest_versions, nonempty_articles, with_sentence_list
-from gistmill.operators.rake import key_phrases
+from gistmill.operators.rake import TASK_TEXT_BYTES, key_phrases
 from gistmill.operators.stopwords import StopList
 from gistmill.operators.summaries import summarize
 from gistmill.operators.textrank import score_sentences
 from gistmill.operators.tfidf import top_keywords, with_ranked_list
 from gistmill.operators.vocabulary import fit_vocabulary
-from gistmill.sources.scratch import materialize
+from gistmill.session import width_for
+from gistmill.sources.scratch import materialize_with
 
 
 def article_digest(
@@ -21,11 +23,14 @@ def article_digest(
     for an id that didn't arrive in the sentence shape.
     """
     vocabulary = fit_vocabulary(nonempty_articles(text_articles))
-    texts = materialize(latest_versions(text_articles))
+    size = F.coalesce(F.sum(F.octet_length("content")), F.lit(0))
+    texts, (n_bytes,) = materialize_with(latest_versions(text_articles), size)
     bodies = nonempty_articles(texts)
+    n_tasks = width_for(texts.sparkSession, n_bytes, TASK_TEXT_BYTES)
+    phrases = key_phrases(bodies, stop_list, n_tasks=n_tasks)
     records = texts.select("line_id", "id", "title")
     records = with_ranked_list(records, top_keywords(bodies, vocabulary), "term", "keywords")
-    records = with_ranked_list(records, key_phrases(bodies, stop_list), "phrase", "phrases")
+    records = with_ranked_list(records, phrases, "phrase", "phrases")
 
     latest = latest_versions(sentence_articles).select("line_id", "id", "content")
     summaries = summarize(score_sentences(with_sentence_list(latest)))

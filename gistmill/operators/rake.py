@@ -16,6 +16,8 @@ from gistmill.operators.ranking import first_per_group, rounded
 from gistmill.operators.stopwords import StopList
 
 N_PHRASES = 10
+# The text whose phrases and words a task can group and sort in memory.
+TASK_TEXT_BYTES = 2**23
 
 # The punctuation that ends a phrase, and the characters that words consist of.
 PHRASE_DELIMITER = r"""[.!?,;:\t\\"()'’–]|\s-\s"""
@@ -67,10 +69,11 @@ def phrase_scores(
     stop_list: StopList,
     keep: Sequence[str] = (),
     word_characters: str = WORD_CHARACTERS,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Each article's distinct phrases: ``(line_id, *keep, phrase, score)``; 0 without words."""
     distinct = (
-        candidate_phrases(by_article(articles), stop_list, keep)
+        candidate_phrases(by_article(articles, n_tasks), stop_list, keep)
         .groupBy("line_id", *keep, "phrase")
         .agg(F.min("phrase_pos").alias("phrase_pos"), F.count("*").alias("repeats"))
         .withColumn("words", _words(word_characters))
@@ -98,9 +101,13 @@ def key_phrases(
     k: int | None = N_PHRASES,
     keep: Sequence[str] = (),
     word_characters: str = WORD_CHARACTERS,
+    n_tasks: int | None = None,
 ) -> DataFrame:
-    """Each article's ``k`` best phrases, or all for ``None``, with ``rank``; ties go by phrase."""
-    scores = phrase_scores(articles, stop_list, keep, word_characters)
+    """Each article's ``k`` best phrases, or all for ``None``, with ``rank``; ties go by phrase.
+
+    Articles are dealt over ``n_tasks`` tasks, by default the session's number.
+    """
+    scores = phrase_scores(articles, stop_list, keep, word_characters, n_tasks)
     ranked = first_per_group(scores, ["line_id"], [rounded("score").desc(), "phrase"], k)
     return ranked.select("line_id", *keep, "rank", "phrase", "score")
 
