@@ -6,12 +6,14 @@ from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark import SparkContext
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import functions as F
 
+from gistmill.functions import topic_math
 from gistmill.operators import lda, topics
 from gistmill.operators.joins import Lookup
 from gistmill.operators.lda import TopicSettings, fit_topics, topic_terms
@@ -123,6 +125,66 @@ def test_exchanging_mixtures_gives_the_same_model(spark, stop_list, monkeypatch,
     assert_rows(found, rows_of(expected), tolerance=1e-5)
 
 
+def count_matrix(model: lda.TopicModel) -> np.ndarray:
+    return np.array([counts for _, counts in sorted(rows_of(model.counts()))])
+
+
+def test_many_topics_write_far_less_than_their_mixtures(spark, stop_list, monkeypatch):
+    generator, terms = random.Random(5), [f"w{n}" for n in range(500)]
+    articles = with_words(spark, [generator.choices(terms, k=10) for _ in range(3000)])
+    sizes, store = [], lda._store
+
+    def measuring(*arguments):
+        folder = store(*arguments)
+        sizes.append((folder, sum(file.stat().st_size for file in Path(folder).iterdir())))
+        return folder
+
+    monkeypatch.setattr(lda, "_store", measuring)
+    monkeypatch.setattr(lda, "_in_long_tasks", lambda bags, _: bags.repartition(8))
+    model, _ = fit_topics(articles, stop_list, TopicSettings(n_topics=1000, n_iterations=2))
+    all_mixtures = 2 * 3000 * 1000 * 4
+    assert sum(size for _, size in sizes) < all_mixtures / 4
+    assert [folder for folder, _ in sizes if Path(folder).exists()] == [model.folder]
+    assert count_matrix(model).sum() == pytest.approx(30_000)
+
+
+@pytest.mark.parametrize(("team_size", "n_topics"), [(4, 50), (2, 50), (4, 3)])
+def test_exchanging_fits_gives_the_same_model(spark, stop_list, monkeypatch, team_size, n_topics):
+    generator, terms = random.Random(3), [f"w{n}" for n in range(600)]
+    lists = [generator.choices(terms, k=generator.randint(1, 15)) for _ in range(600)]
+    articles = with_words(spark, [*lists, 20 * terms, ["w1"] * 5000, lists[0], [], None])
+    settings = TopicSettings(n_topics=n_topics, n_iterations=2)
+    monkeypatch.setattr(lda, "_in_long_tasks", lambda bags, _: bags.coalesce(1))
+    model, bags = fit_topics(articles, stop_list, settings)
+
+    monkeypatch.setattr(lda, "_in_long_tasks", lambda bags, _: bags.repartition(4))
+    monkeypatch.setattr(lda, "MAX_TEAM_SIZE", team_size)
+    corpus = lda.Corpus.lay_out(bags, model.vocabulary, TopicSettings(n_topics=50))
+    assert (corpus.n_strips, corpus.n_teams) == (team_size, 4 // team_size)
+    found = lda.fit_to_corpus(corpus, settings)
+    np.testing.assert_allclose(count_matrix(found), count_matrix(model), rtol=1e-5)
+
+
+def test_a_model_in_strips_can_be_saved_and_go_on_learning(spark, fitted, monkeypatch, tmp_path):
+    bags, settings = fitted[1], TopicSettings(n_topics=100, n_iterations=1)
+    monkeypatch.setattr(lda, "_in_long_tasks", lambda own, _: own.repartition(3))
+    model = lda.fit_to_bags(bags, fitted[0].vocabulary, settings)
+    assert model.in_strips
+    lda.save_model(model, str(tmp_path))
+    loaded = lda.load_model(spark, str(tmp_path))
+    assert_rows(topics.topic_shares(loaded, bags), rows_of(topics.topic_shares(model, bags)))
+    assert count_matrix(lda.learn_from(model, bags)).sum() == pytest.approx(1600)
+
+
+def test_fits_and_strips_are_packed_without_loss():
+    numbers = np.exp(np.random.default_rng(1).uniform(-40, 10, (300, 70))).astype(np.float32)
+    zipped = pa.scalar(topic_math._zipped_fits(numbers))
+    assert np.array_equal(topic_math._unzipped_fits(zipped, numbers[0]), numbers)
+    for added in (0.0, 0.1):
+        strips = topic_math._unpacked_strips(topic_math._packed_strip(numbers, range(70), added))
+        assert np.array_equal(np.vstack([counts for *_, counts in strips]) + added, numbers + added)
+
+
 def test_reported_mixtures_have_converged(spark, tmp_path):
     # Two topics so alike that a few updates get nowhere near the most probable mixture.
     counts, folder = np.float32([[59.9, 39.9], [39.9, 59.9]]), str(tmp_path / "é 100%")
